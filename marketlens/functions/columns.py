@@ -89,7 +89,7 @@ def inclusive_months(start, end) -> Column:
 def parse_iso_date(c) -> Column:
     """A ``yyyy-MM-dd`` text as a date; anything else is null."""
     c = col_(c)
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_number(c) -> Column:
