@@ -88,21 +88,19 @@ def normalize_events(raw: DataFrame) -> DataFrame:
 def merge_events(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
     """Upsert cleaned events by ``event_id_cnty``: the latest arrival replaces every attribute.
 
-    Stored rows precede every staged row; staged rows are ordered by
-    (pull_id, page, position). One aggregation with a map-side partial step.
+    Arrival is the explicit order (pull_id, page, position), which the stored
+    table keeps for each event, so the result does not depend on the order in
+    which batches are merged. One aggregation with a map-side partial step.
     """
     attrs = F.struct(*[F.col(c) for c in EVENT_COLUMNS[1:]])
-    new = staged.select(
-        "event_id_cnty", attrs.alias("a"),
-        F.struct(F.lit(1).alias("src"), F.col("pull_id"), F.col("page"), F.col("position")).alias("o"))
+    order = F.struct(F.col("pull_id"), F.col("page"), F.col("position"))
+    rows = staged.select("event_id_cnty", attrs.alias("a"), order.alias("o"))
     if stored is not None:
-        old = stored.select(
-            "event_id_cnty", F.struct(*[F.col(c) for c in EVENT_COLUMNS[1:]]).alias("a"),
-            F.struct(F.lit(0).alias("src"), F.lit(0).alias("pull_id"), F.lit(0).alias("page"),
-                     F.lit(0).alias("position")).alias("o"))
-        new = old.unionByName(new)
-    merged = new.groupBy("event_id_cnty").agg(F.max_by("a", "o").alias("a"))
-    return merged.select("event_id_cnty", *[F.col("a")[c].alias(c) for c in EVENT_COLUMNS[1:]])
+        rows = stored.select("event_id_cnty", attrs.alias("a"), order.alias("o")).unionByName(rows)
+    merged = rows.groupBy("event_id_cnty").agg(F.max_by(F.struct("a", "o"), "o").alias("w"))
+    return merged.select(
+        "event_id_cnty", *[F.col("w")["a"][c].alias(c) for c in EVENT_COLUMNS[1:]],
+        *[F.col("w")["o"][c].alias(c) for c in ("pull_id", "page", "position")])
 
 
 def load_events(pages: DataFrame) -> DataFrame:

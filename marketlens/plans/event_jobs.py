@@ -212,3 +212,77 @@ def export_by_market(spark, data_dir):
     path = new_work_dir(spark, "export-by-market")
     export_by_market_csv(market_event_features(spark, data_dir), tables.market_catalog(spark, data_dir), path)
     return sinks.read_csv_lines(spark, path, BY_MARKET_CSV_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the event queries return.
+
+LOADED_EVENTS_SQL = """
+WITH failed AS (SELECT DISTINCT pull_id FROM event_pages WHERE NOT success),
+raw AS (
+    SELECT pull_id, page, generate_subscripts(data, 1) AS position, unnest(data) AS e
+    FROM event_pages WHERE pull_id NOT IN (SELECT pull_id FROM failed)
+),
+typed AS (
+    SELECT pull_id, page, position, e.event_id_cnty AS event_id_cnty,
+           CASE WHEN regexp_full_match(e.event_date, '\\d{4}-\\d{2}-\\d{2}')
+                THEN CAST(try_strptime(e.event_date, '%Y-%m-%d') AS DATE) END AS event_date,
+           e.event_type AS event_type, e.sub_event_type AS sub_event_type,
+           CASE WHEN isfinite(TRY_CAST(e.latitude AS DOUBLE)) THEN TRY_CAST(e.latitude AS DOUBLE) END AS latitude,
+           CASE WHEN isfinite(TRY_CAST(e.longitude AS DOUBLE)) THEN TRY_CAST(e.longitude AS DOUBLE) END AS longitude,
+           COALESCE(CASE WHEN isfinite(TRY_CAST(e.fatalities AS DOUBLE))
+                         THEN CAST(trunc(TRY_CAST(e.fatalities AS DOUBLE)) AS BIGINT) END, 0) AS fatalities
+    FROM raw
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY event_id_cnty ORDER BY pull_id DESC, page DESC, position DESC) AS rn
+    FROM typed WHERE event_id_cnty IS NOT NULL AND event_id_cnty <> '' AND event_date IS NOT NULL
+),
+events AS (
+    SELECT *,
+           COALESCE(event_type IN ('Battles', 'Violence against civilians', 'Explosions/Remote violence'), false)
+               AS violent,
+           COALESCE(event_type IN ('Protests', 'Riots'), false)
+               OR COALESCE(regexp_matches(sub_event_type, '(?i)(blockade|roadblock)'), false) AS protest_blockade
+    FROM ranked WHERE rn = 1
+)
+"""
+
+NATIONAL_EVENT_FEATURES_SQL = LOADED_EVENTS_SQL + """
+SELECT last_day(event_date) AS period_date, CAST(count(*) FILTER (WHERE violent) AS BIGINT) AS violent_events,
+       CAST(sum(fatalities) AS BIGINT) AS fatalities,
+       CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT) AS protest_blockade,
+       CAST(count(*) AS BIGINT) AS event_total
+FROM events GROUP BY 1
+"""
+
+MARKET_EVENT_FEATURES_SQL = LOADED_EVENTS_SQL + """
+, pairs AS (
+    SELECT m.market_id, e.*
+    FROM events e CROSS JOIN market_catalog m
+    WHERE e.latitude IS NOT NULL AND e.longitude IS NOT NULL AND m.latitude IS NOT NULL
+      AND m.longitude IS NOT NULL
+      AND 6371 * 2 * asin(sqrt(least(
+            pow(sin(radians(e.latitude - m.latitude) / 2), 2)
+            + cos(radians(m.latitude)) * cos(radians(e.latitude))
+              * pow(sin(radians(e.longitude - m.longitude) / 2), 2), 1))) <= 25.0
+)
+SELECT market_id, last_day(event_date) AS period_date, 25.0::DOUBLE AS radius_km,
+       CAST(count(*) FILTER (WHERE violent) AS BIGINT) AS violent_events,
+       CAST(sum(fatalities) AS BIGINT) AS fatalities,
+       CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT) AS protest_blockade,
+       CAST(count(*) AS BIGINT) AS event_total
+FROM pairs GROUP BY 1, 2
+"""
+
+CLASSIFY_EVENTS_SQL = LOADED_EVENTS_SQL + """
+SELECT event_id_cnty, event_date, violent, protest_blockade FROM events
+"""
+
+EVENT_TYPE_COUNTS_SQL = LOADED_EVENTS_SQL + """
+SELECT event_type, false AS is_total, count(*) AS events, CAST(sum(fatalities) AS BIGINT) AS fatalities,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, event_type ASC NULLS FIRST) AS INTEGER) AS rank
+FROM events GROUP BY event_type
+UNION ALL
+SELECT NULL, true, count(*), CAST(sum(fatalities) AS BIGINT), 0 FROM events
+"""

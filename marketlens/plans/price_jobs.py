@@ -369,3 +369,85 @@ def warehouse_sql(spark, data_dir, sql: str = DEFAULT_WAREHOUSE_SQL, args: dict
     register_warehouse(spark, root)
     params = args if args is not None else {"since": datetime(2005, 1, 1).date()}
     return spark.sql(sql, args=params)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables (registered as views under their own names)
+# stating what the price queries return; the tests compare each job with it.
+
+PRICE_PANEL_SQL = """
+WITH valid AS (
+    SELECT * FROM price_feed WHERE product_source IS NOT NULL AND price_type IS NOT NULL
+),
+last_arrival AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY market_id, product, product_source, unit, period_date, price_type
+        ORDER BY batch_id DESC, row_in_batch DESC) AS rn
+    FROM valid
+),
+panel AS (
+    SELECT market_id, product, product_source, unit, period_date, price_type, value, exchange_rate,
+           common_unit_price, common_currency_price
+    FROM last_arrival WHERE rn = 1
+),
+first_market AS (
+    SELECT market_id, market AS name, admin_1, row_number() OVER (
+        PARTITION BY market_id ORDER BY batch_id, row_in_batch) AS rn
+    FROM valid
+),
+markets AS (SELECT market_id, name, admin_1 FROM first_market WHERE rn = 1),
+finite AS (
+    SELECT * FROM panel WHERE isfinite(common_unit_price) AND isfinite(common_currency_price)
+)
+"""
+
+MEAN_PRICES_SQL = PRICE_PANEL_SQL + """
+SELECT product, period_date,
+       avg(common_unit_price) AS mean_price_htg, avg(common_currency_price) AS mean_price_usd,
+       min(common_unit_price) AS min_price_htg, max(common_unit_price) AS max_price_htg,
+       min(common_currency_price) AS min_price_usd, max(common_currency_price) AS max_price_usd,
+       count(DISTINCT market_id) AS num_markets
+FROM finite GROUP BY product, period_date
+"""
+
+FINITE_PRICES_SQL = PRICE_PANEL_SQL + """
+SELECT market_id, product, product_source, unit, period_date, price_type, common_unit_price,
+       common_currency_price
+FROM finite
+"""
+
+OBSERVED_MARKETS_SQL = PRICE_PANEL_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS rank, name AS market
+FROM (SELECT DISTINCT m.name FROM markets m WHERE m.market_id IN (SELECT market_id FROM panel))
+"""
+
+PRICE_STATS_SQL = PRICE_PANEL_SQL + """
+SELECT (SELECT count(*) FROM panel) AS total_observations,
+       (SELECT count(*) FROM markets) AS total_markets,
+       (SELECT count(*) FROM (SELECT DISTINCT product, product_source FROM valid)) AS total_products,
+       (SELECT min(period_date) FROM panel) AS date_min,
+       (SELECT max(period_date) FROM panel) AS date_max
+"""
+
+LATEST_PRICES_SQL = PRICE_PANEL_SQL + """
+SELECT p.market_id, m.name AS market, m.admin_1 AS department, p.product, p.product_source, p.unit,
+       p.price_type, p.period_date, p.value AS price_htg, p.common_currency_price AS price_usd, p.exchange_rate
+FROM panel p JOIN markets m USING (market_id)
+WHERE p.period_date = (SELECT max(period_date) FROM panel)
+"""
+
+FEED_PROFILE_SQL = """
+SELECT CASE WHEN grouping(product) = 0 THEN 'product' WHEN grouping(market) = 0 THEN 'market' ELSE 'all' END
+           AS level,
+       CASE WHEN grouping(product) = 0 THEN product WHEN grouping(market) = 0 THEN market END AS name,
+       count(*) AS rows, count(DISTINCT product) AS distinct_products, count(DISTINCT market) AS distinct_markets,
+       min(period_date) AS date_min, max(period_date) AS date_max
+FROM price_feed GROUP BY GROUPING SETS ((product), (market), ())
+"""
+
+COMMODITY_LIST_SQL = PRICE_PANEL_SQL + """
+SELECT CAST(row_number() OVER (
+           ORDER BY product IN ('Charcoal', 'Diesel', 'Gasoline', 'Kerosene'), product) AS INTEGER) AS rank,
+       product
+FROM (SELECT DISTINCT product FROM panel)
+"""

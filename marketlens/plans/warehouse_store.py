@@ -59,7 +59,8 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("event_type", T.StringType()), T.StructField("sub_event_type", T.StringType()),
         T.StructField("admin1", T.StringType()), T.StructField("admin2", T.StringType()),
         T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
-        T.StructField("fatalities", T.LongType()),
+        T.StructField("fatalities", T.LongType()), T.StructField("pull_id", T.IntegerType()),
+        T.StructField("page", T.IntegerType()), T.StructField("position", T.IntegerType()),
     ]),
     "event_features_national": T.StructType([
         T.StructField("period_date", T.DateType(), False), T.StructField("violent_events", T.LongType()),
