@@ -97,7 +97,9 @@ def merge_events(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
     rows = staged.select("event_id_cnty", attrs.alias("a"), order.alias("o"))
     if stored is not None:
         rows = stored.select("event_id_cnty", attrs.alias("a"), order.alias("o")).unionByName(rows)
-    merged = rows.groupBy("event_id_cnty").agg(F.max_by(F.struct("a", "o"), "o").alias("w"))
+    # Rows sharing one arrival position resolve to the greatest attributes.
+    merged = rows.groupBy("event_id_cnty").agg(
+        F.max_by(F.struct("a", "o"), F.struct("o", "a")).alias("w"))
     return merged.select(
         "event_id_cnty", *[F.col("w")["a"][c].alias(c) for c in EVENT_COLUMNS[1:]],
         *[F.col("w")["o"][c].alias(c) for c in ("pull_id", "page", "position")])

@@ -38,11 +38,6 @@ PANEL_COLUMNS = [
 ]
 
 
-def arrival() -> F.Column:
-    """Arrival order of a feed row: pull, then position within the pull."""
-    return F.struct(F.col("batch_id"), F.col("row_in_batch"))
-
-
 def parse_modified(c) -> F.Column:
     """The feed's edit time: an ISO timestamp, offset honoured (stored in UTC); null when unparsable."""
     c = F.col(c) if isinstance(c, str) else c
@@ -118,9 +113,15 @@ def merge_facts(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
         incoming = old.unionByName(incoming)
     kept = F.struct(*[F.col(c) for c in KEPT_COLUMNS], F.col("first_batch"))
     revised = F.struct(*[F.col(c) for c in REVISED_COLUMNS], F.col("_ord"))
+    # Earliest arrival for kept columns, latest for revised ones. Rows sharing
+    # one arrival position resolve to the greatest value tuple (a null never
+    # beats a value), so the result never depends on row order.
+    earliest = F.struct(F.lit(0) - F.col("_ord")["src"], F.lit(0) - F.col("_ord")["b"],
+                        F.lit(0) - F.col("_ord")["r"], kept)
+    latest = F.struct(F.col("_ord"), F.struct(*[F.col(c) for c in REVISED_COLUMNS]))
     merged = incoming.groupBy(*PRICE_KEY).agg(
-        F.min_by(kept, F.col("_ord")).alias("_k"),
-        F.max_by(revised, F.col("_ord")).alias("_r"),
+        F.max_by(kept, earliest).alias("_k"),
+        F.max_by(revised, latest).alias("_r"),
     )
     return merged.select(
         *PRICE_KEY,
@@ -145,7 +146,9 @@ def panel_view(panel: DataFrame) -> DataFrame:
 def _first_seen(rows: DataFrame, key: list[str], attrs: dict[str, str]) -> DataFrame:
     """One row per key with the attributes of its first arrival."""
     s = F.struct(*[F.col(src).alias(dst) for dst, src in attrs.items()])
-    out = rows.groupBy(*key).agg(F.min_by(s, arrival()).alias("_a"))
+    # Earliest arrival; rows sharing one arrival position resolve to the greatest attributes.
+    earliest = F.struct(F.lit(0) - F.col("batch_id"), F.lit(0) - F.col("row_in_batch"), s)
+    out = rows.groupBy(*key).agg(F.max_by(s, earliest).alias("_a"))
     return out.select(*key, *[F.col("_a")[dst].alias(dst) for dst in attrs])
 
 

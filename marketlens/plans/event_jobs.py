@@ -224,7 +224,7 @@ raw AS (
     FROM event_pages WHERE pull_id NOT IN (SELECT pull_id FROM failed)
 ),
 typed AS (
-    SELECT pull_id, page, position, e.event_id_cnty AS event_id_cnty,
+    SELECT pull_id, page, position, e.event_id_cnty AS event_id_cnty, e.admin1 AS admin1, e.admin2 AS admin2,
            CASE WHEN regexp_full_match(e.event_date, '\\d{4}-\\d{2}-\\d{2}')
                 THEN CAST(try_strptime(e.event_date, '%Y-%m-%d') AS DATE) END AS event_date,
            e.event_type AS event_type, e.sub_event_type AS sub_event_type,
@@ -235,7 +235,11 @@ typed AS (
     FROM raw
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY event_id_cnty ORDER BY pull_id DESC, page DESC, position DESC) AS rn
+    SELECT *, row_number() OVER (
+        PARTITION BY event_id_cnty
+        ORDER BY pull_id DESC, page DESC, position DESC, event_date DESC NULLS LAST, event_type DESC NULLS LAST,
+                 sub_event_type DESC NULLS LAST, admin1 DESC NULLS LAST, admin2 DESC NULLS LAST,
+                 latitude DESC NULLS LAST, longitude DESC NULLS LAST, fatalities DESC NULLS LAST) AS rn
     FROM typed WHERE event_id_cnty IS NOT NULL AND event_id_cnty <> '' AND event_date IS NOT NULL
 ),
 events AS (

@@ -382,7 +382,9 @@ WITH valid AS (
 last_arrival AS (
     SELECT *, row_number() OVER (
         PARTITION BY market_id, product, product_source, unit, period_date, price_type
-        ORDER BY batch_id DESC, row_in_batch DESC) AS rn
+        ORDER BY batch_id DESC, row_in_batch DESC, value DESC NULLS LAST, exchange_rate DESC NULLS LAST,
+                 common_unit_price DESC NULLS LAST, common_currency_price DESC NULLS LAST,
+                 collection_status DESC NULLS LAST) AS rn
     FROM valid
 ),
 panel AS (
@@ -392,7 +394,9 @@ panel AS (
 ),
 first_market AS (
     SELECT market_id, market AS name, admin_1, row_number() OVER (
-        PARTITION BY market_id ORDER BY batch_id, row_in_batch) AS rn
+        PARTITION BY market_id ORDER BY batch_id, row_in_batch, fnid DESC NULLS LAST, market DESC NULLS LAST,
+                 admin_1 DESC NULLS LAST, admin_2 DESC NULLS LAST, country_code DESC NULLS LAST,
+                 latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
     FROM valid
 ),
 markets AS (SELECT market_id, name, admin_1 FROM first_market WHERE rn = 1),
