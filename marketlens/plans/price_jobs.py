@@ -219,50 +219,54 @@ def incremental_price_sync(spark: SparkSession, feed: DataFrame, root: str, as_o
                            start: str = INCREMENTAL_START) -> DataFrame:
     """Load pulls one by one, each only for periods after the stored high-water mark.
 
-    Pull ids come from the feed in ascending order. Before each pull the
-    high-water mark is read from the newest observation snapshot; the pull
-    loads valid rows dated after it (from ``start`` on an empty store) through
-    ``as_of``. Every pull gets an audit row, empty ones too. A pull already
-    logged as a success is skipped, so a restarted run resumes where it
-    stopped and a re-run changes nothing.
+    Pull ids come from the feed in ascending order. The high-water mark is the
+    greatest period stored before the pull: read once from the committed parts
+    when the run starts, then advanced by each pull. A pull loads its valid rows
+    dated after the mark (from ``start`` on an empty store) through ``as_of``.
+
+    Because every loaded period lies after all stored periods, a pull can only
+    add keys, never revise stored ones; so each pull writes just its own merged
+    rows as a new part directory instead of rewriting the table, and its cost
+    follows the pull, not the store. The pull's audit row, appended after its
+    part, commits it; empty pulls get an audit row too. A pull already logged
+    as a success is skipped, so a restarted run resumes where it stopped and a
+    re-run changes nothing.
     """
     as_of_d = store.as_date(as_of)
     start_d = store.as_date(start)
     obs_dir = store.table_dir(root, "price_observations")
     log_dir = store.table_dir(root, "import_log")
-    pull_ids = [r[0] for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
     log_schema = store.WAREHOUSE_SCHEMAS["import_log"]
+    pull_ids = [r[0] for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
+    done = store.successful_pulls(spark, root)
+    parts = store.committed_parts(spark, obs_dir, {store.pull_label(b) for b in done})
+    hwm = spark.read.parquet(*parts).select(F.max("period_date")).first()[0] if parts else None
+    one_day = datetime(2000, 1, 2) - datetime(2000, 1, 1)
     for b in pull_ids:
-        done = store.read_appended(spark, log_dir, log_schema).filter(
-            (F.col("batch_id") == b) & (F.col("status") == "success"))
-        if done.limit(1).count() > 0:
+        if b in done:
             continue
-        stored = store.latest_snapshot(spark, obs_dir)
-        hwm = stored.select(F.max("period_date")).first()[0] if stored is not None else None
-        lo = start_d if hwm is None else hwm + (datetime(2000, 1, 2) - datetime(2000, 1, 1))
+        lo = start_d if hwm is None else hwm + one_day
         pull = feed.filter(F.col("batch_id") == b)
-        window = pull.filter((F.col("period_date") >= F.lit(lo)) & (F.col("period_date") <= F.lit(as_of_d)))
-        staged = W.staged_facts(window)
-        stats = window.agg(
-            F.count(F.lit(1)).alias("fetched"),
-            F.count_if(W.rejection_reason().isNotNull()).alias("errors"),
+        in_window = (F.col("period_date") >= F.lit(lo)) & (F.col("period_date") <= F.lit(as_of_d))
+        rejected = W.rejection_reason().isNotNull()
+        stats = pull.agg(
+            F.count_if(in_window).alias("fetched"),
+            F.count_if(in_window & rejected).alias("errors"),
+            F.max(F.when(in_window & ~rejected, F.col("period_date"))).alias("top"),
+            F.max("fetched_at").alias("fetched_at"),
         ).first()
+        fetched, errors = int(stats["fetched"]), int(stats["errors"])
         inserted = 0
-        if stats["fetched"] > stats["errors"]:
-            keys = staged.select(*W.PRICE_KEY).distinct()
-            if stored is not None:
-                keys = keys.join(stored.select(*W.PRICE_KEY), W.PRICE_KEY, "left_anti")
-            inserted = store.count_of(keys)
-            store.write_snapshot(W.merge_facts(stored, staged), obs_dir)
-        fetched_at = pull.select(F.max("fetched_at")).first()[0]
-        row = (b, fetched_at, int(stats["fetched"]), inserted,
-               int(stats["fetched"] - stats["errors"] - inserted), 0, int(stats["errors"]),
+        if fetched > errors:
+            merged = W.merge_facts(None, W.staged_facts(pull.filter(in_window)))
+            part = store.write_part(merged, obs_dir, store.pull_label(b))
+            inserted = store.count_of(spark.read.parquet(part))
+            hwm = stats["top"] if hwm is None else max(hwm, stats["top"])
+        row = (b, stats["fetched_at"], fetched, inserted, fetched - errors - inserted, 0, errors,
                lo, as_of_d, "success", None)
         store.append_rows(spark.createDataFrame([row], log_schema), log_dir)
-    final = store.latest_snapshot(spark, obs_dir)
-    if final is None:
-        final = store.empty_table(spark, "price_observations")
-    return final
+        done.add(b)
+    return store.read_table(spark, root, "price_observations")
 
 
 def price_incremental_sync(spark, data_dir, as_of="2025-07-31"):

@@ -2,11 +2,15 @@
 
 Parquet tables cannot be merged in place, so every load writes a new
 snapshot directory and readers take the newest complete one (the one holding
-Spark's ``_SUCCESS`` marker). A single writer per warehouse is assumed.
+Spark's ``_SUCCESS`` marker). Append-only loads instead write one part
+directory per pull, and a part counts only once the pull's audit row records
+success. A single writer per warehouse is assumed.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,6 +134,40 @@ def write_snapshot(df: DataFrame, table_dir: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_part(df: DataFrame, table_dir: str, label: str) -> str:
+    """Write ``df`` as a new part directory of an append-only table; returns its path.
+
+    Every attempt gets a fresh directory named ``<label>-<time>-<token>``, so a
+    retried load never writes over an earlier attempt.
+    """
+    path = f"{table_dir}/{label}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_parts(spark: SparkSession, table_dir: str, labels: set[str]) -> list[str]:
+    """The newest complete part directory of each label in ``labels``."""
+    fs, root = _fs(spark, table_dir)
+    if not labels or not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    newest: dict[str, str] = {}
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        label = name.split("-", 1)[0]
+        if not st.isDirectory() or label not in labels:
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/_SUCCESS")):
+            continue
+        if name > newest.get(label, ""):
+            newest[label] = name
+    return [f"{table_dir}/{newest[k]}" for k in sorted(newest)]
+
+
+def pull_label(batch_id: int) -> str:
+    return f"b{int(batch_id):05d}"
+
+
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a rebuilt table (rollups, dimensions) with ``df``; never reads ``path`` while writing."""
     return write_snapshot(df, path)
@@ -163,11 +201,24 @@ def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def successful_pulls(spark: SparkSession, root: str) -> set[int]:
+    """Pulls whose audit row records success; one small row per pull."""
+    log = read_appended(spark, table_dir(root, "import_log"), WAREHOUSE_SCHEMAS["import_log"])
+    return {r[0] for r in log.filter(F.col("status") == "success").select("batch_id").distinct().collect()}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest snapshot of a warehouse table, or an empty typed table."""
+    """The newest snapshot of a warehouse table, or an empty typed table.
+
+    Observations loaded pull by pull are the union of the committed parts.
+    """
     if name in ("import_log",):
         return read_appended(spark, table_dir(root, name), WAREHOUSE_SCHEMAS[name])
     df = latest_snapshot(spark, table_dir(root, name))
+    if df is None and name == "price_observations":
+        labels = {pull_label(b) for b in successful_pulls(spark, root)}
+        parts = committed_parts(spark, table_dir(root, name), labels)
+        df = spark.read.parquet(*parts) if parts else None
     return df if df is not None else empty_table(spark, name)
 
 
