@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import month_label
+from marketlens.functions.labels import format_money
 from marketlens.operators import forecast as X
 from marketlens.operators import prices as P
 from marketlens.operators import timeseries as S
@@ -21,6 +23,8 @@ class ForecastRun:
     def __init__(self, spark: SparkSession, data_dir: str, currency: str = "HTG", root: str | None = None):
         self.spark = spark
         wh = PriceWarehouse.from_dir(spark, data_dir)
+        self.warehouse = wh
+        self.currency = currency
         self.series = P.forecast_input(wh.panel, wh.markets, currency)
         self.deduped = S.dedupe_series(self.series)
         self.average = X.market_average_series(self.series)
@@ -88,6 +92,28 @@ def forecast_market_average(spark, data_dir):
                     "yhat_lower", "yhat_upper")
 
 
+# Currency symbols of the forecast table.
+CURRENCY_SYMBOLS = {"HTG": "HTG ", "USD": "$"}
+
+
+def forecast_table(spark, data_dir, periods: int = DEFAULT_PERIODS, currency: str = "HTG"):
+    """Per product, the market-average forecast after its last observed month, as
+    display text: month as ``yyyy-MM``, prices with the currency symbol at two
+    decimals, labelled with the currency per the product's common unit."""
+    run = ForecastRun(spark, data_dir, currency)
+    wh = run.warehouse
+    units = P.common_unit(wh.finite(), wh.units, wh.products)
+    ends = run.models().filter("success AND is_average").select("product", "train_end")
+    future = run.forecast(periods).filter("is_average").join(ends, "product").filter(F.col("ds") > F.col("train_end"))
+    symbol = CURRENCY_SYMBOLS.get(currency, currency + " ")
+    return future.join(units, "product", "left").select(
+        "product", month_label("ds").alias("month"),
+        F.concat(F.lit(currency + "/"), F.coalesce("common_unit", F.lit("kg"))).alias("unit_label"),
+        format_money("yhat", symbol).alias("forecast"),
+        format_money("yhat_lower", symbol).alias("lower_95"),
+        format_money("yhat_upper", symbol).alias("upper_95"))
+
+
 def forecast_comparison(spark, data_dir, periods: int = DEFAULT_PERIODS):
     run = ForecastRun(spark, data_dir)
     ends = run.models().filter("success").select(*[F.col(k).alias("_" + k) for k in X.SERIES_KEY], "train_end")

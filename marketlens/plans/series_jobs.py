@@ -73,6 +73,11 @@ def lag_correlation_scan(spark, data_dir):
     return L.lag_correlation_scan(aligned_frame(spark, data_dir))
 
 
+def correlation_report(spark, data_dir):
+    """The lag scan laid out as the study's report tables."""
+    return L.correlation_report(L.lag_correlation_scan(aligned_frame(spark, data_dir)))
+
+
 def best_lag_verdict(spark, data_dir):
     return L.best_lag_verdict(L.lag_correlation_scan(aligned_frame(spark, data_dir)))
 

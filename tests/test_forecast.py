@@ -96,3 +96,23 @@ def test_inner_band_arithmetic(spark):
                               "yhat_lower double, yhat_upper double")
     r = X.inner_band(f).first()
     assert r["inner_lower"] == pytest.approx(6.8) and r["inner_upper"] == pytest.approx(14.0)
+
+
+def test_forecast_table_shows_the_future_of_each_average(spark, data_root):
+    import os
+
+    from marketlens.plans import forecast_jobs
+
+    rows = forecast_jobs.forecast_table(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert rows
+    by_product = {}
+    for r in rows:
+        by_product.setdefault(r["product"], []).append(r)
+        assert r["unit_label"] in ("HTG/kg", "HTG/L")
+        lo, mid, hi = (float(r[c].removeprefix("HTG ")) for c in ("lower_95", "forecast", "upper_95"))
+        assert lo <= mid <= hi
+        assert all(r[c].startswith("HTG ") and len(r[c].split(".")[-1]) == 2
+                   for c in ("lower_95", "forecast", "upper_95"))
+    for product, items in by_product.items():
+        months = sorted(r["month"] for r in items)
+        assert len(months) == forecast_jobs.DEFAULT_PERIODS == len(set(months))
