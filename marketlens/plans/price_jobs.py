@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -228,7 +228,7 @@ def incremental_price_sync(spark: SparkSession, feed: DataFrame, root: str, as_o
     add keys, never revise stored ones; so each pull writes just its own merged
     rows as a new part directory instead of rewriting the table, and its cost
     follows the pull, not the store. The pull's audit row, appended after its
-    part, commits it; empty pulls get an audit row too. A pull already logged
+    part, commits it; empty pulls get an audit row and an empty part too. A pull already logged
     as a success is skipped, so a restarted run resumes where it stopped and a
     re-run changes nothing.
     """
@@ -249,18 +249,21 @@ def incremental_price_sync(spark: SparkSession, feed: DataFrame, root: str, as_o
         pull = feed.filter(F.col("batch_id") == b)
         in_window = (F.col("period_date") >= F.lit(lo)) & (F.col("period_date") <= F.lit(as_of_d))
         rejected = W.rejection_reason().isNotNull()
-        stats = pull.agg(
+        # The audit counts are observed while the part is written: one pass over the pull.
+        pull_stats, part_stats = Observation(f"pull-{b}"), Observation(f"part-{b}")
+        watched = pull.observe(
+            pull_stats,
             F.count_if(in_window).alias("fetched"),
             F.count_if(in_window & rejected).alias("errors"),
             F.max(F.when(in_window & ~rejected, F.col("period_date"))).alias("top"),
             F.max("fetched_at").alias("fetched_at"),
-        ).first()
+        )
+        merged = W.merge_facts(None, W.staged_facts(watched.filter(in_window)))
+        store.write_part(merged.observe(part_stats, F.count(F.lit(1)).alias("rows")), obs_dir, store.pull_label(b))
+        stats = pull_stats.get
         fetched, errors = int(stats["fetched"]), int(stats["errors"])
-        inserted = 0
-        if fetched > errors:
-            merged = W.merge_facts(None, W.staged_facts(pull.filter(in_window)))
-            part = store.write_part(merged, obs_dir, store.pull_label(b))
-            inserted = store.count_of(spark.read.parquet(part))
+        inserted = int(part_stats.get["rows"])
+        if stats["top"] is not None:
             hwm = stats["top"] if hwm is None else max(hwm, stats["top"])
         row = (b, stats["fetched_at"], fetched, inserted, fetched - errors - inserted, 0, errors,
                lo, as_of_d, "success", None)
