@@ -116,3 +116,20 @@ def test_forecast_table_shows_the_future_of_each_average(spark, data_root):
     for product, items in by_product.items():
         months = sorted(r["month"] for r in items)
         assert len(months) == forecast_jobs.DEFAULT_PERIODS == len(set(months))
+
+
+@pytest.mark.parametrize("noise", [1.0, 3.0])
+def test_interval_coverage_over_many_series(noise):
+    import pandas as pd
+
+    inside = total = 0
+    for seed in range(20):
+        full = _series(120, seed=seed, noise=noise)
+        train, test = full[:108], full[108:]
+        params, err = X.fit_one(pd.Series([d for d, _ in train]), pd.Series([v for _, v in train]))
+        assert err is None
+        out = X.predict_dates(params, pd.Series([d for d, _ in test]))
+        held = np.array([v for _, v in test])
+        inside += int(((out["yhat_lower"] <= held) & (held <= out["yhat_upper"])).sum())
+        total += len(held)
+    assert 0.90 <= inside / total <= 0.99
