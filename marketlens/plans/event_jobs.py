@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.columns import is_finite
 from marketlens.operators import events as E
+from marketlens.plans import price_jobs
 from marketlens.plans import warehouse_store as store
 from marketlens.plans.price_jobs import PriceWarehouse
 from marketlens.session import new_work_dir
@@ -217,23 +218,26 @@ def export_by_market(spark, data_dir):
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the raw tables stating what the event queries return.
 
-LOADED_EVENTS_SQL = """
-WITH failed AS (SELECT DISTINCT pull_id FROM event_pages WHERE NOT success),
+# Typed columns of one raw event element ``e`` of a flattened page.
+TYPED_EVENT_COLUMNS = """
+    pull_id, page, position, e.event_id_cnty AS event_id_cnty,
+    CASE WHEN regexp_full_match(e.event_date, '\\d{4}-\\d{2}-\\d{2}')
+         THEN CAST(try_strptime(e.event_date, '%Y-%m-%d') AS DATE) END AS event_date,
+    e.event_type AS event_type, e.sub_event_type AS sub_event_type, e.admin1 AS admin1, e.admin2 AS admin2,
+    CASE WHEN isfinite(TRY_CAST(e.latitude AS DOUBLE)) THEN TRY_CAST(e.latitude AS DOUBLE) END AS latitude,
+    CASE WHEN isfinite(TRY_CAST(e.longitude AS DOUBLE)) THEN TRY_CAST(e.longitude AS DOUBLE) END AS longitude,
+    COALESCE(CASE WHEN isfinite(TRY_CAST(e.fatalities AS DOUBLE))
+                  THEN CAST(trunc(TRY_CAST(e.fatalities AS DOUBLE)) AS BIGINT) END, 0) AS fatalities
+"""
+
+# The loaded event table as common table expressions (without the leading WITH).
+LOADED_EVENTS_CTES = """
+failed AS (SELECT DISTINCT pull_id FROM event_pages WHERE NOT success),
 raw AS (
     SELECT pull_id, page, generate_subscripts(data, 1) AS position, unnest(data) AS e
     FROM event_pages WHERE pull_id NOT IN (SELECT pull_id FROM failed)
 ),
-typed AS (
-    SELECT pull_id, page, position, e.event_id_cnty AS event_id_cnty, e.admin1 AS admin1, e.admin2 AS admin2,
-           CASE WHEN regexp_full_match(e.event_date, '\\d{4}-\\d{2}-\\d{2}')
-                THEN CAST(try_strptime(e.event_date, '%Y-%m-%d') AS DATE) END AS event_date,
-           e.event_type AS event_type, e.sub_event_type AS sub_event_type,
-           CASE WHEN isfinite(TRY_CAST(e.latitude AS DOUBLE)) THEN TRY_CAST(e.latitude AS DOUBLE) END AS latitude,
-           CASE WHEN isfinite(TRY_CAST(e.longitude AS DOUBLE)) THEN TRY_CAST(e.longitude AS DOUBLE) END AS longitude,
-           COALESCE(CASE WHEN isfinite(TRY_CAST(e.fatalities AS DOUBLE))
-                         THEN CAST(trunc(TRY_CAST(e.fatalities AS DOUBLE)) AS BIGINT) END, 0) AS fatalities
-    FROM raw
-),
+typed AS (SELECT """ + TYPED_EVENT_COLUMNS + """ FROM raw),
 ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY event_id_cnty
@@ -252,6 +256,49 @@ events AS (
 )
 """
 
+LOADED_EVENTS_SQL = "WITH " + LOADED_EVENTS_CTES
+
+# Distance of each located event to each located market, the radius join stated as a cross join.
+EVENT_DISTANCE_CTE = """
+, distances AS (
+    SELECT m.market_id, e.*,
+           6371 * 2 * asin(sqrt(least(
+               pow(sin(radians(e.latitude - m.latitude) / 2), 2)
+               + cos(radians(m.latitude)) * cos(radians(e.latitude))
+                 * pow(sin(radians(e.longitude - m.longitude) / 2), 2), 1))) AS distance_km
+    FROM events e CROSS JOIN market_catalog m
+    WHERE e.latitude IS NOT NULL AND e.longitude IS NOT NULL AND m.latitude IS NOT NULL
+      AND m.longitude IS NOT NULL
+)
+"""
+
+EVENTS_NEAR_MARKETS_SQL = LOADED_EVENTS_SQL + EVENT_DISTANCE_CTE + """
+SELECT market_id, event_id_cnty, event_date, distance_km FROM distances WHERE distance_km <= 25.0
+"""
+
+NORMALIZE_EVENTS_SQL = """
+WITH raw AS (SELECT pull_id, page, generate_subscripts(data, 1) AS position, unnest(data) AS e FROM event_pages)
+SELECT * FROM (SELECT """ + TYPED_EVENT_COLUMNS + """ FROM raw)
+WHERE event_id_cnty IS NOT NULL AND event_id_cnty <> '' AND event_date IS NOT NULL
+"""
+
+CONFLICT_PRICE_PANEL_SQL = price_jobs.PRICE_PANEL_SQL + ", " + LOADED_EVENTS_CTES + EVENT_DISTANCE_CTE + """
+, rollup AS (
+    SELECT market_id, last_day(event_date) AS period_date,
+           count(*) FILTER (WHERE violent) AS violent_events, sum(fatalities) AS fatalities,
+           count(*) FILTER (WHERE protest_blockade) AS protest_blockade, count(*) AS event_total
+    FROM distances WHERE distance_km <= 25.0 GROUP BY 1, 2
+)
+SELECT p.market_id, p.product, p.product_source, p.unit, p.price_type, p.period_date,
+       p.common_unit_price, p.common_currency_price,
+       CAST(COALESCE(r.violent_events, 0) AS BIGINT) AS violent_events,
+       CAST(COALESCE(r.fatalities, 0) AS BIGINT) AS fatalities,
+       CAST(COALESCE(r.protest_blockade, 0) AS BIGINT) AS protest_blockade,
+       CAST(COALESCE(r.event_total, 0) AS BIGINT) AS event_total
+FROM panel p LEFT JOIN rollup r ON p.market_id = r.market_id AND p.period_date = r.period_date
+WHERE isfinite(p.common_unit_price)
+"""
+
 NATIONAL_EVENT_FEATURES_SQL = LOADED_EVENTS_SQL + """
 SELECT last_day(event_date) AS period_date, CAST(count(*) FILTER (WHERE violent) AS BIGINT) AS violent_events,
        CAST(sum(fatalities) AS BIGINT) AS fatalities,

@@ -18,8 +18,18 @@ def oracle_queries() -> dict[str, str]:
         "latest_prices": price_jobs.LATEST_PRICES_SQL,
         "feed_profile": price_jobs.FEED_PROFILE_SQL,
         "commodity_list": price_jobs.COMMODITY_LIST_SQL,
+        "dim_markets": price_jobs.DIM_MARKETS_SQL,
+        "dim_products": price_jobs.DIM_PRODUCTS_SQL,
+        "dim_units": price_jobs.DIM_UNITS_SQL,
+        "dim_sources": price_jobs.DIM_SOURCES_SQL,
+        "price_star": price_jobs.PRICE_STAR_SQL,
+        "market_prices": price_jobs.MARKET_PRICES_SQL,
+        "common_unit": price_jobs.COMMON_UNIT_SQL,
         "national_event_features": event_jobs.NATIONAL_EVENT_FEATURES_SQL,
         "market_event_features": event_jobs.MARKET_EVENT_FEATURES_SQL,
         "classify_events": event_jobs.CLASSIFY_EVENTS_SQL,
         "event_type_counts": event_jobs.EVENT_TYPE_COUNTS_SQL,
+        "events_near_markets": event_jobs.EVENTS_NEAR_MARKETS_SQL,
+        "normalize_events": event_jobs.NORMALIZE_EVENTS_SQL,
+        "conflict_price_panel": event_jobs.CONFLICT_PRICE_PANEL_SQL,
     }

@@ -462,3 +462,80 @@ SELECT CAST(row_number() OVER (
        product
 FROM (SELECT DISTINCT product FROM panel)
 """
+
+# First-seen dimension rows over valid feed rows: earliest arrival, and among
+# rows sharing one arrival position the greatest attributes.
+DIMENSIONS_CTES = """
+, dim_market_rows AS (
+    SELECT market_id, fnid, market AS name, admin_1, admin_2, country_code, latitude, longitude,
+           row_number() OVER (
+               PARTITION BY market_id ORDER BY batch_id, row_in_batch, fnid DESC NULLS LAST, market DESC NULLS LAST,
+               admin_1 DESC NULLS LAST, admin_2 DESC NULLS LAST, country_code DESC NULLS LAST,
+               latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
+    FROM valid
+),
+dim_product_rows AS (
+    SELECT product AS name, product_source, cpcv2, cpcv2_description, is_staple_food,
+           row_number() OVER (
+               PARTITION BY product, product_source ORDER BY batch_id, row_in_batch, cpcv2 DESC NULLS LAST,
+               cpcv2_description DESC NULLS LAST, is_staple_food DESC NULLS LAST) AS rn
+    FROM valid
+),
+dim_unit_rows AS (
+    SELECT unit AS name, unit_type, common_unit,
+           row_number() OVER (
+               PARTITION BY unit ORDER BY batch_id, row_in_batch, unit_type DESC NULLS LAST,
+               common_unit DESC NULLS LAST) AS rn
+    FROM valid
+),
+dim_source_rows AS (
+    SELECT datasourceorganization AS org_id, source_organization AS name, source_document AS document_name,
+           row_number() OVER (
+               PARTITION BY datasourceorganization ORDER BY batch_id, row_in_batch,
+               source_organization DESC NULLS LAST, source_document DESC NULLS LAST) AS rn
+    FROM valid WHERE datasourceorganization IS NOT NULL
+),
+dim_markets AS (SELECT * EXCLUDE (rn) FROM dim_market_rows WHERE rn = 1),
+dim_products AS (SELECT * EXCLUDE (rn) FROM dim_product_rows WHERE rn = 1),
+dim_units AS (SELECT * EXCLUDE (rn), NULL::DOUBLE AS conversion_factor FROM dim_unit_rows WHERE rn = 1),
+dim_sources AS (SELECT * EXCLUDE (rn) FROM dim_source_rows WHERE rn = 1)
+"""
+
+DIM_MARKETS_SQL = PRICE_PANEL_SQL + DIMENSIONS_CTES + "SELECT * FROM dim_markets"
+DIM_PRODUCTS_SQL = PRICE_PANEL_SQL + DIMENSIONS_CTES + "SELECT * FROM dim_products"
+DIM_UNITS_SQL = PRICE_PANEL_SQL + DIMENSIONS_CTES + "SELECT * FROM dim_units"
+DIM_SOURCES_SQL = PRICE_PANEL_SQL + DIMENSIONS_CTES + "SELECT * FROM dim_sources"
+
+PRICE_STAR_SQL = PRICE_PANEL_SQL + DIMENSIONS_CTES + """
+SELECT p.market_id, m.name AS market, m.admin_1, p.product, p.product_source, p.unit, u.common_unit,
+       p.price_type, p.period_date, p.value, p.common_unit_price, p.common_currency_price
+FROM panel p
+JOIN dim_markets m ON p.market_id = m.market_id
+JOIN dim_products d ON p.product = d.name AND p.product_source = d.product_source
+JOIN dim_units u ON p.unit = u.name
+"""
+
+MARKET_PRICES_SQL = PRICE_PANEL_SQL + DIMENSIONS_CTES + """
+SELECT p.product, p.market_id, m.name AS market, p.product_source, p.unit, p.price_type, p.period_date,
+       p.common_unit_price AS price_htg, p.common_currency_price AS price_usd
+FROM panel p JOIN dim_markets m ON p.market_id = m.market_id
+WHERE isfinite(p.common_unit_price)
+"""
+
+# Ties between units go to the unit that sorts first.
+COMMON_UNIT_SQL = PRICE_PANEL_SQL + DIMENSIONS_CTES + """
+, unit_counts AS (
+    SELECT f.product, u.common_unit, count(*) AS n
+    FROM finite f JOIN dim_units u ON f.unit = u.name
+    WHERE u.common_unit IS NOT NULL
+    GROUP BY 1, 2
+),
+best AS (
+    SELECT product, common_unit,
+           row_number() OVER (PARTITION BY product ORDER BY n DESC, common_unit) AS rn
+    FROM unit_counts
+)
+SELECT n.product, COALESCE(b.common_unit, 'kg') AS common_unit
+FROM (SELECT DISTINCT name AS product FROM dim_products) n
+LEFT JOIN best b ON b.product = n.product AND b.rn = 1
+"""
