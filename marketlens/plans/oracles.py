@@ -6,7 +6,7 @@ their own names; the statements live beside the jobs they describe.
 
 from __future__ import annotations
 
-from marketlens.plans import event_jobs, price_jobs
+from marketlens.plans import event_jobs, price_jobs, series_jobs
 
 
 def oracle_queries() -> dict[str, str]:
@@ -25,6 +25,12 @@ def oracle_queries() -> dict[str, str]:
         "price_star": price_jobs.PRICE_STAR_SQL,
         "market_prices": price_jobs.MARKET_PRICES_SQL,
         "common_unit": price_jobs.COMMON_UNIT_SQL,
+        "price_feed_load": price_jobs.PRICE_FEED_LOAD_SQL,
+        "price_timeseries": series_jobs.PRICE_TIMESERIES_SQL,
+        "log_returns": series_jobs.LOG_RETURNS_SQL,
+        "deseasonalize": series_jobs.DESEASONALIZE_SQL,
+        "fill_monthly_gaps": series_jobs.FILL_MONTHLY_GAPS_SQL,
+        "tidy_producer_prices": series_jobs.TIDY_PRODUCER_PRICES_SQL,
         "national_event_features": event_jobs.NATIONAL_EVENT_FEATURES_SQL,
         "market_event_features": event_jobs.MARKET_EVENT_FEATURES_SQL,
         "classify_events": event_jobs.CLASSIFY_EVENTS_SQL,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import leadlag as L
 from marketlens.operators import prices as P
 from marketlens.operators import timeseries as S
+from marketlens.plans import price_jobs
 from marketlens.plans.price_jobs import PriceWarehouse
 from marketlens.sources import tables
 
@@ -92,3 +93,101 @@ def best_lag_regression(spark, data_dir):
 
 def rescale_overlay(spark, data_dir, start: str = "2015-01-01"):
     return L.rescale_overlay(aligned_frame(spark, data_dir), start)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the series queries return.
+
+PRICE_TIMESERIES_SQL = price_jobs.PRICE_PANEL_SQL + """
+, lagged AS (
+    SELECT market_id, product, product_source, unit, price_type, period_date, value,
+           lag(value, 1) OVER w AS price_1m_ago, lag(value, 12) OVER w AS price_1y_ago,
+           avg(value) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS moving_avg_12m
+    FROM panel
+    WINDOW w AS (PARTITION BY market_id, product, product_source, unit ORDER BY period_date, price_type)
+)
+SELECT market_id, product, product_source, unit, price_type, period_date, value, price_1m_ago, price_1y_ago,
+       CASE WHEN price_1m_ago <> 0 THEN (value - price_1m_ago) / price_1m_ago * 100 END AS pct_change_1m,
+       CASE WHEN price_1y_ago <> 0 THEN (value - price_1y_ago) / price_1y_ago * 100 END AS pct_change_1y,
+       moving_avg_12m
+FROM lagged
+"""
+
+LOG_RETURNS_SQL = price_jobs.PRICE_PANEL_SQL + """
+, logs AS (
+    SELECT *, CASE WHEN common_unit_price > 0 THEN ln(common_unit_price) END AS lp FROM finite
+)
+SELECT market_id, product, product_source, unit, price_type, period_date,
+       lp - lag(lp) OVER (PARTITION BY market_id, product, product_source, unit, price_type
+                          ORDER BY period_date) AS log_return
+FROM logs
+"""
+
+DESEASONALIZE_SQL = price_jobs.PRICE_PANEL_SQL + """
+SELECT market_id, product, product_source, unit, price_type, period_date,
+       CASE WHEN count(*) OVER (PARTITION BY market_id, product, product_source, unit, price_type) >= 12
+            THEN common_unit_price - avg(common_unit_price) OVER (
+                PARTITION BY market_id, product, product_source, unit, price_type, month(period_date))
+       END AS resid
+FROM finite
+"""
+
+# Real months keep their row; each gap month blends its real neighbours by month position.
+FILL_MONTHLY_GAPS_SQL = price_jobs.PRICE_PANEL_SQL + price_jobs.MEAN_PRICES_CTE + """
+, spans AS (
+    SELECT *, year(period_date) * 12 + month(period_date) AS m0,
+           lead(year(period_date) * 12 + month(period_date)) OVER w AS m1,
+           lead(mean_price_htg) OVER w AS n_mean_htg, lead(mean_price_usd) OVER w AS n_mean_usd,
+           lead(min_price_htg) OVER w AS n_min_htg, lead(max_price_htg) OVER w AS n_max_htg,
+           lead(min_price_usd) OVER w AS n_min_usd, lead(max_price_usd) OVER w AS n_max_usd
+    FROM mean WINDOW w AS (PARTITION BY product ORDER BY period_date)
+),
+months AS (
+    SELECT s.*, k FROM spans s, range(0, COALESCE(m1 - m0 - 1, 0) + 1) AS r(k)
+)
+SELECT product, last_day(CAST(date_trunc('month', period_date) + to_months(CAST(k AS INTEGER)) AS DATE))
+           AS period_date,
+       k > 0 AS is_interpolated,
+       CASE WHEN k > 0 THEN mean_price_htg + (n_mean_htg - mean_price_htg) * k / (m1 - m0)
+            ELSE mean_price_htg END AS mean_price_htg,
+       CASE WHEN k > 0 THEN mean_price_usd + (n_mean_usd - mean_price_usd) * k / (m1 - m0)
+            ELSE mean_price_usd END AS mean_price_usd,
+       CASE WHEN k > 0 THEN min_price_htg + (n_min_htg - min_price_htg) * k / (m1 - m0)
+            ELSE min_price_htg END AS min_price_htg,
+       CASE WHEN k > 0 THEN max_price_htg + (n_max_htg - max_price_htg) * k / (m1 - m0)
+            ELSE max_price_htg END AS max_price_htg,
+       CASE WHEN k > 0 THEN min_price_usd + (n_min_usd - min_price_usd) * k / (m1 - m0)
+            ELSE min_price_usd END AS min_price_usd,
+       CASE WHEN k > 0 THEN max_price_usd + (n_max_usd - max_price_usd) * k / (m1 - m0)
+            ELSE max_price_usd END AS max_price_usd,
+       CASE WHEN k = 0 THEN num_markets END AS num_markets
+FROM months
+"""
+
+TIDY_PRODUCER_PRICES_SQL = """
+WITH selected AS (
+    SELECT * FROM producer_feed
+    WHERE commodity_desc = 'BEANS' AND class_desc = 'DRY EDIBLE, (EXCL CHICKPEAS)'
+      AND statisticcat_desc = 'PRICE RECEIVED' AND agg_level_desc = 'NATIONAL'
+      AND short_desc = 'BEANS, DRY EDIBLE, (EXCL CHICKPEAS) - PRICE RECEIVED, MEASURED IN $ / CWT'
+),
+months AS (SELECT * FROM (VALUES ('JAN', 1), ('FEB', 2), ('MAR', 3), ('APR', 4), ('MAY', 5), ('JUN', 6),
+                                 ('JUL', 7), ('AUG', 8), ('SEP', 9), ('OCT', 10), ('NOV', 11), ('DEC', 12))
+                     AS t(name, num)),
+by_reference AS (
+    SELECT s.*, m.num FROM selected s JOIN months m ON upper(s.reference_period_desc) = m.name
+),
+by_period AS (
+    SELECT s.*, m.num FROM selected s JOIN months m ON upper(s.period_desc) = m.name
+),
+chosen AS (
+    SELECT * FROM by_reference
+    UNION ALL
+    SELECT * FROM by_period WHERE NOT EXISTS (SELECT 1 FROM by_reference)
+)
+SELECT record_id, make_date(CAST(year AS INTEGER), num, 1) AS month,
+       'USDA NASS Dry Edible Beans (excl chickpeas) Price Received' AS source,
+       'USD/Kg (converted from $/CWT)' AS unit,
+       TRY_CAST(replace(Value, ',', '') AS DOUBLE) / 45.359237 AS price_usd_kg
+FROM chosen WHERE isfinite(TRY_CAST(replace(Value, ',', '') AS DOUBLE))
+"""

@@ -39,3 +39,24 @@ def normalize(value, digits: int = 6):
 
 def row_set(rows, columns, digits: int = 6):
     return sorted((tuple(normalize(r[c], digits) for c in columns) for r in rows), key=repr)
+
+
+def _sort_key(row):
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    approx = tuple("nan" if math.isnan(v) else float(f"{v:.6g}") for v in row if isinstance(v, float))
+    return exact, approx
+
+
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def rows_match(got, expected, rel: float = 1e-9) -> bool:
+    """Equal as multisets of rows, doubles within a relative tolerance, NaN equal to NaN."""
+    a, b = sorted(got, key=_sort_key), sorted(expected, key=_sort_key)
+    return len(a) == len(b) and all(
+        len(x) == len(y) and all(_same(u, v, rel) for u, v in zip(x, y)) for x, y in zip(a, b))
