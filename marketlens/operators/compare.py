@@ -52,7 +52,9 @@ def source_agreement(pairs: DataFrame) -> DataFrame:
     """Per (modelled market, commodity): counts, means, ratio, level r and log-return r."""
     complete = pairs.filter(is_finite("survey_price") & is_finite("modelled_price"))
     g = ["modelled_market", "cm_name"]
-    w = Window.partitionBy(*g).orderBy("month", "price_type")
+    # Month then price type; the prices break remaining ties (a market matched
+    # by two modelled rows in one month), so returns never depend on row order.
+    w = Window.partitionBy(*g).orderBy("month", "price_type", "survey_price", "modelled_price")
     rets = complete.select(
         *g, "month", "survey_price", "modelled_price",
         (_log_positive("modelled_price") - F.lag(_log_positive("modelled_price")).over(w)).alias("dm"),

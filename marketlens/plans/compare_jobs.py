@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import compare as C
 from marketlens.operators import releases as R
+from marketlens.plans import price_jobs
 from marketlens.plans import warehouse_store as store
 from marketlens.plans.price_jobs import PriceWarehouse
 from marketlens.session import new_work_dir
@@ -171,3 +172,167 @@ def pivot_correlations(spark, data_dir, measure: str = "r_levels"):
 def release_lag(spark, data_dir, as_of="2025-07-31"):
     c = Comparison(spark, data_dir)
     return C.release_lag(c.wh.panel, c.wh.feed, c.releases, c.release_log, as_of)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the comparison queries return.
+
+def _melt_branch(cm: str) -> str:
+    ranged = cm not in tables.COMMODITIES_WITHOUT_RANGE
+    sibling = (lambda p: f"{p}_{cm}") if ranged else (lambda p: "NULL")
+    return (f"SELECT release_date, ISO3, country, adm1_name, adm2_name, mkt_name, lat, lon, price_date, currency, "
+            f"'{cm}' AS cm_name, {cm} AS price, {sibling('o')} AS o_price, {sibling('h')} AS h_price, "
+            f"{sibling('l')} AS l_price FROM release_rows")
+
+
+# Every release conformed and merged by key: the latest release wins, and rows
+# of one release sharing a key resolve to the greatest attributes.
+RELEASE_TABLE_CTES = """
+, melted AS (
+    SELECT * FROM (""" + "\n    UNION ALL ".join(_melt_branch(cm) for cm in tables.RELEASE_COMMODITIES) + """)
+    WHERE price IS NOT NULL AND mkt_name IS NOT NULL AND price_date IS NOT NULL AND trim(price_date) <> ''
+),
+conformed AS (
+    SELECT * FROM (
+        SELECT upper(trim(ISO3)) AS iso3, mkt_name, cm_name,
+               CASE WHEN regexp_full_match(price_date, '\\d{4}-\\d{2}-\\d{2}')
+                    THEN CAST(try_strptime(price_date, '%Y-%m-%d') AS DATE) END AS price_date,
+               country, adm1_name, adm2_name,
+               CASE WHEN isfinite(lat) THEN lat END AS lat, CASE WHEN isfinite(lon) THEN lon END AS lon,
+               currency,
+               CASE WHEN isfinite(price) THEN price END AS price,
+               CASE WHEN isfinite(o_price) THEN o_price END AS o_price,
+               CASE WHEN isfinite(h_price) THEN h_price END AS h_price,
+               CASE WHEN isfinite(l_price) THEN l_price END AS l_price,
+               release_date
+        FROM melted)
+    WHERE iso3 IS NOT NULL AND iso3 <> '' AND price_date IS NOT NULL AND price IS NOT NULL
+),
+release_ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY iso3, mkt_name, cm_name, price_date
+        ORDER BY release_date DESC, country DESC NULLS LAST, adm1_name DESC NULLS LAST,
+                 adm2_name DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST, currency DESC NULLS LAST,
+                 price DESC NULLS LAST, o_price DESC NULLS LAST, h_price DESC NULLS LAST,
+                 l_price DESC NULLS LAST) AS rn
+    FROM conformed
+),
+release_table AS (SELECT * EXCLUDE (rn) FROM release_ranked WHERE rn = 1),
+modelled AS (
+    SELECT iso3, mkt_name AS modelled_market, cm_name, price_date, currency, price
+    FROM release_table WHERE currency IS NOT NULL
+),
+native AS (
+    SELECT l.market_id, m.name AS survey_market, l.product, l.product_source, l.unit, l.price_type,
+           l.period_date, l.currency, l.value AS price_local
+    FROM loaded l JOIN dim_markets m ON l.market_id = m.market_id
+    WHERE l.currency IS NOT NULL
+),
+pairs AS (
+    SELECT mm.modelled_market, s.survey_market, c.cm_name,
+           CAST(date_trunc('month', s.period_date) AS DATE) AS month, s.price_type,
+           mo.price AS modelled_price, s.price_local AS survey_price
+    FROM native s
+    JOIN commodity_map c ON s.product = c.product AND s.product_source = c.product_source AND s.unit = c.unit
+    JOIN market_map mm ON s.survey_market = mm.survey_market
+    JOIN modelled mo ON mo.modelled_market = mm.modelled_market AND mo.cm_name = c.cm_name
+     AND CAST(date_trunc('month', mo.price_date) AS DATE) = CAST(date_trunc('month', s.period_date) AS DATE)
+)
+"""
+
+COMPARISON_PREFIX = (price_jobs.PRICE_PANEL_SQL + price_jobs.DIMENSIONS_CTES + price_jobs.LOADED_PANEL_CTES
+                     + RELEASE_TABLE_CTES)
+
+RELEASE_LOAD_SQL = COMPARISON_PREFIX + """
+SELECT iso3, mkt_name, cm_name, price_date, country, adm1_name, adm2_name, lat, lon, currency, price,
+       o_price, h_price, l_price, release_date
+FROM release_table
+"""
+
+MODELLED_PRICES_SQL = COMPARISON_PREFIX + "SELECT * FROM modelled"
+
+NATIVE_PRICES_SQL = COMPARISON_PREFIX + "SELECT * FROM native"
+
+SOURCE_PAIRS_SQL = COMPARISON_PREFIX + "SELECT * FROM pairs"
+
+# Pearson r as co-moment over the square root of both second moments; null at zero variance.
+SOURCE_AGREEMENT_SQL = COMPARISON_PREFIX + """
+, complete AS (
+    SELECT * FROM pairs WHERE isfinite(survey_price) AND isfinite(modelled_price)
+),
+returns AS (
+    SELECT *,
+           CASE WHEN modelled_price > 0 THEN ln(modelled_price) END
+             - lag(CASE WHEN modelled_price > 0 THEN ln(modelled_price) END) OVER w AS dm,
+           CASE WHEN survey_price > 0 THEN ln(survey_price) END
+             - lag(CASE WHEN survey_price > 0 THEN ln(survey_price) END) OVER w AS ds
+    FROM complete
+    WINDOW w AS (PARTITION BY modelled_market, cm_name ORDER BY month, price_type, survey_price, modelled_price)
+),
+both_finite AS (
+    SELECT *, CASE WHEN isfinite(dm) AND isfinite(ds) THEN dm END AS dm_ok,
+              CASE WHEN isfinite(dm) AND isfinite(ds) THEN ds END AS ds_ok
+    FROM returns
+),
+grouped AS (
+    SELECT modelled_market, cm_name, count(*) AS n_months,
+           avg(survey_price) AS survey_mean, avg(modelled_price) AS modelled_mean,
+           regr_sxy(modelled_price, survey_price) AS l_sxy, regr_sxx(modelled_price, survey_price) AS l_sxx,
+           regr_syy(modelled_price, survey_price) AS l_syy,
+           count(dm_ok) AS n_returns,
+           regr_sxy(dm_ok, ds_ok) AS r_sxy, regr_sxx(dm_ok, ds_ok) AS r_sxx, regr_syy(dm_ok, ds_ok) AS r_syy
+    FROM both_finite GROUP BY 1, 2
+)
+SELECT modelled_market, cm_name, n_months, survey_mean, modelled_mean,
+       CASE WHEN survey_mean <> 0 THEN modelled_mean / survey_mean END AS ratio_modelled_over_survey,
+       CASE WHEN l_sxx * l_syy > 0 THEN l_sxy / sqrt(l_sxx * l_syy) END AS r_levels,
+       CASE WHEN n_returns >= 12 AND r_sxx * r_syy > 0 THEN r_sxy / sqrt(r_sxx * r_syy) END AS r_logreturns
+FROM grouped WHERE n_months >= 12
+"""
+
+CROSSWALK_COUNTS_SQL = COMPARISON_PREFIX + """
+SELECT c.cm_name,
+       (SELECT count(*) FROM native n
+        WHERE n.product = c.product AND n.product_source = c.product_source AND n.unit = c.unit) AS survey_rows,
+       (SELECT count(*) FROM modelled m WHERE m.cm_name = c.cm_name) AS modelled_rows
+FROM commodity_map c
+"""
+
+SERIES_COVERAGE_SQL = COMPARISON_PREFIX + """
+, survey_months AS (
+    SELECT DISTINCT mm.modelled_market, mm.survey_market, c.cm_name,
+           CAST(date_trunc('month', n.period_date) AS DATE) AS month
+    FROM native n
+    JOIN commodity_map c ON n.product = c.product AND n.product_source = c.product_source AND n.unit = c.unit
+    JOIN market_map mm ON n.survey_market = mm.survey_market
+    WHERE isfinite(n.price_local)
+),
+modelled_months AS (
+    SELECT DISTINCT mm.modelled_market, mm.survey_market, m.cm_name,
+           CAST(date_trunc('month', m.price_date) AS DATE) AS month
+    FROM modelled m
+    JOIN market_map mm ON m.modelled_market = mm.modelled_market
+    JOIN commodity_map c ON m.cm_name = c.cm_name
+    WHERE isfinite(m.price)
+),
+spans AS (
+    SELECT modelled_market, survey_market, cm_name, min(month) AS span_start, max(month) AS span_end
+    FROM (SELECT * FROM survey_months UNION ALL SELECT * FROM modelled_months)
+    GROUP BY 1, 2, 3
+),
+counted AS (
+    SELECT s.*,
+           CAST(12 * (year(span_end) - year(span_start)) + month(span_end) - month(span_start) + 1 AS BIGINT)
+               AS expected_months,
+           (SELECT count(*) FROM survey_months x WHERE x.modelled_market = s.modelled_market
+              AND x.survey_market = s.survey_market AND x.cm_name = s.cm_name) AS survey_obs,
+           (SELECT count(*) FROM modelled_months x WHERE x.modelled_market = s.modelled_market
+              AND x.survey_market = s.survey_market AND x.cm_name = s.cm_name) AS modelled_obs
+    FROM spans s
+)
+SELECT modelled_market, survey_market, cm_name, span_start, span_end, expected_months, survey_obs, modelled_obs,
+       expected_months - survey_obs AS survey_missing, expected_months - modelled_obs AS modelled_missing,
+       (expected_months - survey_obs) / expected_months * 100 AS survey_pct_missing,
+       (expected_months - modelled_obs) / expected_months * 100 AS modelled_pct_missing
+FROM counted
+"""

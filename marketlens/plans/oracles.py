@@ -6,7 +6,7 @@ their own names; the statements live beside the jobs they describe.
 
 from __future__ import annotations
 
-from marketlens.plans import event_jobs, price_jobs, series_jobs
+from marketlens.plans import compare_jobs, event_jobs, price_jobs, series_jobs
 
 
 def oracle_queries() -> dict[str, str]:
@@ -31,6 +31,13 @@ def oracle_queries() -> dict[str, str]:
         "deseasonalize": series_jobs.DESEASONALIZE_SQL,
         "fill_monthly_gaps": series_jobs.FILL_MONTHLY_GAPS_SQL,
         "tidy_producer_prices": series_jobs.TIDY_PRODUCER_PRICES_SQL,
+        "release_load": compare_jobs.RELEASE_LOAD_SQL,
+        "modelled_prices": compare_jobs.MODELLED_PRICES_SQL,
+        "native_prices": compare_jobs.NATIVE_PRICES_SQL,
+        "source_pairs": compare_jobs.SOURCE_PAIRS_SQL,
+        "source_agreement": compare_jobs.SOURCE_AGREEMENT_SQL,
+        "crosswalk_counts": compare_jobs.CROSSWALK_COUNTS_SQL,
+        "series_coverage": compare_jobs.SERIES_COVERAGE_SQL,
         "national_event_features": event_jobs.NATIONAL_EVENT_FEATURES_SQL,
         "market_event_features": event_jobs.MARKET_EVENT_FEATURES_SQL,
         "classify_events": event_jobs.CLASSIFY_EVENTS_SQL,

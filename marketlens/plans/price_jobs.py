@@ -547,35 +547,39 @@ LEFT JOIN best b ON b.product = n.product AND b.rn = 1
 # The loaded panel with every column: revised measures from the latest
 # arrival, other columns from the first; ties at one arrival position go to
 # the greatest values. Times with an offset are converted to UTC.
-PRICE_FEED_LOAD_SQL = """
-WITH valid AS (
+LOADED_PANEL_CTES = """
+, load_valid AS (
     SELECT *,
            CASE WHEN NOT regexp_matches(modified, '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}') THEN NULL
                 WHEN regexp_matches(modified, '([+-]\\d{2}:?\\d{2}|Z)$')
                 THEN timezone('UTC', TRY_CAST(modified AS TIMESTAMPTZ))
                 ELSE TRY_CAST(modified AS TIMESTAMP) END AS api_modified_at
-    FROM price_feed WHERE product_source IS NOT NULL AND price_type IS NOT NULL
+    FROM valid
 ),
-latest AS (
+load_latest AS (
     SELECT *, row_number() OVER (
         PARTITION BY market_id, product, product_source, unit, period_date, price_type
         ORDER BY batch_id DESC, row_in_batch DESC, value DESC NULLS LAST, exchange_rate DESC NULLS LAST,
                  common_unit_price DESC NULLS LAST, common_currency_price DESC NULLS LAST,
                  collection_status DESC NULLS LAST, api_modified_at DESC NULLS LAST) AS rn
-    FROM valid
+    FROM load_valid
 ),
-earliest AS (
+load_earliest AS (
     SELECT *, row_number() OVER (
         PARTITION BY market_id, product, product_source, unit, period_date, price_type
         ORDER BY batch_id, row_in_batch, start_date DESC NULLS LAST, currency DESC NULLS LAST,
                  dataseries DESC NULLS LAST, datasourceorganization DESC NULLS LAST) AS rn
-    FROM valid
+    FROM load_valid
+),
+loaded AS (
+    SELECT l.market_id, l.product, l.product_source, l.unit, l.period_date, l.price_type, e.start_date,
+           e.currency, l.value, l.exchange_rate, l.common_unit_price, l.common_currency_price,
+           l.collection_status, l.api_modified_at, e.dataseries
+    FROM load_latest l JOIN load_earliest e
+      ON l.market_id = e.market_id AND l.product = e.product AND l.product_source = e.product_source
+     AND l.unit = e.unit AND l.period_date = e.period_date AND l.price_type = e.price_type
+    WHERE l.rn = 1 AND e.rn = 1
 )
-SELECT l.market_id, l.product, l.product_source, l.unit, l.period_date, l.price_type, e.start_date, e.currency,
-       l.value, l.exchange_rate, l.common_unit_price, l.common_currency_price, l.collection_status,
-       l.api_modified_at, e.dataseries
-FROM latest l JOIN earliest e
-  ON l.market_id = e.market_id AND l.product = e.product AND l.product_source = e.product_source
- AND l.unit = e.unit AND l.period_date = e.period_date AND l.price_type = e.price_type
-WHERE l.rn = 1 AND e.rn = 1
 """
+
+PRICE_FEED_LOAD_SQL = PRICE_PANEL_SQL + LOADED_PANEL_CTES + "SELECT * FROM loaded"
