@@ -198,8 +198,7 @@ def export_by_market_csv(market_rows: DataFrame, catalog: DataFrame, path: str)
     rows = market_rows.join(names, "market_id").select(
         "market_name", "admin_1", F.col("period_date").alias("month"), "radius_km", *E.MEASURES, "market_id")
     sorted_rows = rows.orderBy("market_name", "month", "market_id").drop("market_id")
-    sorted_rows.coalesce(1).write.mode("errorifexists").option("header", True) \
-        .option("dateFormat", "yyyy-MM-dd").csv(path)
+    sinks.csv_writer(sorted_rows.coalesce(1)).csv(path)
     return path
 
 

@@ -13,10 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def csv_writer(df: DataFrame, date_format: str = "yyyy-MM-dd"):
+    """A headed CSV writer that keeps text exactly as stored.
+
+    Spark's CSV writer trims leading and trailing white space by default,
+    which would turn a product named with a trailing space into another
+    product; both trims are switched off.
+    """
+    return (df.write.mode("errorifexists").option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("dateFormat", date_format).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+
+
 def write_single_csv(df: DataFrame, path: str, order: list, date_format: str = "yyyy-MM-dd") -> str:
     """Write ``df`` sorted by ``order`` as one headed CSV file under ``path``."""
-    (df.orderBy(*order).coalesce(1).write.mode("errorifexists")
-       .option("header", True).option("dateFormat", date_format).csv(path))
+    csv_writer(df.orderBy(*order).coalesce(1), date_format).csv(path)
     return path
 
 
@@ -36,8 +47,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 def write_partitioned_csv(df: DataFrame, path: str, split_col: str | None) -> str:
     """Write a headed CSV folder, one sub-folder per value of ``split_col`` when given."""
-    w = df.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd") \
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    w = csv_writer(df)
     if split_col is not None:
         w = w.partitionBy(split_col)
     w.csv(path)

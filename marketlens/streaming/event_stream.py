@@ -79,7 +79,8 @@ def run_event_stream(spark: SparkSession, landing_dir: str, markets: DataFrame,
     files are processed; a later call with the same ``root`` resumes from the
     checkpoint and processes only new files.
     """
-    reader = spark.readStream.schema(EVENT_PAGES_SCHEMA)
+    # Deliveries may land in sub-folders of the landing folder; list them all.
+    reader = spark.readStream.schema(EVENT_PAGES_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
