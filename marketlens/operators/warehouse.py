@@ -62,18 +62,13 @@ def valid_rows(feed: DataFrame) -> DataFrame:
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
-    """Rows that cannot load, once per (batch_id, row_in_batch), with the reason."""
+    """Rows that cannot load, with the reason; an exact repeat of a row appears once.
+
+    Distinct rows that happen to share one arrival position are all kept, so
+    no rejected row is lost and the result never depends on row order.
+    """
     rejected = with_rejection(feed).filter(F.col("reason").isNotNull())
-    return (
-        rejected.groupBy("batch_id", "row_in_batch")
-        .agg(
-            F.first("market_id").alias("market_id"),
-            F.first("product").alias("product"),
-            F.first("period_date").alias("period_date"),
-            F.first("reason").alias("reason"),
-        )
-        .select("batch_id", "row_in_batch", "market_id", "product", "period_date", "reason")
-    )
+    return rejected.select("batch_id", "row_in_batch", "market_id", "product", "period_date", "reason").distinct()
 
 
 def staged_facts(feed: DataFrame) -> DataFrame:

@@ -256,7 +256,7 @@ NATIVE_PRICES_SQL = COMPARISON_PREFIX + "SELECT * FROM native"
 SOURCE_PAIRS_SQL = COMPARISON_PREFIX + "SELECT * FROM pairs"
 
 # Pearson r as co-moment over the square root of both second moments; null at zero variance.
-SOURCE_AGREEMENT_SQL = COMPARISON_PREFIX + """
+AGREEMENT_CTES = """
 , complete AS (
     SELECT * FROM pairs WHERE isfinite(survey_price) AND isfinite(modelled_price)
 ),
@@ -282,12 +282,22 @@ grouped AS (
            count(dm_ok) AS n_returns,
            regr_sxy(dm_ok, ds_ok) AS r_sxy, regr_sxx(dm_ok, ds_ok) AS r_sxx, regr_syy(dm_ok, ds_ok) AS r_syy
     FROM both_finite GROUP BY 1, 2
+),
+agreement AS (
+    SELECT modelled_market, cm_name, n_months, survey_mean, modelled_mean,
+           CASE WHEN survey_mean <> 0 THEN modelled_mean / survey_mean END AS ratio_modelled_over_survey,
+           CASE WHEN l_sxx * l_syy > 0 THEN l_sxy / sqrt(l_sxx * l_syy) END AS r_levels,
+           CASE WHEN n_returns >= 12 AND r_sxx * r_syy > 0 THEN r_sxy / sqrt(r_sxx * r_syy) END AS r_logreturns
+    FROM grouped WHERE n_months >= 12
 )
-SELECT modelled_market, cm_name, n_months, survey_mean, modelled_mean,
-       CASE WHEN survey_mean <> 0 THEN modelled_mean / survey_mean END AS ratio_modelled_over_survey,
-       CASE WHEN l_sxx * l_syy > 0 THEN l_sxy / sqrt(l_sxx * l_syy) END AS r_levels,
-       CASE WHEN n_returns >= 12 AND r_sxx * r_syy > 0 THEN r_sxy / sqrt(r_sxx * r_syy) END AS r_logreturns
-FROM grouped WHERE n_months >= 12
+"""
+
+SOURCE_AGREEMENT_SQL = COMPARISON_PREFIX + AGREEMENT_CTES + "SELECT * FROM agreement"
+
+LONG_OVERLAP_PAIRS_SQL = COMPARISON_PREFIX + AGREEMENT_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY cm_name, modelled_market) AS INTEGER) AS rank,
+       modelled_market, cm_name, n_months, r_levels, r_logreturns
+FROM agreement WHERE n_months >= 24
 """
 
 CROSSWALK_COUNTS_SQL = COMPARISON_PREFIX + """
@@ -298,7 +308,7 @@ SELECT c.cm_name,
 FROM commodity_map c
 """
 
-SERIES_COVERAGE_SQL = COMPARISON_PREFIX + """
+COVERAGE_CTES = """
 , survey_months AS (
     SELECT DISTINCT mm.modelled_market, mm.survey_market, c.cm_name,
            CAST(date_trunc('month', n.period_date) AS DATE) AS month
@@ -329,10 +339,62 @@ counted AS (
            (SELECT count(*) FROM modelled_months x WHERE x.modelled_market = s.modelled_market
               AND x.survey_market = s.survey_market AND x.cm_name = s.cm_name) AS modelled_obs
     FROM spans s
+),
+coverage AS (
+    SELECT modelled_market, survey_market, cm_name, span_start, span_end, expected_months, survey_obs,
+           modelled_obs, expected_months - survey_obs AS survey_missing,
+           expected_months - modelled_obs AS modelled_missing,
+           (expected_months - survey_obs) / expected_months * 100 AS survey_pct_missing,
+           (expected_months - modelled_obs) / expected_months * 100 AS modelled_pct_missing
+    FROM counted
 )
-SELECT modelled_market, survey_market, cm_name, span_start, span_end, expected_months, survey_obs, modelled_obs,
-       expected_months - survey_obs AS survey_missing, expected_months - modelled_obs AS modelled_missing,
-       (expected_months - survey_obs) / expected_months * 100 AS survey_pct_missing,
-       (expected_months - modelled_obs) / expected_months * 100 AS modelled_pct_missing
-FROM counted
+"""
+
+SERIES_COVERAGE_SQL = COMPARISON_PREFIX + COVERAGE_CTES + "SELECT * FROM coverage"
+
+COVERAGE_ROLLUP_SQL = COMPARISON_PREFIX + COVERAGE_CTES + """
+, sums AS (
+    SELECT cm_name, grouping(cm_name) = 1 AS is_total,
+           CAST(sum(expected_months) AS BIGINT) AS expected_months, CAST(sum(survey_obs) AS BIGINT) AS survey_obs,
+           CAST(sum(modelled_obs) AS BIGINT) AS modelled_obs,
+           CAST(sum(survey_missing) AS BIGINT) AS survey_missing,
+           CAST(sum(modelled_missing) AS BIGINT) AS modelled_missing
+    FROM coverage GROUP BY ROLLUP (cm_name)
+)
+SELECT *, survey_missing / expected_months * 100 AS survey_pct_missing,
+       modelled_missing / expected_months * 100 AS modelled_pct_missing
+FROM sums
+"""
+
+OBSERVED_MONTHS_UNION_SQL = COMPARISON_PREFIX + COVERAGE_CTES + """
+SELECT modelled_market, cm_name, month, bool_or(in_survey) AS in_survey, bool_or(in_modelled) AS in_modelled
+FROM (SELECT modelled_market, cm_name, month, true AS in_survey, false AS in_modelled FROM survey_months
+      UNION ALL
+      SELECT modelled_market, cm_name, month, false, true FROM modelled_months)
+GROUP BY 1, 2, 3
+"""
+
+MELT_RELEASE_SQL = COMPARISON_PREFIX + """
+SELECT release_date, ISO3, mkt_name, price_date, currency, cm_name, price, o_price, h_price, l_price FROM melted
+"""
+
+CONFORM_RELEASE_SQL = COMPARISON_PREFIX + """
+SELECT iso3, country, mkt_name, cm_name, price_date, currency, price, o_price, h_price, l_price, release_date
+FROM conformed
+"""
+
+UNMATCHED_MARKETS_SQL = COMPARISON_PREFIX + """
+SELECT DISTINCT 'survey' AS source, survey_market AS market FROM native
+WHERE survey_market NOT IN (SELECT survey_market FROM market_map)
+UNION ALL
+SELECT DISTINCT 'modelled', modelled_market FROM modelled
+WHERE modelled_market NOT IN (SELECT modelled_market FROM market_map)
+"""
+
+LAST_DATES_BY_SERIES_SQL = COMPARISON_PREFIX + """
+SELECT c.cm_name,
+       (SELECT max(period_date) FROM panel p
+        WHERE p.product = c.product AND p.product_source = c.product_source AND p.unit = c.unit) AS survey_last,
+       (SELECT max(price_date) FROM release_table r WHERE r.cm_name = c.cm_name) AS modelled_last
+FROM commodity_map c
 """

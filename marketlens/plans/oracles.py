@@ -38,6 +38,16 @@ def oracle_queries() -> dict[str, str]:
         "source_agreement": compare_jobs.SOURCE_AGREEMENT_SQL,
         "crosswalk_counts": compare_jobs.CROSSWALK_COUNTS_SQL,
         "series_coverage": compare_jobs.SERIES_COVERAGE_SQL,
+        "coverage_rollup": compare_jobs.COVERAGE_ROLLUP_SQL,
+        "observed_months_union": compare_jobs.OBSERVED_MONTHS_UNION_SQL,
+        "long_overlap_pairs": compare_jobs.LONG_OVERLAP_PAIRS_SQL,
+        "melt_release": compare_jobs.MELT_RELEASE_SQL,
+        "conform_release": compare_jobs.CONFORM_RELEASE_SQL,
+        "unmatched_markets": compare_jobs.UNMATCHED_MARKETS_SQL,
+        "last_dates_by_series": compare_jobs.LAST_DATES_BY_SERIES_SQL,
+        "event_feed_load": event_jobs.EVENT_FEED_LOAD_SQL,
+        "scan_market_catalog": price_jobs.SCAN_MARKET_CATALOG_SQL,
+        "reject_invalid_rows": price_jobs.REJECT_INVALID_ROWS_SQL,
         "national_event_features": event_jobs.NATIONAL_EVENT_FEATURES_SQL,
         "market_event_features": event_jobs.MARKET_EVENT_FEATURES_SQL,
         "classify_events": event_jobs.CLASSIFY_EVENTS_SQL,

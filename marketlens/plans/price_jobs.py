@@ -583,3 +583,14 @@ loaded AS (
 """
 
 PRICE_FEED_LOAD_SQL = PRICE_PANEL_SQL + LOADED_PANEL_CTES + "SELECT * FROM loaded"
+
+SCAN_MARKET_CATALOG_SQL = """
+SELECT market_id, fnid, name, admin_1, admin_2, latitude, longitude FROM market_catalog WHERE country_code = 'XA'
+"""
+
+# Rejected rows once per arrival position; exact repeats collapse.
+REJECT_INVALID_ROWS_SQL = """
+SELECT DISTINCT batch_id, row_in_batch, market_id, product, period_date,
+       CASE WHEN product_source IS NULL THEN 'null_product_source' ELSE 'null_price_type' END AS reason
+FROM price_feed WHERE product_source IS NULL OR price_type IS NULL
+"""
