@@ -398,3 +398,10 @@ SELECT c.cm_name,
        (SELECT max(price_date) FROM release_table r WHERE r.cm_name = c.cm_name) AS modelled_last
 FROM commodity_map c
 """
+
+RELEASE_STATS_SQL = COMPARISON_PREFIX + """
+SELECT count(*) AS total_rows, min(price_date) AS date_min, max(price_date) AS date_max,
+       count(DISTINCT mkt_name) AS markets, count(DISTINCT cm_name) AS commodities,
+       (SELECT max(release_date) FROM conformed) AS last_release
+FROM release_table
+"""

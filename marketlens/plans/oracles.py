@@ -48,6 +48,16 @@ def oracle_queries() -> dict[str, str]:
         "event_feed_load": event_jobs.EVENT_FEED_LOAD_SQL,
         "scan_market_catalog": price_jobs.SCAN_MARKET_CATALOG_SQL,
         "reject_invalid_rows": price_jobs.REJECT_INVALID_ROWS_SQL,
+        "catalog_listing": price_jobs.CATALOG_LISTING_SQL,
+        "import_log": price_jobs.IMPORT_LOG_SQL,
+        "price_summary": series_jobs.PRICE_SUMMARY_SQL,
+        "series_tail": series_jobs.SERIES_TAIL_SQL,
+        "gap_segments": series_jobs.GAP_SEGMENTS_SQL,
+        "series_availability": series_jobs.SERIES_AVAILABILITY_SQL,
+        "market_average_series": series_jobs.MARKET_AVERAGE_SERIES_SQL,
+        "dedupe_series": series_jobs.DEDUPE_SERIES_SQL,
+        "release_stats": compare_jobs.RELEASE_STATS_SQL,
+        "event_stats": event_jobs.EVENT_STATS_SQL,
         "national_event_features": event_jobs.NATIONAL_EVENT_FEATURES_SQL,
         "market_event_features": event_jobs.MARKET_EVENT_FEATURES_SQL,
         "classify_events": event_jobs.CLASSIFY_EVENTS_SQL,

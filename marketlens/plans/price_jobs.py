@@ -594,3 +594,35 @@ SELECT DISTINCT batch_id, row_in_batch, market_id, product, period_date,
        CASE WHEN product_source IS NULL THEN 'null_product_source' ELSE 'null_price_type' END AS reason
 FROM price_feed WHERE product_source IS NULL OR price_type IS NULL
 """
+
+CATALOG_LISTING_SQL = """
+WITH items AS (
+    SELECT DISTINCT 'product' AS kind, product AS name, NULL::VARCHAR AS department FROM price_feed
+    UNION ALL
+    SELECT DISTINCT 'market', market, admin_1 FROM price_feed
+)
+SELECT kind, CAST(row_number() OVER (PARTITION BY kind ORDER BY name, department NULLS FIRST) AS INTEGER) AS rank,
+       name, department
+FROM items
+"""
+
+# Audit rows of a full load: a key is inserted by the pull of its first valid arrival.
+IMPORT_LOG_SQL = PRICE_PANEL_SQL + """
+, first_pull AS (
+    SELECT min(batch_id) AS batch_id
+    FROM valid GROUP BY market_id, product, product_source, unit, period_date, price_type
+),
+inserted AS (SELECT batch_id, count(*) AS n FROM first_pull GROUP BY 1),
+pulls AS (
+    SELECT batch_id, count(*) AS fetched,
+           count(*) FILTER (WHERE product_source IS NULL OR price_type IS NULL) AS errors,
+           min(period_date) AS date_range_start, max(period_date) AS date_range_end
+    FROM price_feed GROUP BY 1
+)
+SELECT p.batch_id, CAST(p.fetched AS BIGINT) AS records_fetched,
+       CAST(COALESCE(i.n, 0) AS BIGINT) AS records_inserted,
+       CAST(p.fetched - p.errors - COALESCE(i.n, 0) AS BIGINT) AS records_updated,
+       CAST(0 AS BIGINT) AS records_skipped, CAST(p.errors AS BIGINT) AS errors,
+       p.date_range_start, p.date_range_end, 'success' AS status
+FROM pulls p LEFT JOIN inserted i ON p.batch_id = i.batch_id
+"""

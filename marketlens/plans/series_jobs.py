@@ -191,3 +191,74 @@ SELECT record_id, make_date(CAST(year AS INTEGER), num, 1) AS month,
        TRY_CAST(replace(Value, ',', '') AS DOUBLE) / 45.359237 AS price_usd_kg
 FROM chosen WHERE isfinite(TRY_CAST(replace(Value, ',', '') AS DOUBLE))
 """
+
+PRICE_SUMMARY_SQL = price_jobs.PRICE_PANEL_SQL + price_jobs.MEAN_PRICES_CTE + """
+, ranked AS (
+    SELECT product, period_date, mean_price_htg AS p,
+           lag(mean_price_htg, 1) OVER w AS b1, lag(mean_price_htg, 12) OVER w AS b12,
+           CASE WHEN count(mean_price_htg) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) >= 12
+                THEN avg(mean_price_htg) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) END AS moving_avg_12m,
+           row_number() OVER (PARTITION BY product ORDER BY period_date DESC) AS rn
+    FROM mean WINDOW w AS (PARTITION BY product ORDER BY period_date)
+)
+SELECT product, period_date AS current_date, p AS current_price,
+       CASE WHEN b1 > 0 THEN (p / b1 - 1) * 100 END AS mom_change,
+       CASE WHEN b12 > 0 THEN (p / b12 - 1) * 100 END AS yoy_change,
+       moving_avg_12m
+FROM ranked WHERE rn = 1
+"""
+
+SERIES_TAIL_SQL = price_jobs.PRICE_PANEL_SQL + price_jobs.MEAN_PRICES_CTE + """
+SELECT product, period_date, mean_price_htg, mean_price_usd, num_markets
+FROM (SELECT *, row_number() OVER (PARTITION BY product ORDER BY period_date DESC) AS rn FROM mean)
+WHERE rn <= 24
+"""
+
+GAP_SEGMENTS_SQL = """
+WITH filled AS (""" + FILL_MONTHLY_GAPS_SQL + """),
+tagged AS (
+    SELECT product, period_date, is_interpolated,
+           sum(CASE WHEN is_interpolated THEN 0 ELSE 1 END) OVER (
+               PARTITION BY product ORDER BY period_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg
+    FROM filled
+)
+SELECT product, CAST(seg AS BIGINT) AS segment_id,
+       last_day(CAST(date_trunc('month', min(period_date)) - INTERVAL 1 MONTH AS DATE)) AS start_date,
+       last_day(CAST(date_trunc('month', max(period_date)) + INTERVAL 1 MONTH AS DATE)) AS end_date,
+       count(*) AS months
+FROM tagged WHERE is_interpolated GROUP BY product, seg
+"""
+
+# The forecasting input in local currency: finite prices with their market.
+FORECAST_INPUT_CTE = """
+, forecast_input AS (
+    SELECT p.product, p.period_date AS date, p.market_id AS market, m.name AS market_name, p.product_source,
+           p.unit, p.price_type, p.common_unit_price AS price
+    FROM panel p JOIN dim_markets m ON p.market_id = m.market_id
+    WHERE isfinite(p.common_unit_price)
+)
+"""
+
+SERIES_AVAILABILITY_SQL = price_jobs.PRICE_PANEL_SQL + price_jobs.DIMENSIONS_CTES + FORECAST_INPUT_CTE + """
+, spans AS (
+    SELECT product, market, count(*) AS n, datediff('day', min(date), max(date)) / 30.44 AS span
+    FROM forecast_input GROUP BY 1, 2
+)
+SELECT product, market, n AS n_observations, round_even(span, 1) AS months_span,
+       n >= 24 AND span >= 24 AS sufficient,
+       CASE WHEN NOT (n >= 24 AND span >= 24) THEN printf('Only %d observations (%.1f months)', n, span) END
+           AS reason
+FROM spans
+"""
+
+MARKET_AVERAGE_SERIES_SQL = price_jobs.PRICE_PANEL_SQL + price_jobs.DIMENSIONS_CTES + FORECAST_INPUT_CTE + """
+SELECT product, date, avg(price) AS price FROM forecast_input GROUP BY 1, 2
+"""
+
+DEDUPE_SERIES_SQL = price_jobs.PRICE_PANEL_SQL + price_jobs.DIMENSIONS_CTES + FORECAST_INPUT_CTE + """
+SELECT product, market, date AS ds, price AS y
+FROM (SELECT *, row_number() OVER (PARTITION BY product, market, date
+                                   ORDER BY product_source DESC, unit DESC, price_type DESC) AS rn
+      FROM forecast_input)
+WHERE rn = 1
+"""
