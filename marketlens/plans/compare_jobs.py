@@ -405,3 +405,20 @@ SELECT count(*) AS total_rows, min(price_date) AS date_min, max(price_date) AS d
        (SELECT max(release_date) FROM conformed) AS last_release
 FROM release_table
 """
+
+# Rows each release contributed after melt and conform; identical rows count once,
+# so a release delivered twice counts once.
+RELEASE_LOG_SQL = COMPARISON_PREFIX + """
+SELECT release_date, count(*) AS rows_ingested FROM (SELECT DISTINCT * FROM conformed) GROUP BY release_date
+"""
+
+AGREEMENT_HEADLINE_SQL = COMPARISON_PREFIX + AGREEMENT_CTES + """
+, headline AS (
+    SELECT cm_name, count(*) AS n_pairs, median(r_levels) AS median_r_levels,
+           median(r_logreturns) AS median_r_returns, CAST(median(n_months) AS DOUBLE) AS median_n_months,
+           avg(ratio_modelled_over_survey) AS mean_ratio
+    FROM agreement GROUP BY cm_name
+)
+SELECT *, CAST(row_number() OVER (ORDER BY median_r_levels DESC NULLS LAST, cm_name) AS INTEGER) AS rank
+FROM headline
+"""

@@ -349,3 +349,30 @@ SELECT count(*) AS total_events, min(event_date) AS date_min, max(event_date) AS
                               WHERE distance_km <= 25.0)) AS market_rows
 FROM events
 """
+
+SCAN_EVENT_PAGES_SQL = """
+WITH failed AS (SELECT DISTINCT pull_id FROM event_pages WHERE NOT success),
+raw AS (
+    SELECT pull_id, page, CAST(generate_subscripts(data, 1) AS INTEGER) AS position, unnest(data) AS e
+    FROM event_pages WHERE pull_id NOT IN (SELECT pull_id FROM failed)
+)
+SELECT pull_id, page, position, e.event_id_cnty, e.event_date, e.event_type, e.sub_event_type, e.admin1,
+       e.admin2, e.latitude, e.longitude, e.fatalities
+FROM raw
+WHERE regexp_full_match(e.event_date, '\\d{4}-\\d{2}-\\d{2}')
+  AND CAST(try_strptime(e.event_date, '%Y-%m-%d') AS DATE) BETWEEN DATE '2018-01-01' AND DATE '2025-06-30'
+"""
+
+EVENT_FEATURES_REBUILD_SQL = LOADED_EVENTS_SQL + EVENT_DISTANCE_CTE + """
+SELECT 'national' AS scope, NULL::BIGINT AS market_id, last_day(event_date) AS period_date,
+       NULL::DOUBLE AS radius_km,
+       CAST(count(*) FILTER (WHERE violent) AS BIGINT) AS violent_events, CAST(sum(fatalities) AS BIGINT) AS fatalities,
+       CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT) AS protest_blockade,
+       CAST(count(*) AS BIGINT) AS event_total
+FROM events GROUP BY last_day(event_date)
+UNION ALL
+SELECT 'market', market_id, last_day(event_date), 25.0::DOUBLE,
+       CAST(count(*) FILTER (WHERE violent) AS BIGINT), CAST(sum(fatalities) AS BIGINT),
+       CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT), CAST(count(*) AS BIGINT)
+FROM distances WHERE distance_km <= 25.0 GROUP BY market_id, last_day(event_date)
+"""

@@ -58,6 +58,15 @@ def oracle_queries() -> dict[str, str]:
         "dedupe_series": series_jobs.DEDUPE_SERIES_SQL,
         "release_stats": compare_jobs.RELEASE_STATS_SQL,
         "event_stats": event_jobs.EVENT_STATS_SQL,
+        "scan_price_feed": price_jobs.SCAN_PRICE_FEED_SQL,
+        "convert_units": price_jobs.CONVERT_UNITS_SQL,
+        "recent_imports": price_jobs.RECENT_IMPORTS_SQL,
+        "scan_event_pages": event_jobs.SCAN_EVENT_PAGES_SQL,
+        "event_features_rebuild": event_jobs.EVENT_FEATURES_REBUILD_SQL,
+        "release_log": compare_jobs.RELEASE_LOG_SQL,
+        "agreement_headline": compare_jobs.AGREEMENT_HEADLINE_SQL,
+        "align_series": series_jobs.ALIGN_SERIES_SQL,
+        "overlap_window": series_jobs.OVERLAP_WINDOW_SQL,
         "national_event_features": event_jobs.NATIONAL_EVENT_FEATURES_SQL,
         "market_event_features": event_jobs.MARKET_EVENT_FEATURES_SQL,
         "classify_events": event_jobs.CLASSIFY_EVENTS_SQL,

@@ -607,22 +607,56 @@ FROM items
 """
 
 # Audit rows of a full load: a key is inserted by the pull of its first valid arrival.
-IMPORT_LOG_SQL = PRICE_PANEL_SQL + """
+AUDIT_CTES = """
 , first_pull AS (
     SELECT min(batch_id) AS batch_id
     FROM valid GROUP BY market_id, product, product_source, unit, period_date, price_type
 ),
 inserted AS (SELECT batch_id, count(*) AS n FROM first_pull GROUP BY 1),
 pulls AS (
-    SELECT batch_id, count(*) AS fetched,
+    SELECT batch_id, timezone('UTC', max(fetched_at)) AS import_date, count(*) AS fetched,
            count(*) FILTER (WHERE product_source IS NULL OR price_type IS NULL) AS errors,
            min(period_date) AS date_range_start, max(period_date) AS date_range_end
     FROM price_feed GROUP BY 1
+),
+audit AS (
+    SELECT p.batch_id, p.import_date, CAST(p.fetched AS BIGINT) AS records_fetched,
+           CAST(COALESCE(i.n, 0) AS BIGINT) AS records_inserted,
+           CAST(p.fetched - p.errors - COALESCE(i.n, 0) AS BIGINT) AS records_updated,
+           CAST(0 AS BIGINT) AS records_skipped, CAST(p.errors AS BIGINT) AS errors,
+           p.date_range_start, p.date_range_end, 'success' AS status
+    FROM pulls p LEFT JOIN inserted i ON p.batch_id = i.batch_id
+)
+"""
+
+IMPORT_LOG_SQL = PRICE_PANEL_SQL + AUDIT_CTES + """
+SELECT batch_id, records_fetched, records_inserted, records_updated, records_skipped, errors,
+       date_range_start, date_range_end, status
+FROM audit
+"""
+
+RECENT_IMPORTS_SQL = PRICE_PANEL_SQL + AUDIT_CTES + """
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY import_date DESC, batch_id DESC) AS INTEGER) AS rank, batch_id,
+           import_date, records_fetched, records_inserted, records_updated, status
+    FROM audit)
+WHERE rank <= 5
+"""
+
+SCAN_PRICE_FEED_SQL = """
+SELECT market_id, market, product, product_source, unit, period_date, price_type, value, common_unit_price,
+       batch_id, row_in_batch
+FROM price_feed WHERE country_code = 'XA'
+"""
+
+# Native unit sizes in kg or L, as in UNIT_FACTORS.
+CONVERT_UNITS_SQL = PRICE_PANEL_SQL + """
+, factors AS (
+    SELECT unit, CAST(factor AS DOUBLE) AS factor
+    FROM (VALUES ('6_lb', 2.72155), ('lb', 0.45359237), ('kg', 1.0), ('100_kg', 100.0),
+                 ('gal', 3.785412), ('L', 1.0), ('350_ml', 0.35)) AS t(unit, factor)
 )
-SELECT p.batch_id, CAST(p.fetched AS BIGINT) AS records_fetched,
-       CAST(COALESCE(i.n, 0) AS BIGINT) AS records_inserted,
-       CAST(p.fetched - p.errors - COALESCE(i.n, 0) AS BIGINT) AS records_updated,
-       CAST(0 AS BIGINT) AS records_skipped, CAST(p.errors AS BIGINT) AS errors,
-       p.date_range_start, p.date_range_end, 'success' AS status
-FROM pulls p LEFT JOIN inserted i ON p.batch_id = i.batch_id
+SELECT p.market_id, p.product, p.product_source, p.unit, p.price_type, p.period_date,
+       p.value / f.factor AS price_per_common, p.value / f.factor * p.exchange_rate AS usd_per_common
+FROM panel p LEFT JOIN factors f ON p.unit = f.unit
 """

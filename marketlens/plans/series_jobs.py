@@ -164,8 +164,9 @@ SELECT product, last_day(CAST(date_trunc('month', period_date) + to_months(CAST(
 FROM months
 """
 
-TIDY_PRODUCER_PRICES_SQL = """
-WITH selected AS (
+# Selected producer rows as monthly USD per kg (common table expressions, no leading WITH).
+PRODUCER_CTES = """
+selected AS (
     SELECT * FROM producer_feed
     WHERE commodity_desc = 'BEANS' AND class_desc = 'DRY EDIBLE, (EXCL CHICKPEAS)'
       AND statisticcat_desc = 'PRICE RECEIVED' AND agg_level_desc = 'NATIONAL'
@@ -184,14 +185,18 @@ chosen AS (
     SELECT * FROM by_reference
     UNION ALL
     SELECT * FROM by_period WHERE NOT EXISTS (SELECT 1 FROM by_reference)
-)
+),
+tidy AS (
 SELECT record_id, make_date(CAST(year AS INTEGER), num, 1) AS month,
        'USDA NASS Dry Edible Beans (excl chickpeas) Price Received' AS source,
        'USD/Kg (converted from $/CWT)' AS unit,
        TRY_CAST(replace(Value, ',', '') AS DOUBLE) / 45.359237 AS price_usd_kg
 FROM chosen WHERE isfinite(TRY_CAST(replace(Value, ',', '') AS DOUBLE))
+)
 """
 
+TIDY_PRODUCER_PRICES_SQL = "WITH " + PRODUCER_CTES + "SELECT * FROM tidy"
+
 PRICE_SUMMARY_SQL = price_jobs.PRICE_PANEL_SQL + price_jobs.MEAN_PRICES_CTE + """
 , ranked AS (
     SELECT product, period_date, mean_price_htg AS p,
@@ -262,3 +267,23 @@ FROM (SELECT *, row_number() OVER (PARTITION BY product, market, date
       FROM forecast_input)
 WHERE rn = 1
 """
+
+# The survey target (monthly median of finite values across markets) beside the producer indicator.
+ALIGNED_CTES = ", " + PRODUCER_CTES + """
+, target AS (
+    SELECT CAST(date_trunc('month', period_date) AS DATE) AS month, median(value) AS target
+    FROM panel WHERE product = 'Beans (Black)' AND isfinite(value) GROUP BY 1
+),
+indicator AS (SELECT month, avg(price_usd_kg) AS indicator FROM tidy GROUP BY 1),
+aligned AS (
+    SELECT COALESCE(t.month, i.month) AS month, t.target, i.indicator
+    FROM target t FULL OUTER JOIN indicator i ON t.month = i.month
+)
+"""
+
+ALIGN_SERIES_SQL = price_jobs.PRICE_PANEL_SQL + ALIGNED_CTES + "SELECT * FROM aligned"
+
+OVERLAP_WINDOW_SQL = price_jobs.PRICE_PANEL_SQL + ALIGNED_CTES + """
+SELECT min(month) AS first_month, max(month) AS last_month, count(*) AS n_months
+FROM aligned WHERE target IS NOT NULL AND indicator IS NOT NULL
+"""
