@@ -422,3 +422,21 @@ AGREEMENT_HEADLINE_SQL = COMPARISON_PREFIX + AGREEMENT_CTES + """
 SELECT *, CAST(row_number() OVER (ORDER BY median_r_levels DESC NULLS LAST, cm_name) AS INTEGER) AS rank
 FROM headline
 """
+
+# Ages as of 2025-07-31; the lag counts calendar months between data and release.
+RELEASE_LAG_SQL = COMPARISON_PREFIX + """
+, survey AS (SELECT max(period_date) AS latest_data FROM panel),
+model AS (
+    SELECT (SELECT max(price_date) FROM release_table) AS latest_data,
+           (SELECT max(release_date) FROM conformed) AS release_date
+)
+SELECT 'survey' AS source, latest_data, CAST(DATE '2025-07-31' - latest_data AS INTEGER) AS data_age_days,
+       (SELECT timezone('UTC', max(fetched_at)) FROM price_feed) AS last_import,
+       NULL::DATE AS release_date, NULL::INTEGER AS lag_months, NULL::INTEGER AS days_since_release
+FROM survey
+UNION ALL
+SELECT 'modelled', latest_data, CAST(DATE '2025-07-31' - latest_data AS INTEGER), NULL::TIMESTAMP, release_date,
+       CAST(12 * (year(release_date) - year(latest_data)) + month(release_date) - month(latest_data) AS INTEGER),
+       CAST(DATE '2025-07-31' - release_date AS INTEGER)
+FROM model
+"""

@@ -67,6 +67,14 @@ def oracle_queries() -> dict[str, str]:
         "agreement_headline": compare_jobs.AGREEMENT_HEADLINE_SQL,
         "align_series": series_jobs.ALIGN_SERIES_SQL,
         "overlap_window": series_jobs.OVERLAP_WINDOW_SQL,
+        "price_incremental_sync": price_jobs.PRICE_INCREMENTAL_SYNC_SQL,
+        "freshness_status": price_jobs.FRESHNESS_STATUS_SQL,
+        "latest_market_ranking": price_jobs.LATEST_MARKET_RANKING_SQL,
+        "price_slice": price_jobs.PRICE_SLICE_SQL,
+        "forecast_input": price_jobs.FORECAST_INPUT_SQL,
+        "release_lag": compare_jobs.RELEASE_LAG_SQL,
+        "shift_series": series_jobs.SHIFT_SERIES_SQL,
+        "rescale_overlay": series_jobs.RESCALE_OVERLAY_SQL,
         "national_event_features": event_jobs.NATIONAL_EVENT_FEATURES_SQL,
         "market_event_features": event_jobs.MARKET_EVENT_FEATURES_SQL,
         "classify_events": event_jobs.CLASSIFY_EVENTS_SQL,

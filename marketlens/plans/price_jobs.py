@@ -660,3 +660,78 @@ SELECT p.market_id, p.product, p.product_source, p.unit, p.price_type, p.period_
        p.value / f.factor AS price_per_common, p.value / f.factor * p.exchange_rate AS usd_per_common
 FROM panel p LEFT JOIN factors f ON p.unit = f.unit
 """
+
+# Pull by pull from an empty store through 2025-07-31. The mark before a pull
+# only grows, so it equals the greatest loadable period of all earlier pulls.
+PRICE_INCREMENTAL_SYNC_SQL = """
+WITH valid AS (SELECT * FROM price_feed WHERE product_source IS NOT NULL AND price_type IS NOT NULL),
+pulls AS (
+    SELECT batch_id,
+           max(CASE WHEN product_source IS NOT NULL AND price_type IS NOT NULL
+                     AND period_date BETWEEN DATE '2005-01-01' AND DATE '2025-07-31' THEN period_date END) AS top
+    FROM price_feed GROUP BY batch_id
+),
+marks AS (
+    SELECT batch_id, max(top) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hwm
+    FROM pulls
+),
+loaded_rows AS (
+    SELECT v.*,
+           CASE WHEN NOT regexp_matches(modified, '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}') THEN NULL
+                WHEN regexp_matches(modified, '([+-]\\d{2}:?\\d{2}|Z)$')
+                THEN timezone('UTC', TRY_CAST(modified AS TIMESTAMPTZ))
+                ELSE TRY_CAST(modified AS TIMESTAMP) END AS api_modified_at
+    FROM valid v JOIN marks m ON v.batch_id = m.batch_id
+    WHERE v.period_date >= COALESCE(CAST(m.hwm + INTERVAL 1 DAY AS DATE), DATE '2005-01-01')
+      AND v.period_date <= DATE '2025-07-31'
+),
+latest AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY market_id, product, product_source, unit, period_date, price_type
+        ORDER BY batch_id DESC, row_in_batch DESC, value DESC NULLS LAST, exchange_rate DESC NULLS LAST,
+                 common_unit_price DESC NULLS LAST, common_currency_price DESC NULLS LAST,
+                 collection_status DESC NULLS LAST, api_modified_at DESC NULLS LAST) AS rn
+    FROM loaded_rows
+)
+SELECT market_id, product, product_source, unit, period_date, price_type, value, common_unit_price,
+       common_currency_price, api_modified_at
+FROM latest WHERE rn = 1
+"""
+
+FRESHNESS_STATUS_SQL = PRICE_PANEL_SQL + DIMENSIONS_CTES + """
+, latest AS (SELECT product, max(period_date) AS latest FROM panel GROUP BY product),
+names AS (SELECT DISTINCT name AS product FROM dim_products),
+pulled AS (SELECT timezone('UTC', max(fetched_at)) AS last_success FROM price_feed)
+SELECT n.product, l.latest, CAST(l.latest + INTERVAL 111 DAY AS DATE) AS next_expected,
+       CASE WHEN l.latest IS NULL THEN 'refresh'
+            WHEN TIMESTAMP '2025-07-31 12:00:00' - CAST(l.latest AS TIMESTAMP) < INTERVAL 80 DAY THEN 'futile'
+            WHEN TIMESTAMP '2025-07-31 12:00:00' - (SELECT last_success FROM pulled) < INTERVAL 24 HOUR
+                THEN 'futile'
+            ELSE 'refresh' END AS status
+FROM names n LEFT JOIN latest l ON n.product = l.product
+"""
+
+LATEST_MARKET_RANKING_SQL = PRICE_PANEL_SQL + DIMENSIONS_CTES + """
+, rice AS (
+    SELECT p.market_id, m.name AS market, p.product_source, p.unit, p.price_type, p.period_date,
+           p.common_unit_price AS price_htg, p.common_currency_price AS price_usd
+    FROM panel p JOIN dim_markets m ON p.market_id = m.market_id
+    WHERE p.product = 'Rice (Milled)' AND isfinite(p.common_unit_price)
+)
+SELECT CAST(row_number() OVER (ORDER BY price_htg DESC, market_id, unit, product_source, price_type) AS INTEGER)
+           AS rank, *
+FROM rice WHERE period_date = (SELECT max(period_date) FROM rice)
+"""
+
+PRICE_SLICE_SQL = PRICE_PANEL_SQL + """
+SELECT product, market_id, product_source, unit, price_type, period_date,
+       common_unit_price AS price_htg, common_currency_price AS price_usd
+FROM panel WHERE isfinite(common_unit_price) AND market_id IN (SELECT market_id FROM valid)
+"""
+
+FORECAST_INPUT_SQL = PRICE_PANEL_SQL + DIMENSIONS_CTES + """
+SELECT p.product, p.period_date AS date, p.market_id AS market, m.name AS market_name, p.product_source,
+       p.unit, p.price_type, p.common_unit_price AS price
+FROM panel p JOIN dim_markets m ON p.market_id = m.market_id
+WHERE isfinite(p.common_unit_price)
+"""

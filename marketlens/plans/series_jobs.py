@@ -287,3 +287,16 @@ OVERLAP_WINDOW_SQL = price_jobs.PRICE_PANEL_SQL + ALIGNED_CTES + """
 SELECT min(month) AS first_month, max(month) AS last_month, count(*) AS n_months
 FROM aligned WHERE target IS NOT NULL AND indicator IS NOT NULL
 """
+
+SHIFT_SERIES_SQL = price_jobs.PRICE_PANEL_SQL + ALIGNED_CTES + """
+, lags AS (SELECT * FROM (VALUES (-6), (-3), (0), (1), (3), (6), (9), (12), (15), (18)) AS t(lag)),
+numbered AS (SELECT *, row_number() OVER (ORDER BY month) AS i FROM aligned)
+SELECT a.month, CAST(l.lag AS INTEGER) AS lag, a.target, b.indicator AS shifted
+FROM numbered a CROSS JOIN lags l LEFT JOIN numbered b ON b.i = a.i - l.lag
+"""
+
+RESCALE_OVERLAY_SQL = price_jobs.PRICE_PANEL_SQL + ALIGNED_CTES + """
+, recent AS (SELECT * FROM aligned WHERE month >= DATE '2015-01-01')
+SELECT month, target, indicator * (SELECT max(target) / max(indicator) FROM recent) AS indicator_scaled
+FROM recent
+"""
