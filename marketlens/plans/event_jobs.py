@@ -376,3 +376,30 @@ SELECT 'market', market_id, last_day(event_date), 25.0::DOUBLE,
        CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT), CAST(count(*) AS BIGINT)
 FROM distances WHERE distance_km <= 25.0 GROUP BY market_id, last_day(event_date)
 """
+
+# The exported files read back: rank is the line order of the sorted file.
+EXPORT_NATIONAL_SQL = LOADED_EVENTS_SQL + """
+, national AS (
+    SELECT last_day(event_date) AS month, CAST(count(*) FILTER (WHERE violent) AS BIGINT) AS violent_events,
+           CAST(sum(fatalities) AS BIGINT) AS fatalities,
+           CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT) AS protest_blockade,
+           CAST(count(*) AS BIGINT) AS event_total
+    FROM events GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS rank, * FROM national
+"""
+
+EXPORT_BY_MARKET_SQL = LOADED_EVENTS_SQL + EVENT_DISTANCE_CTE + """
+, by_market AS (
+    SELECT market_id, last_day(event_date) AS month, 25.0::DOUBLE AS radius_km,
+           CAST(count(*) FILTER (WHERE violent) AS BIGINT) AS violent_events,
+           CAST(sum(fatalities) AS BIGINT) AS fatalities,
+           CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT) AS protest_blockade,
+           CAST(count(*) AS BIGINT) AS event_total
+    FROM distances WHERE distance_km <= 25.0 GROUP BY 1, 2
+)
+SELECT CAST(row_number() OVER (ORDER BY c.name, b.month, b.market_id) AS INTEGER) AS rank,
+       c.name AS market_name, c.admin_1, b.month, b.radius_km, b.violent_events, b.fatalities,
+       b.protest_blockade, b.event_total
+FROM by_market b JOIN market_catalog c ON b.market_id = c.market_id
+"""

@@ -10,6 +10,7 @@ from marketlens.functions.labels import format_money
 from marketlens.operators import forecast as X
 from marketlens.operators import prices as P
 from marketlens.operators import timeseries as S
+from marketlens.plans import price_jobs, series_jobs
 from marketlens.plans import warehouse_store as store
 from marketlens.plans.price_jobs import PriceWarehouse
 from marketlens.session import new_work_dir
@@ -139,3 +140,17 @@ def forecast_model_status(spark, data_dir, min_months: int = 24):
     both = markets.unionByName(avg)
     return _labelled(both, run.market_names()).select(
         "product", "market", "is_average", "market_name", "success", "n_observations", "sufficient", "reason")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each deduplicated series' dates, then the next eight month-ends after its last date.
+FORECAST_CALENDAR_SQL = (
+    price_jobs.PRICE_PANEL_SQL + price_jobs.DIMENSIONS_CTES + series_jobs.FORECAST_INPUT_CTE + """
+, series AS (SELECT DISTINCT product, market, date AS ds FROM forecast_input),
+ends AS (SELECT product, market, max(ds) AS last FROM series GROUP BY 1, 2)
+SELECT product, market, ds, false AS is_future FROM series
+UNION ALL
+SELECT product, market,
+       last_day(CAST(date_trunc('month', last) + to_months(CAST(k AS INTEGER)) AS DATE)), true
+FROM ends, range(1, 9) AS r(k)
+""")

@@ -6,7 +6,7 @@ their own names; the statements live beside the jobs they describe.
 
 from __future__ import annotations
 
-from marketlens.plans import compare_jobs, event_jobs, price_jobs, series_jobs
+from marketlens.plans import compare_jobs, event_jobs, forecast_jobs, price_jobs, series_jobs, source_jobs
 
 
 def oracle_queries() -> dict[str, str]:
@@ -75,6 +75,12 @@ def oracle_queries() -> dict[str, str]:
         "release_lag": compare_jobs.RELEASE_LAG_SQL,
         "shift_series": series_jobs.SHIFT_SERIES_SQL,
         "rescale_overlay": series_jobs.RESCALE_OVERLAY_SQL,
+        "export_national": event_jobs.EXPORT_NATIONAL_SQL,
+        "export_by_market": event_jobs.EXPORT_BY_MARKET_SQL,
+        "export_price_extract": source_jobs.EXPORT_PRICE_EXTRACT_SQL,
+        "export_result_csv": source_jobs.EXPORT_RESULT_CSV_SQL,
+        "scan_producer_feed": series_jobs.SCAN_PRODUCER_FEED_SQL,
+        "forecast_calendar": forecast_jobs.FORECAST_CALENDAR_SQL,
         "national_event_features": event_jobs.NATIONAL_EVENT_FEATURES_SQL,
         "market_event_features": event_jobs.MARKET_EVENT_FEATURES_SQL,
         "classify_events": event_jobs.CLASSIFY_EVENTS_SQL,

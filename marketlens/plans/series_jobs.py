@@ -300,3 +300,7 @@ RESCALE_OVERLAY_SQL = price_jobs.PRICE_PANEL_SQL + ALIGNED_CTES + """
 SELECT month, target, indicator * (SELECT max(target) / max(indicator) FROM recent) AS indicator_scaled
 FROM recent
 """
+
+SCAN_PRODUCER_FEED_SQL = "WITH " + PRODUCER_CTES + """
+SELECT record_id, year, reference_period_desc, period_desc, Value FROM selected
+"""
