@@ -100,3 +100,14 @@ def test_export_result_csv_six_decimals(spark, sf001):
     assert rows and all(len(r["price_usd_kg"].split(".")[1]) == 6 for r in rows)
     months = [r["month"] for r in rows]
     assert months == sorted(months)
+
+
+def test_release_link_window_edge(spark):
+    # The link's first digit is the window's last character: only that digit is inside.
+    cut = ">XAA_PRICES_mkt_2007_2025-05-01.zip<" + "x" * 4989 + "/download/1234"
+    # The link starts right at the window's end: the name stays unpaired.
+    beyond = ">XAA_PRICES_mkt_2007_2025-06-01.zip<" + "x" * 4990 + "/download/5678"
+    pages = spark.createDataFrame([(1, datetime(2025, 1, 1), cut), (2, datetime(2025, 1, 1), beyond)],
+                                  CATALOG_PAGES_SCHEMA)
+    r = files.latest_release_link(pages).first()
+    assert (r["file_name"], r["download_id"]) == ("XAA_PRICES_mkt_2007_2025-05-01.zip", "1")
