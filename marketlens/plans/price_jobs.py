@@ -7,6 +7,7 @@ merge); :func:`price_feed_load` additionally writes the warehouse tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -158,16 +159,21 @@ def load_price_feed(spark: SparkSession, feed: DataFrame, root: str) -> dict[str
     and one audit row per pull; returns the written tables read back.
     """
     wh = PriceWarehouse(feed)
-    out = {
-        "quarantine": store.overwrite_table(W.quarantine(feed), store.table_dir(root, "quarantine")),
-        "markets": store.overwrite_table(wh.markets, store.table_dir(root, "markets")),
-        "products": store.overwrite_table(wh.products, store.table_dir(root, "products")),
-        "units": store.overwrite_table(wh.units, store.table_dir(root, "units")),
-        "data_sources": store.overwrite_table(wh.sources, store.table_dir(root, "data_sources")),
-    }
     stored = store.latest_snapshot(spark, store.table_dir(root, "price_observations"))
-    merged = W.merge_facts(stored, W.staged_facts(feed))
-    out["price_observations"] = store.write_snapshot(merged, store.table_dir(root, "price_observations"))
+    writes = {
+        "price_observations": W.merge_facts(stored, W.staged_facts(feed)),
+        "quarantine": W.quarantine(feed),
+        "markets": wh.markets,
+        "products": wh.products,
+        "units": wh.units,
+        "data_sources": wh.sources,
+    }
+    # The six tables are independent, so their jobs are submitted together:
+    # the small dimension jobs run beside the large merge instead of after it.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        pending = {name: pool.submit(store.write_snapshot, df, store.table_dir(root, name))
+                   for name, df in writes.items()}
+        out = {name: job.result() for name, job in pending.items()}
     log = W.import_log(feed, out["price_observations"]).withColumn(
         "error_message", F.lit(None).cast("string"))
     log = log.select(*[f.name for f in store.WAREHOUSE_SCHEMAS["import_log"].fields])
