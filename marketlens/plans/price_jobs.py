@@ -7,7 +7,6 @@ merge); :func:`price_feed_load` additionally writes the warehouse tables.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -170,10 +169,8 @@ def load_price_feed(spark: SparkSession, feed: DataFrame, root: str) -> dict[str
     }
     # The six tables are independent, so their jobs are submitted together:
     # the small dimension jobs run beside the large merge instead of after it.
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        pending = {name: pool.submit(store.write_snapshot, df, store.table_dir(root, name))
-                   for name, df in writes.items()}
-        out = {name: job.result() for name, job in pending.items()}
+    written = store.write_snapshots({store.table_dir(root, name): df for name, df in writes.items()})
+    out = {name: written[store.table_dir(root, name)] for name in writes}
     log = W.import_log(feed, out["price_observations"]).withColumn(
         "error_message", F.lit(None).cast("string"))
     log = log.select(*[f.name for f in store.WAREHOUSE_SCHEMAS["import_log"].fields])

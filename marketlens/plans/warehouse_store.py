@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,6 +169,17 @@ def pull_label(batch_id: int) -> str:
     return f"b{int(batch_id):05d}"
 
 
+def write_snapshots(tables_by_dir: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; returns each table read back.
+
+    Small tables then run beside a large one instead of after it, using cores
+    the large job's last stages leave idle.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables_by_dir))) as pool:
+        pending = {path: pool.submit(write_snapshot, df, path) for path, df in tables_by_dir.items()}
+        return {path: job.result() for path, job in pending.items()}
+
+
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a rebuilt table (rollups, dimensions) with ``df``; never reads ``path`` while writing."""
     return write_snapshot(df, path)
