@@ -130,10 +130,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"))
     parsed = cut_lineage(source.mapInPandas(_parsed, "page_id long, url string, host string, texts array<string>, parts array<int>, undecided boolean"), f"{work}/blocks")
     suffixes = parsed.select("page_id", "host", "texts", "parts", "undecided").mapInPandas(
-        _suffixes, "host string, suffix string, page_id long, place int, undecided boolean")
-    repeated = suffixes.groupBy("host", "suffix").agg(F.min("page_id").alias("low"), F.max("page_id").alias("high"), F.max("undecided").alias("undecided")).where(
-        "undecided and low < high").select("host", "suffix")
-    covered = suffixes.where("undecided").join(repeated, ["host", "suffix"]).groupBy("page_id").agg(F.collect_set("place").alias("places"))
+        _suffixes, "host string, suffix string, page_id long, place int, undecided boolean").select(
+        F.xxhash64("host", "suffix").alias("suffix"), "page_id", "place", "undecided")
+    repeated = suffixes.groupBy("suffix").agg(F.min("page_id").alias("low"), F.max("page_id").alias("high"), F.max("undecided").alias("undecided")).where(
+        "undecided and low < high").select("suffix")
+    covered = suffixes.where("undecided").join(repeated, "suffix").groupBy("page_id").agg(F.collect_set("place").alias("places"))
     columns = ["page_id", "url", "texts", "parts"]
     plain = parsed.where("not undecided").select("page_id", "url", F.array_join(F.transform(
         F.filter(F.arrays_zip("texts", "parts"), lambda x: x["parts"] == ARTICLE), lambda x: x["texts"]), "\n\n").alias("text"))
