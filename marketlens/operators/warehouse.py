@@ -86,23 +86,25 @@ def staged_facts(feed: DataFrame) -> DataFrame:
 def merge_facts(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
     """Upsert staged facts into a stored panel.
 
-    Stored rows precede every staged row. For each key, kept columns come from
-    the earliest arrival and revised columns from the latest. The result
+    For each key, kept columns come from the earliest arrival and revised
+    columns from the latest, in the order of pulls and not of loads: replaying
+    an old pull changes nothing. The result
     carries ``first_batch`` (the pull that inserted the key) and
     ``last_batch`` / ``last_row`` (the latest arrival) so later merges and
     audits can use them.
     """
     incoming = staged.select(
         *PRICE_KEY, *KEPT_COLUMNS, *REVISED_COLUMNS,
-        F.struct(F.lit(1).alias("src"), F.col("batch_id").cast("long").alias("b"),
-                 F.col("row_in_batch").alias("r")).alias("_ord"),
+        F.struct(F.col("batch_id").cast("long").alias("b"), F.col("row_in_batch").alias("r")).alias("_first"),
+        F.struct(F.col("batch_id").cast("long").alias("b"), F.col("row_in_batch").alias("r")).alias("_ord"),
         F.col("batch_id").alias("first_batch"),
     )
     if stored is not None:
         old = stored.select(
             *PRICE_KEY, *KEPT_COLUMNS, *REVISED_COLUMNS,
-            F.struct(F.lit(0).alias("src"), F.col("last_batch").cast("long").alias("b"),
-                     F.col("last_row").alias("r")).alias("_ord"),
+            # Stored kept columns are their pull's first, so they stand before all its rows.
+            F.struct(F.col("first_batch").cast("long").alias("b"), F.lit(-1).cast("long").alias("r")).alias("_first"),
+            F.struct(F.col("last_batch").cast("long").alias("b"), F.col("last_row").alias("r")).alias("_ord"),
             F.col("first_batch"),
         )
         incoming = old.unionByName(incoming)
@@ -111,8 +113,7 @@ def merge_facts(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
     # Earliest arrival for kept columns, latest for revised ones. Rows sharing
     # one arrival position resolve to the greatest value tuple (a null never
     # beats a value), so the result never depends on row order.
-    earliest = F.struct(F.lit(0) - F.col("_ord")["src"], F.lit(0) - F.col("_ord")["b"],
-                        F.lit(0) - F.col("_ord")["r"], kept)
+    earliest = F.struct(F.lit(0) - F.col("_first")["b"], F.lit(0) - F.col("_first")["r"], kept)
     latest = F.struct(F.col("_ord"), F.struct(*[F.col(c) for c in REVISED_COLUMNS]))
     merged = incoming.groupBy(*PRICE_KEY).agg(
         F.max_by(kept, earliest).alias("_k"),
@@ -175,10 +176,17 @@ def dim_sources(feed: DataFrame) -> DataFrame:
     return _first_seen(rows, ["org_id"], {"name": "source_organization", "document_name": "source_document"})
 
 
-def import_log(feed: DataFrame, panel: DataFrame) -> DataFrame:
+def merge_dimension(stored: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows, and those of ``seen`` with a new key: a dimension row is never updated."""
+    known = stored.select(*[F.col(c).alias(f"_{c}") for c in key])
+    same = [seen[c].eqNullSafe(known[f"_{c}"]) for c in key]
+    return stored.unionByName(seen.join(known, same, "left_anti").select(*stored.columns))
+
+
+def import_log(feed: DataFrame, panel: DataFrame, stored: DataFrame) -> DataFrame:
     """One audit row per pull of a full load (all pulls merged at once).
 
-    inserted = keys whose first arrival is in the pull; updated = the pull's
+    inserted = keys that first arrive in the pull and weren't in the ``stored`` panel; updated = the pull's
     other valid rows (repeats and unchanged values included); errors =
     rejected rows; skipped is always 0.
     """
@@ -189,8 +197,8 @@ def import_log(feed: DataFrame, panel: DataFrame) -> DataFrame:
         F.max("period_date").alias("date_range_end"),
         F.max("fetched_at").alias("import_date"),
     )
-    inserted = panel.groupBy(F.col("first_batch").alias("batch_id")).agg(
-        F.count(F.lit(1)).alias("records_inserted"))
+    first = panel.select("first_batch", F.lit(1).alias("n")).unionAll(stored.select("first_batch", F.lit(-1).alias("n")))
+    inserted = first.groupBy(F.col("first_batch").alias("batch_id")).agg(F.greatest(F.sum("n"), F.lit(0)).alias("records_inserted"))
     return (
         per_pull.join(inserted, "batch_id", "left")
         .select(

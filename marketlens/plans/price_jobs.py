@@ -155,23 +155,26 @@ def load_price_feed(spark: SparkSession, feed: DataFrame, root: str) -> dict[str
     """Load every pull of ``feed`` into the warehouse at ``root``.
 
     Writes the quarantine, the four dimensions, a new observation snapshot
-    and one audit row per pull; returns the written tables read back.
+    and one audit row per pull; returns the written tables read back. What the
+    warehouse holds already is kept and merged, so pulls can be loaded together,
+    one by one or again with the same result.
     """
     wh = PriceWarehouse(feed)
-    stored = store.latest_snapshot(spark, store.table_dir(root, "price_observations"))
+    stored = store.read_table(spark, root, "price_observations")
+    rejected = store.latest_snapshot(spark, store.table_dir(root, "quarantine"))
     writes = {
         "price_observations": W.merge_facts(stored, W.staged_facts(feed)),
-        "quarantine": W.quarantine(feed),
-        "markets": wh.markets,
-        "products": wh.products,
-        "units": wh.units,
-        "data_sources": wh.sources,
+        "quarantine": W.quarantine(feed) if rejected is None else rejected.unionByName(W.quarantine(feed)).distinct(),
     }
+    dimensions = {"markets": (wh.markets, ["market_id"]), "products": (wh.products, ["name", "product_source"]),
+                  "units": (wh.units, ["name"]), "data_sources": (wh.sources, ["org_id"])}
+    for name, (seen, key) in dimensions.items():
+        writes[name] = W.merge_dimension(store.read_table(spark, root, name), seen, key)
     # The six tables are independent, so their jobs are submitted together:
     # the small dimension jobs run beside the large merge instead of after it.
     written = store.write_snapshots({store.table_dir(root, name): df for name, df in writes.items()})
     out = {name: written[store.table_dir(root, name)] for name in writes}
-    log = W.import_log(feed, out["price_observations"]).withColumn(
+    log = W.import_log(feed, out["price_observations"], stored).withColumn(
         "error_message", F.lit(None).cast("string"))
     log = log.select(*[f.name for f in store.WAREHOUSE_SCHEMAS["import_log"].fields])
     store.append_rows(log, store.table_dir(root, "import_log"))
@@ -223,7 +226,7 @@ def incremental_price_sync(spark: SparkSession, feed: DataFrame, root: str, as_o
     """Load pulls one by one, each only for periods after the stored high-water mark.
 
     Pull ids come from the feed in ascending order. The high-water mark is the
-    greatest period stored before the pull: read once from the committed parts
+    greatest period stored before the pull: read once from the stored table
     when the run starts, then advanced by each pull. A pull loads its valid rows
     dated after the mark (from ``start`` on an empty store) through ``as_of``.
 
@@ -242,8 +245,7 @@ def incremental_price_sync(spark: SparkSession, feed: DataFrame, root: str, as_o
     log_schema = store.WAREHOUSE_SCHEMAS["import_log"]
     pull_ids = [r[0] for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
     done = store.successful_pulls(spark, root)
-    parts = store.committed_parts(spark, obs_dir, {store.pull_label(b) for b in done})
-    hwm = spark.read.parquet(*parts).select(F.max("period_date")).first()[0] if parts else None
+    hwm = store.read_table(spark, root, "price_observations").select(F.max("period_date")).first()[0]
     one_day = datetime(2000, 1, 2) - datetime(2000, 1, 1)
     for b in pull_ids:
         if b in done:

@@ -128,8 +128,10 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 def write_snapshot(df: DataFrame, table_dir: str) -> DataFrame:
     """Write ``df`` as the next snapshot of a table and return it read back."""
-    versions = snapshot_versions(df.sparkSession, table_dir)
-    nxt = int(versions[-1].rsplit("/v", 1)[1]) + 1 if versions else 1
+    # Numbered after every folder there is, so that one left by an interrupted write isn't in the way.
+    fs, root = _fs(df.sparkSession, table_dir)
+    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+    nxt = max((int(name[1:]) for name in names if name[:1] == "v" and name[1:].isdigit()), default=0) + 1
     path = f"{table_dir}/v{nxt:05d}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -146,8 +148,13 @@ def write_part(df: DataFrame, table_dir: str, label: str) -> str:
     return path
 
 
-def committed_parts(spark: SparkSession, table_dir: str, labels: set[str]) -> list[str]:
-    """The newest complete part directory of each label in ``labels``."""
+def _completed_at(spark: SparkSession, path: str) -> int:
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    return int(fs.getFileStatus(marker).getModificationTime())
+
+
+def committed_parts(spark: SparkSession, table_dir: str, labels: set[str], after: int = -1) -> list[str]:
+    """The newest complete part directory of each label in ``labels``, if completed later than ``after``."""
     fs, root = _fs(spark, table_dir)
     if not labels or not fs.exists(root):
         return []
@@ -162,7 +169,8 @@ def committed_parts(spark: SparkSession, table_dir: str, labels: set[str]) -> li
             continue
         if name > newest.get(label, ""):
             newest[label] = name
-    return [f"{table_dir}/{newest[k]}" for k in sorted(newest)]
+    paths = [f"{table_dir}/{newest[k]}" for k in sorted(newest)]
+    return [path for path in paths if _completed_at(spark, path) > after]
 
 
 def pull_label(batch_id: int) -> str:
@@ -220,17 +228,22 @@ def successful_pulls(spark: SparkSession, root: str) -> set[int]:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest snapshot of a warehouse table, or an empty typed table.
+    """A warehouse table as it stands, or an empty typed one.
 
-    Observations loaded pull by pull are the union of the committed parts.
+    Observations are the newest snapshot and the parts committed since: a
+    snapshot takes in all earlier parts, and a part only holds later periods.
     """
-    if name in ("import_log",):
-        return read_appended(spark, table_dir(root, name), WAREHOUSE_SCHEMAS[name])
-    df = latest_snapshot(spark, table_dir(root, name))
-    if df is None and name == "price_observations":
+    path = table_dir(root, name)
+    if name == "import_log":
+        return read_appended(spark, path, WAREHOUSE_SCHEMAS[name])
+    versions = snapshot_versions(spark, path)
+    df = spark.read.parquet(versions[-1]) if versions else None
+    if name == "price_observations":
         labels = {pull_label(b) for b in successful_pulls(spark, root)}
-        parts = committed_parts(spark, table_dir(root, name), labels)
-        df = spark.read.parquet(*parts) if parts else None
+        parts = committed_parts(spark, path, labels, _completed_at(spark, versions[-1]) if versions else -1)
+        if parts:
+            added = spark.read.parquet(*parts)
+            df = df.unionByName(added) if df is not None else added
     return df if df is not None else empty_table(spark, name)
 
 
