@@ -42,21 +42,27 @@ def _covered(placed: Column) -> Column:
         (a["covered"] + F.least(F.lit(3), i - a["last"])).alias("covered"), i.alias("last")), lambda a: a["covered"])).otherwise(0)
 
 
+def _once(column: Column) -> Column:
+    """The same values, computed in their own step even where a later filter or sum uses them.
+
+    Spark would otherwise repeat the work within expressions over arrays, once
+    per element. It never copies an expression that depends on the row's number.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, column)
+
+
 def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id as ``doc_id``, the measurements, and ``failed``, the bits of the rules it fails.
 
     Words are parted by ASCII white space. Null and wordless texts measure 0
     throughout and fail ``few_words``. Rows are neither dropped nor merged.
-    Store the ledger before filtering it: a filter that Spark moves below the
-    measurements would take them again for every word.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    words = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.filter(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != "").alias("words"),
+    words = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), _once(F.filter(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != "")).alias("words"),
                         F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(_WHITE)) != "").alias("lines"))
     windows = words.select("doc_id", "lines", "text", "words", F.size("words").alias("count")).withColumn("windows", _windows(F.col("words"), F.col("count")))
-    # Kept as a column of its own: within an expression it would be sorted again for every element.
-    windows = windows.withColumn("placed", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(
-        F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    windows = windows.withColumn("placed", _once(F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(
+        F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))))
     letters = F.array_join("words", "")
     measured = windows.select(
         "doc_id", F.col("count").cast("long").alias("n_words"), F.length(letters).cast("long").alias("word_chars"),
