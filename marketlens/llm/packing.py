@@ -28,10 +28,25 @@ from marketlens.session import cut_lineage, new_work_dir
 GROUPS = 128
 
 
+def _numbered(by: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Adds the task's number and each row's place among the task's rows with the same ``by``."""
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task, seen = TaskContext.get().partitionId(), {}
+        for batch in batches:
+            before = batch[by].map(lambda x: seen.get(x, 0)).astype("int64")
+            batch = batch.assign(task=np.int32(task), at=before + batch.groupby(by).cumcount())
+            for value, count in batch[by].value_counts().items():
+                seen[value] = seen.get(value, 0) + count
+            yield batch
+
+    return number
+
+
 def _pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
-    """One row per piece; longer documents are cut so that only their first piece may be short."""
+    """One numbered row per piece; longer documents are cut so that only their first piece may be short."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         tokenizer = PieceTokenizer(tokenizer_file)
         for batch in batches:
             rows = []
@@ -40,29 +55,23 @@ def _pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) ->
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity) if piece else 0
                     rows.append((doc, piece, start, end - start, zlib.crc32(ids[start:end].astype("<u4").tobytes())))
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"piece": "int32"}), preserve_index=False)
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"piece": "int32"})
 
-    return docs.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Both steps share one Python worker, which halves the memory that a task holds.
+        for pieces in _numbered("length")(cut(batches)):
+            yield pa.RecordBatch.from_pandas(pieces, preserve_index=False)
 
+    return docs.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, task int, at long")
 
-def _ranked(df: DataFrame, by: str, path: str) -> DataFrame:
-    """Add ``rank``: a number from 0 among the rows with the same value of ``by``.
 
-    Tasks count their own rows, and only their totals are summed up, so a
-    value that most rows share isn't sorted in one place.
-    """
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, seen = TaskContext.get().partitionId(), {}
-        for batch in batches:
-            before = batch[by].map(lambda x: seen.get(x, 0)).astype("int64")
-            batch = batch.assign(task=task, at=before + batch.groupby(by).cumcount())
-            for value, count in batch[by].value_counts().items():
-                seen[value] = seen.get(value, 0) + count
-            yield batch
+def _ranked(numbered: DataFrame, by: str, path: str) -> DataFrame:
+    """Turn the places within tasks into ``rank``: a number from 0 among all rows with the same ``by``.
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in df.dtypes) + ", task int, at long"
-    rows = cut_lineage(df.mapInPandas(number, schema), path)
+    Only the tasks' totals are summed up, so a value that most rows share isn't
+    sorted in one place.
+    """
+    rows = cut_lineage(numbered, path)
     totals = rows.groupBy(by, "task").agg(F.count("*").alias("rows")).withColumn(
         "before", F.sum("rows").over(Window.partitionBy(by).orderBy("task")) - F.col("rows")).drop("rows")
     return rows.join(totals, [by, "task"]).withColumn("rank", F.col("at") + F.col("before")).drop("task", "at", "before")
@@ -187,7 +196,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capaci
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
     order = ["doc_id", "piece", "start", "length", "ids_crc32"]
     seated = cut_lineage(pieces.where(F.col("length") > short_limit).select(*order, "rank").mapInPandas(seat, f"{columns}, sequence_id long"), f"{work}/long")
-    rooms = _ranked(seated.groupBy("sequence_id").agg((capacity - F.sum("length")).alias("room")).where("room > 0"), "room", f"{work}/rooms")
+    rooms = seated.groupBy("sequence_id").agg((capacity - F.sum("length")).alias("room")).where("room > 0")
+    rooms = _ranked(rooms.mapInPandas(_numbered("room"), "sequence_id long, room long, task int, at long"), "room", f"{work}/rooms")
     room = {r.room: r.rows for r in rooms.groupBy("room").agg(F.count("*").alias("rows")).collect()}
     short_places, _ = plan_short({x: n for x, n in counts.items() if x <= short_limit}, room, capacity, sequences)
 
