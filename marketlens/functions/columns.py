@@ -191,12 +191,14 @@ def format_feed_date(c) -> Column:
     """An RFC 2822 date shown as ``Month DD, YYYY`` in its own offset; raw text otherwise.
 
     The weekday name is ignored; the calendar date is taken as written, which
-    is the date in the stamp's own offset.
+    is the date in the stamp's own offset. Two-digit years mean 1950 to 2049.
     """
     raw = F.trim(F.coalesce(col_(c), F.lit("")))
-    pattern = r"^(?:[A-Za-z]{3},\s*)?(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})\s+\d{1,2}:\d{2}(?::\d{2})?(?:\s+(?:[+-]\d{4}|[A-Za-z]{1,5}))?$"
+    clock = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::(?:[0-5]\d|60))?"
+    pattern = rf"^(?:[A-Za-z]{{3}},\s*)?(\d{{1,2}})\s+([A-Za-z]{{3}})\s+(\d{{4}}|\d{{2}})\s+{clock}(?:\s+(?:[+-]\d{{4}}|[A-Za-z]{{1,5}}))?$"
     day = F.regexp_extract(raw, pattern, 1)
     mon = F.regexp_extract(raw, pattern, 2)
     year = F.regexp_extract(raw, pattern, 3)
+    year = F.when(F.length(year) == 2, F.concat(F.when(year < "50", "20").otherwise("19"), year)).otherwise(year)
     parsed = F.try_to_timestamp(F.concat_ws(" ", day, F.initcap(mon), year), F.lit("d MMM yyyy"))
     return F.when(parsed.isNotNull(), F.date_format(parsed, "MMMM dd, yyyy")).otherwise(raw)

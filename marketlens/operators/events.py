@@ -39,8 +39,6 @@ MEASURES = ["violent_events", "fatalities", "protest_blockade", "event_total"]
 
 DEFAULT_RADIUS_KM = 25.0
 DEFAULT_CELL_DEG = 0.25
-# Above this many (market, cell) rows the market side is joined by a salted shuffle instead of a broadcast.
-MAX_BROADCAST_CELLS = 2_000_000
 
 
 def failed_pulls(pages: DataFrame) -> DataFrame:
@@ -183,23 +181,15 @@ def market_cells(markets: DataFrame, radius_km: float, cell_deg: float = DEFAULT
 
 
 def events_near_markets(events: DataFrame, markets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
-                        cell_deg: float = DEFAULT_CELL_DEG, salt_buckets: int = 16) -> DataFrame:
+                        cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Every (market, event) pair within ``radius_km``, with the distance.
 
-    The market side is broadcast when its cell count is under
-    ``MAX_BROADCAST_CELLS`` (counted first), so the large event side is never
-    shuffled. Beyond that the join is a shuffle on the cell, with events salted
-    into ``salt_buckets`` and market cells replicated per salt, so a hot area
-    holding a large share of events is split over many tasks.
+    An equi-join on the grid cell. Spark broadcasts the market cells when their
+    measured size allows it; otherwise both sides are shuffled, and adaptive
+    execution splits the cell of an area that holds a large share of events.
     """
     cells = market_cells(markets, radius_km, cell_deg)
-    ev = event_cells(events, cell_deg)
-    if cells.count() <= MAX_BROADCAST_CELLS:
-        joined = ev.join(F.broadcast(cells), ["lat_cell", "lon_cell"])
-    else:
-        salted_ev = ev.withColumn("salt", F.pmod(F.xxhash64("event_id_cnty"), F.lit(salt_buckets)))
-        salted_cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        joined = salted_ev.join(salted_cells, ["lat_cell", "lon_cell", "salt"]).drop("salt")
+    joined = event_cells(events, cell_deg).join(cells, ["lat_cell", "lon_cell"])
     dist = haversine_km("m_lat", "m_lon", "latitude", "longitude")
     return joined.withColumn("distance_km", dist).filter(F.col("distance_km") <= F.lit(radius_km))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ log = logging.getLogger(__name__)
 
 EVENT_START = "2018-01-01"
 
+#: One row per pull that the incremental sync has loaded and exported.
+EVENT_EXPORTS_SCHEMA = T.StructType([T.StructField("pull_id", T.IntegerType()), T.StructField("path", T.StringType())])
+
 
 def report_failed_pulls(pages: DataFrame) -> list[tuple]:
     """Log each pull that holds a failed page, with its error; returns (pull_id, page, error)."""
@@ -70,16 +74,19 @@ def incremental_event_sync(spark: SparkSession, pages: DataFrame, markets: DataF
                            radius_km: float = E.DEFAULT_RADIUS_KM) -> DataFrame:
     """Load pulls in order, each re-read from the newest stored event date minus ``lookback_days``.
 
-    After every pull both rollups are rebuilt and exported as CSV. A pull
+    After every pull both rollups are rebuilt and exported as CSV, into a new
+    folder, and the pull is recorded with it. A later run on the same store
+    skips recorded pulls and repeats one that was interrupted. A pull
     holding a failed page is reported and skipped. A correction for an event
     dated before the start of its pull's window is not applied.
     """
     failed = {p for p, _, _ in report_failed_pulls(pages)}
     pull_ids = [r[0] for r in pages.select("pull_id").distinct().orderBy("pull_id").collect()]
-    ev_dir = store.table_dir(root, "events")
+    ev_dir, log_dir = store.table_dir(root, "events"), store.table_dir(root, "event_exports")
+    done = {r.pull_id for r in store.read_appended(spark, log_dir, EVENT_EXPORTS_SCHEMA).collect()}
     start_d = store.as_date(start)
-    for i, pull_id in enumerate(pull_ids):
-        if pull_id in failed:
+    for pull_id in pull_ids:
+        if pull_id in failed or pull_id in done:
             continue
         stored = store.latest_snapshot(spark, ev_dir)
         latest = stored.select(F.max("event_date")).first()[0] if stored is not None else None
@@ -88,8 +95,10 @@ def incremental_event_sync(spark: SparkSession, pages: DataFrame, markets: DataF
         staged = E.normalize_events(E.flatten_pages(pull)).filter(F.col("event_date") >= F.lit(lo))
         events = store.write_snapshot(E.merge_events(stored, staged), ev_dir)
         out = rebuild_features(spark, events, markets, root, radius_km)
-        export_national_csv(out["national"], f"{root}/exports/pull-{pull_id:05d}/national")
-        export_by_market_csv(out["market"], markets, f"{root}/exports/pull-{pull_id:05d}/by_market")
+        exports = f"{root}/exports/pull-{pull_id:05d}-{uuid.uuid4().hex[:8]}"
+        export_national_csv(out["national"], f"{exports}/national")
+        export_by_market_csv(out["market"], markets, f"{exports}/by_market")
+        store.append_rows(spark.createDataFrame([(pull_id, exports)], EVENT_EXPORTS_SCHEMA), log_dir)
     final = store.latest_snapshot(spark, ev_dir)
     return final if final is not None else store.empty_table(spark, "events")
 
@@ -197,8 +206,7 @@ def export_by_market_csv(market_rows: DataFrame, catalog: DataFrame, path: str)
     names = catalog.select("market_id", F.col("name").alias("market_name"), "admin_1")
     rows = market_rows.join(names, "market_id").select(
         "market_name", "admin_1", F.col("period_date").alias("month"), "radius_km", *E.MEASURES, "market_id")
-    sorted_rows = rows.orderBy("market_name", "month", "market_id").drop("market_id")
-    sinks.csv_writer(sorted_rows.coalesce(1)).csv(path)
+    sinks.csv_writer(sinks.in_one_file(rows, ["market_name", "month", "market_id"]).drop("market_id")).csv(path)
     return path
 
 

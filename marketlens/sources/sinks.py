@@ -1,8 +1,7 @@
 """CSV sinks, and reading their files back in line order.
 
 Rollups and small result tables are published as one CSV file with a header
-(sorted, then coalesced into a single partition: ``coalesce`` keeps the
-range-partitioned order). Extracts of the raw feed are written per split value
+(sorted within a single partition). Extracts of the raw feed are written per split value
 with ``partitionBy``, one folder per value, in parallel.
 """
 
@@ -27,10 +26,15 @@ def csv_writer(df: DataFrame, date_format: str = "yyyy-MM-dd"):
 
 def write_single_csv(df: DataFrame, path: str, order: list, date_format: str = "yyyy-MM-dd") -> str:
     """Write ``df`` sorted by ``order`` as one headed CSV file under ``path``."""
-    csv_writer(df.orderBy(*order).coalesce(1), date_format).csv(path)
+    csv_writer(in_one_file(df, order), date_format).csv(path)
     return path
 
 
+def in_one_file(df: DataFrame, order: list) -> DataFrame:
+    """The rows in a single partition, sorted there, so that the file's lines keep the order."""
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def read_csv_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV back with ``schema`` and a 1-based ``rank`` in file line order."""
     df = spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)

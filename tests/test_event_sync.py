@@ -102,6 +102,17 @@ def test_sync_matches_replay_on_built_pages(spark, scratch):
     assert expected["E9"]["fatalities"] == 2 and "E7" in expected and expected["E7"]["fatalities"] == 0
 
 
+def test_second_run_loads_only_new_pulls(spark, scratch):
+    rows = [tuple(p[f.name] for f in EVENT_PAGES_SCHEMA.fields) for p in PAGES]
+    markets = spark.createDataFrame([(1, "F1", "M1", "A", None, "XA", 18.5, -72.3)], MARKET_CATALOG_SCHEMA)
+    for last_pull in (2, 4, 4):
+        pages = spark.createDataFrame([r for r in rows if r[1] <= last_pull], EVENT_PAGES_SCHEMA)
+        got = event_jobs.incremental_event_sync(spark, pages, markets, scratch)
+    assert _spark_rows(got.select("event_id_cnty", "event_date", "event_type", "sub_event_type", "latitude",
+                                  "longitude", "fatalities")) == _rows(replay(PAGES))
+    assert sorted(name[:10] for name in os.listdir(f"{scratch}/exports")) == ["pull-00001", "pull-00002", "pull-00004"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_sync_matches_replay_on_tables(spark, data_root, folder):
     path = os.path.join(data_root, folder)

@@ -60,13 +60,16 @@ def test_grid_join_across_meridian_and_pole(spark):
     assert (3, "E7") in pairs and (3, "E8") in pairs
 
 
-def test_salted_shuffle_path_matches_broadcast(spark, monkeypatch):
+def test_grid_join_by_shuffle_equals_cross_join(spark):
     events = _events(spark, EDGE_EVENTS)
     markets = _markets(spark, EDGE_MARKETS)
-    broadcast = {(r[0], r[1]) for r in E.events_near_markets(events, markets, 60.0).select("market_id", "event_id_cnty").collect()}
-    monkeypatch.setattr(E, "MAX_BROADCAST_CELLS", 0)
-    salted = {(r[0], r[1]) for r in E.events_near_markets(events, markets, 60.0, salt_buckets=4).select("market_id", "event_id_cnty").collect()}
-    assert salted == broadcast
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = E.events_near_markets(events, markets, 60.0).select("market_id", "event_id_cnty").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {(r[0], r[1]) for r in pairs} == _brute_force(events, markets, 60.0)
 
 
 def _page(pull, page, rows, success=True, error=None):

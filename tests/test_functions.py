@@ -81,6 +81,8 @@ def test_clean_summary_strips_and_cuts(spark):
 @pytest.mark.parametrize("raw,shown", [
     ("Tue, 09 May 2025 05:20:00 -0500", "May 09, 2025"),
     ("3 Feb 2024 23:59:00 +0100", "February 03, 2024"),
+    ("3 Feb 24 23:59 GMT", "February 03, 2024"),
+    ("3 Feb 1999 25:61:00 GMT", "3 Feb 1999 25:61:00 GMT"),
     ("sometime last week", "sometime last week"),
     ("", ""),
 ])

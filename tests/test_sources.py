@@ -26,11 +26,12 @@ RSS_EMPTY = "<?xml version='1.0'?><rss><channel><title>none</title></channel></r
 
 def test_feed_items(spark):
     docs = spark.createDataFrame([(1, datetime(2025, 1, 1), RSS_OK), (2, datetime(2025, 1, 1), RSS_TRUNCATED),
-                                  (3, datetime(2025, 1, 1), RSS_EMPTY)], FEED_DOCS_SCHEMA)
+                                  (3, datetime(2025, 1, 1), RSS_EMPTY), (4, datetime(2025, 1, 1), RSS_OK + "<more/>"),
+                                  (5, datetime(2025, 1, 1), RSS_OK + " <!-- <end> --> ")], FEED_DOCS_SCHEMA)
     one = files.feed_items(docs, 1).collect()
     assert [(r["doc_id"], r["rank"], r["title"], r["pub_date"], r["summary"]) for r in one] == [
-        (1, 1, "First", "May 09, 2025", "Prices rose")]
-    two = files.feed_items(docs, 5).orderBy("rank").collect()
+        (k, 1, "First", "May 09, 2025", "Prices rose") for k in (1, 5)]
+    two = files.feed_items(docs.where("doc_id < 5"), 5).orderBy("rank").collect()
     assert [(r["rank"], r["link"], r["pub_date"], r["summary"]) for r in two] == [
         (1, "https://example.org/1", "May 09, 2025", "Prices rose"), (2, "", "not a date", "")]
 
