@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marketlens.llm.tokens import PieceTokenizer, encoded_texts
+from marketlens.llm.tokens import encoded_texts, piece_tokenizer
 from marketlens.session import cut_lineage, new_work_dir
 
 GROUPS = 128
@@ -47,7 +47,7 @@ def _pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) ->
     """One numbered row per piece; longer documents are cut so that only their first piece may be short."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        tokenizer = PieceTokenizer(tokenizer_file)
+        tokenizer = piece_tokenizer(tokenizer_file)
         for batch in batches:
             rows = []
             for doc, ids in zip(batch.column(0).to_pylist(), encoded_texts(tokenizer, batch.column(1), end_id)):

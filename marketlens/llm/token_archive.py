@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlens.llm.storage import new_file, read_range
-from marketlens.llm.tokens import PieceTokenizer, encoded_texts
+from marketlens.llm.tokens import encoded_texts, piece_tokenizer
 from marketlens.session import cut_lineage, new_work_dir
 
 SCALE, LOW = 20, 1 << 31
@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     work = new_work_dir(docs.sparkSession, "tokens")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(tokenizer_file)
+        tokenizer = piece_tokenizer(tokenizer_file)
         for batch in batches:
             packed, sizes = [], []
             for ids in encoded_texts(tokenizer, batch.column(1), end_id):

@@ -9,6 +9,8 @@ runs of white space, which could join across a cut, is encoded as a whole.
 
 from __future__ import annotations
 
+import functools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from marketlens.llm.text import run_hashes, slices
 
 #: Pieces kept per worker; beyond it the cache starts anew, results stay the same.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 250_000
 
 _bytes = np.arange(256)
 _BREAK = np.isin(_bytes, [0x20, 0x0A])
@@ -99,6 +101,13 @@ class PieceTokenizer:
         return out
 
 
+@functools.cache
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    """This process's tokenizer, which a Python worker keeps from task to task, with the pieces it knows."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    return PieceTokenizer(path)
+
+
 def encoded_texts(tokenizer: PieceTokenizer, column: pa.Array, end_id: int) -> Iterator[np.ndarray]:
     """Per text its ids and ``end_id``; null reads as empty."""
     for _, data, offsets in slices(column):
