@@ -10,6 +10,7 @@ runs of white space, which could join across a cut, is encoded as a whole.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -18,8 +19,10 @@ import pyarrow as pa
 
 from marketlens.llm.text import run_hashes, slices
 
-#: Pieces kept per worker; beyond it the cache starts anew, results stay the same.
-CACHED_PIECES = 250_000
+#: Pieces kept per worker, some 40 MB; beyond it the cache starts anew, results stay the same.
+CACHED_PIECES = 1_000_000
+#: Pieces in one call of the tokenizer, whose results are much larger than the ids.
+ENCODED_AT_ONCE = 2_000
 
 _bytes = np.arange(256)
 _BREAK = np.isin(_bytes, [0x20, 0x0A])
@@ -61,17 +64,29 @@ class PieceTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.flat, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # Pieces in the order of their hashes, with the place of their ids in ``flat``.
+        self.pieces, self.starts, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.flat = np.empty(0, np.int32)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: np.ndarray, at: np.ndarray, texts: list[str]) -> None:
+        """Add new pieces, which belong before the known ones at ``at``."""
+        sizes, flat = [], [self.flat]
+        for k in range(0, len(texts), ENCODED_AT_ONCE):
+            ids = self._encode(texts[k : k + ENCODED_AT_ONCE])
+            sizes += map(len, ids)
+            flat.append(np.fromiter(itertools.chain.from_iterable(ids), np.int32))
+        ends = len(self.flat) + np.cumsum(sizes)
+        self.pieces, self.sizes = np.insert(self.pieces, at, pieces), np.insert(self.sizes, at, sizes)
+        self.starts, self.flat = np.insert(self.starts, at, ends - sizes), np.concatenate(flat)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The ids of each text of a UTF-8 buffer."""
         if not len(data):
             return [np.empty(0, np.int32)] * (len(offsets) - 1)
-        if len(self.sizes) > CACHED_PIECES:
+        if len(self.pieces) > CACHED_PIECES:
             self._forget()
         cut = _BREAK[data]
         cut[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
@@ -79,17 +94,14 @@ class PieceTokenizer:
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         pieces, first, inverse = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        found = np.fromiter(map(self.known.get, pieces.tolist(), iter(lambda: -1, 0)), np.int64, len(pieces))
-        new = np.flatnonzero(found < 0)
-        if len(new):
+        found = np.searchsorted(self.pieces, pieces)
+        new = np.ones(len(pieces), bool)
+        inside = found < len(self.pieces)
+        new[inside] = self.pieces[found[inside]] != pieces[inside]
+        if new.any():
             raw, at = data.tobytes(), first[new]
-            encoded = self._encode([raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-            found[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
-            self.known.update(zip(pieces[new].tolist(), found[new].tolist()))
-            self.flat = np.concatenate([self.flat, *encoded])
-            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, encoded), np.int64, len(new))])
-            self.starts = np.cumsum(self.sizes) - self.sizes
-        found = found[inverse]
+            self._learn(pieces[new], found[new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+        found = (found + np.cumsum(new) - new)[inverse]  # new pieces moved the later ones on
         sizes = self.sizes[found]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.flat[np.repeat(self.starts[found] - total[:-1], sizes) + np.arange(total[-1])]
@@ -97,7 +109,7 @@ class PieceTokenizer:
         out = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         odd = np.flatnonzero(_joined_spaces(data, offsets)).tolist()
         for i, whole in zip(odd, self._encode([data[offsets[i] : offsets[i + 1]].tobytes().decode() for i in odd])):
-            out[i] = whole
+            out[i] = np.array(whole, np.int32)
         return out
 
 
