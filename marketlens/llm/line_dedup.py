@@ -76,14 +76,15 @@ def _without(text: pd.Series, lines: pd.Series) -> pd.Series:
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The lines of ``lines (line, site, family)`` that at least ``min_sites`` sites have in mostly unrelated texts."""
+    """The lines of ``lines (doc, site, line, family)`` that at least ``min_sites`` sites have in mostly unrelated texts."""
     spread = lines.groupBy("line").agg(
         F.count("*").alias("texts"), F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(10))).alias("sites"),
         F.hll_sketch_estimate(F.hll_sketch_agg("family", F.lit(10))).alias("families"))
     # The sketches' standard error is 3 %; five times that is near the threshold.
     wide = spread.where((F.col("texts") >= min_sites) & (F.col("sites") >= 0.85 * min_sites) & (F.col("families") >= min_sites) & (2 * F.col("families") >= F.col("texts")))
     near = F.col("sites") <= 1.15 * min_sites
-    exact = lines.join(wide.where(near).select("line"), "line").groupBy("line").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites)
+    # Spread by document first, or all rows of a very common line would be counted where they were joined.
+    exact = lines.join(wide.where(near).select("line"), "line").repartition("line", "doc").groupBy("line").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites)
     return wide.where(~near).select("line").unionAll(exact.select("line"))
 
 
