@@ -18,7 +18,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlens.llm.storage import new_file, read_range
@@ -77,8 +76,8 @@ def _counts(rows: DataFrame, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for packed in batch.column(0):
-                total += np.bincount(_unpack(packed.as_py()), minlength=vocabulary)
+            for k in range(0, len(batch), 500):
+                total += np.bincount(np.frombuffer(b"".join(batch.column(0)[k : k + 500].to_pylist()), _stored(vocabulary)), minlength=vocabulary)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "count"])
 
@@ -88,12 +87,9 @@ def _counts(rows: DataFrame, vocabulary: int) -> np.ndarray:
     return out
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), "<i4")
-
-
-def _pack(ids: list[np.ndarray]) -> bytes:
-    return zstandard.compress(np.concatenate(ids).astype("<i4").tobytes(), 1)
+def _stored(vocabulary: int) -> str:
+    """The smallest type for ids between the steps."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, Frequencies]:
@@ -109,18 +105,20 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         for batch in batches:
             packed, sizes = [], []
             for ids in encoded_texts(tokenizer, batch.column(1), end_id):
-                packed.append(_pack([ids]))
+                packed.append(ids.astype(stored).tobytes())
                 sizes.append(len(ids))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "size", "ids"])
 
     from tokenizers import Tokenizer
 
-    vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab_size()
+    vocabulary = max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1)
+    stored = _stored(vocabulary)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    # Finding the ranges reads the rows once more, so texts are encoded only after it.
+    ordered = source.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     # Range partitions are kept apart by their number: a file never holds rows of two.
-    rows = cut_lineage(source.mapInArrow(encode, "doc_id long, size long, ids binary").repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn(
-        "part", F.spark_partition_id()), f"{work}/encoded")
-    table = Frequencies(_counts(rows, max(vocabulary, end_id + 1)))
+    rows = cut_lineage(ordered.mapInArrow(encode, "doc_id long, size long, ids binary").withColumn("part", F.spark_partition_id()), f"{work}/encoded")
+    table = Frequencies(_counts(rows, vocabulary))
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -146,7 +144,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                     file, part, place = store.open_output_stream(path), own, 0
                 docs_.append(doc)
                 sizes.append(size)
-                ids.append(_unpack(packed))
+                ids.append(np.frombuffer(packed, stored))
                 if sum(sizes) >= BLOCK_TOKENS:
                     flush()
         flush()
