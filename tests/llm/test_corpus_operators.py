@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import re
 import zipfile
 import zlib
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from marketlens.llm.decontaminate import benchmark_overlaps
 from marketlens.llm.html_text import main_text
 from marketlens.llm.licenses import license_notices
-from marketlens.llm.line_dedup import without_boilerplate
+from marketlens.llm.line_dedup import _pairs_off, without_boilerplate
 from marketlens.llm.ngram_join import similar_components
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import passes, quality_ledger, rule_ablation
@@ -120,6 +121,26 @@ def test_shared_lines_go_and_copies_stay_whole(docs, texts):
         assert r.text == (text if text is None or "reserved" not in text else text.replace("\nAll rights reserved here.", ""))
 
 
+def test_long_shared_lines_go_from_unrelated_texts_and_copies_keep_theirs(spark):
+    pick = random.Random(7)
+    line = lambda n: " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+    # Made-up texts: shared lines of more words than the rest, articles copied to many sites with a line of each site's own.
+    shared, often = [line(62) for _ in range(12)], line(8)
+    rows = [(f"{s}\n{own}", own, f"site{k}") for s in shared for k in range(12) for own in [line(32)]]
+    rows += [(f"{often}\n{own}", own, f"site{k}") for k in range(12) for own in [line(40)]]
+    for article in ["\n".join(line(20) for _ in range(5)) for _ in range(3)]:
+        rows += [(f"{article}\n{often}\n{own}", f"{article}\n{own}", f"site{k}") for k in range(30) for own in [line(3)]]
+    found = without_boilerplate(spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string, expected string, source string"))
+    assert [r.doc_id for r in found.collect() if r.text != r.expected] == []
+
+
+def test_sites_and_families_are_paired_off():
+    # One family on ten sites and nine others on one of them are two unrelated texts of different sites, not ten.
+    assert not _pairs_off([*range(10), *[0] * 9], [*[1] * 10, *range(2, 11)], 3)
+    assert _pairs_off([*range(10), *[0] * 9], [*[1] * 10, *range(2, 11)], 2)
+    assert _pairs_off([1, 1, 2], [1, 2, 1], 2)
+
+
 def test_license_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License."), (2, "licensed under CC BY-NC 4.0"), (3, None), (4, ""), (5, "A license to print money"), (1, "Some text.\nReleased under the MIT License.")]
     found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
