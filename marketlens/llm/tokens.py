@@ -4,7 +4,8 @@ Tokenizers that part text at white space and between letters and punctuation
 give a piece between such places the same ids wherever it stands. Texts are cut
 there, every new piece is encoded once, and texts are put together from the ids
 of their pieces. Pieces are told apart by 64-bit hashes. A text with longer
-runs of white space, which could join across a cut, is encoded as a whole.
+runs of white space, which could join across a cut, or with the string of an
+added token, such as an end mark, is encoded as a whole.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,7 +62,7 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -82,6 +84,14 @@ class PieceTokenizer:
         self.pieces, self.sizes = np.insert(self.pieces, at, pieces), np.insert(self.sizes, at, sizes)
         self.starts, self.flat = np.insert(self.starts, at, ends - sizes), np.concatenate(flat)
 
+    def _holds_added(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Per text, whether the string of an added token is in it."""
+        out = np.zeros(len(offsets) - 1, bool)
+        if self.added:
+            at = [match.start() for match in re.finditer(b"|".join(self.added), data.tobytes())]
+            out[np.searchsorted(offsets, at, "right") - 1] = True
+        return out
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The ids of each text of a UTF-8 buffer."""
         if not len(data):
@@ -107,7 +117,7 @@ class PieceTokenizer:
         ids = self.flat[np.repeat(self.starts[found] - total[:-1], sizes) + np.arange(total[-1])]
         bounds = total[np.searchsorted(starts, offsets)]
         out = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        odd = np.flatnonzero(_joined_spaces(data, offsets)).tolist()
+        odd = np.flatnonzero(_joined_spaces(data, offsets) | self._holds_added(data, offsets)).tolist()
         for i, whole in zip(odd, self._encode([data[offsets[i] : offsets[i + 1]].tobytes().decode() for i in odd])):
             out[i] = np.array(whole, np.int32)
         return out

@@ -23,6 +23,7 @@ from marketlens.llm.ngram_join import similar_components
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import passes, quality_ledger, rule_ablation
 from marketlens.llm.token_archive import read_token_files, write_token_files
+from marketlens.llm.tokens import PieceTokenizer
 from marketlens.llm.url_filter import judge_urls
 from marketlens.llm.web_archive import read_packages, stored_members, write_packages
 
@@ -62,6 +63,16 @@ def test_token_files_give_back_the_tokenizers_ids(docs, texts, scratch):
     assert sorted(map(tuple, read_token_files(index, table).collect())) == expected
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_special_tokens_in_texts_are_recognized(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    # Made-up texts with end marks inside.
+    texts = ["one <|endoftext|> two", "one two", "", "a<|endoftext|>", "<|startoftext|>b.c <|endoftext", "|> d", "<|endoftext|><|endoftext|>"]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])
+    expected = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in PieceTokenizer(path).encode(data, offsets)] == expected
+
+
 def test_packing_places_every_token_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
