@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Licence identifier and the wording of a notice.
 TEMPLATES = (
@@ -44,12 +44,14 @@ def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
     """One row per notice: ``doc_id``, ``line`` (from 1; 0 for a whole text of several lines), ``license`` and ``dice``.
 
     A passage gets the most similar template; of equal ones, the first by
-    licence name. Texts that are null, empty or without notices give no rows,
+    licence name. A whole text is left out if one of its lines is at least as
+    similar, being the same notice. Texts that are null, empty or without notices give no rows,
     and repeated rows of ``docs`` give theirs once per id and line.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(list(templates), "license string, wording string").select("license", _pairs(_words(F.col("wording"))).alias("template"))
-    low, high = threshold / (2 - threshold), (2 - threshold) / threshold
+    # A little wider than the exact bounds, which rounding could narrow; the exact comparison follows.
+    low, high = threshold / (2 - threshold) - 1e-9, (2 - threshold) / threshold + 1e-9
     size = F.size("template")
     # A template's possible partners by their number of pairs; a fixed few rows.
     known = known.select("license", "template", F.explode(F.sequence(F.greatest(F.lit(1), F.ceil(size * low).cast("int")), F.floor(size * high).cast("int"))).alias("pairs"))
@@ -62,5 +64,7 @@ def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
         F.length("passage").between(2, 24 * longest)).withColumn("words", _words(F.col("passage"))).where(F.size("words").between(2, longest))
     found = found.select("doc_id", "line", _pairs(F.col("words")).alias("own")).withColumn("pairs", F.size("own"))
     dice = 2 * F.size(F.array_intersect("own", "template")) / (F.size("own") + F.size("template"))
-    return found.join(F.broadcast(known), "pairs").withColumn("dice", dice).where(F.col("dice") >= threshold).groupBy("doc_id", "line").agg(
+    notices = found.join(F.broadcast(known), "pairs").withColumn("dice", dice).where(F.col("dice") >= threshold).groupBy("doc_id", "line").agg(
         F.min(F.struct((-F.col("dice")).alias("unlike"), "license")).alias("best")).select("doc_id", "line", "best.license", (-F.col("best.unlike")).alias("dice"))
+    of_lines = F.max(F.when(F.col("line") > 0, F.col("dice"))).over(Window.partitionBy("doc_id"))
+    return notices.withColumn("of_lines", of_lines).where("line > 0 or of_lines is null or dice > of_lines").drop("of_lines")
