@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketlens.llm.alignment import align_tokens, link_counts, rate_links
 from marketlens.llm.decontaminate import benchmark_overlaps
 from marketlens.llm.html_text import main_text
 from marketlens.llm.licenses import license_notices
@@ -14,9 +15,10 @@ from marketlens.llm.ngram_join import similar_components
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import passes, quality_ledger
 from marketlens.llm.token_archive import read_token_files, write_token_files
+from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.llm.url_filter import judge_urls
 from marketlens.llm.web_archive import read_packages, write_packages
-from marketlens.session import new_work_dir
+from marketlens.session import cut_lineage, new_work_dir
 
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 
@@ -83,3 +85,20 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages as archive records in ZIP packages, read back."""
     return read_packages(write_packages(_table(spark, data_dir, "pages"), new_work_dir(spark, "web-archives")))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens in a byte-level and a piece vocabulary, aligned, with the corpus-wide counts of its linked ids."""
+    aligned = align_tokens(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = aligned.select("doc_id", "n_a", "n_b", F.size("pairs").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "pairs")
+    aligned = cut_lineage(aligned, new_work_dir(spark, "token-alignment"))
+    return rate_links(aligned, link_counts(aligned))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity; every fifth document, by a hash of its id, is held out from the fit."""
+    docs, held_out = _table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
