@@ -136,8 +136,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, id_
     places = np.full(BUCKETS, TERMS, np.int16)
     places[chosen] = np.arange(len(chosen))
 
-    known = spark.createDataFrame([(int(term),) for term in chosen], "term int")
-    found = examples.select("example", F.explode("terms").alias("term")).join(F.broadcast(known), "term").toArrow().sort_by("example")
+    found = examples.select("example", F.explode("terms").alias("term")).where(F.col("term").isin(chosen.tolist())).toArrow().sort_by("example")
     bias, weights, vectors = train(labels_of, np.searchsorted(names, found.column("example").to_numpy()), places[found.column("term").to_numpy()], TERMS)
     return FactorizationMachine(places, bias, np.append(weights, 0), np.vstack([vectors, np.zeros(FACTORS)]))
 
