@@ -16,7 +16,6 @@ import base64
 import functools
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +28,11 @@ BLOCK = 1 << 14
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
-def common_ends(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
+def common_ends(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each sequence lie before each offset where both have an end."""
-    a_places = {end: place for place, end in enumerate(a_ends, 1)}
-    b_places = {end: place for place, end in enumerate(b_ends, 1)}
-    return [(a_places[end], b_places[end]) for end in sorted(a_places.keys() & b_places.keys())]
+    a_places, b_places = (dict(zip(ends, range(1, len(ends) + 1))) for ends in (a_ends, b_ends))
+    both = sorted(a_places.keys() & b_places.keys())
+    return tuple(np.fromiter(map(places.__getitem__, both), np.int64, len(both)) for places in (a_places, b_places))
 
 
 class TokenAligner:
@@ -47,30 +46,30 @@ class TokenAligner:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.a = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
-        names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
-        self.b_bytes = [bytes([int(name[3:-1], 16)]) if self.b.is_byte(k) else name.replace("\u2581", " ").encode() for k, name in enumerate(names)]
         self.a_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.a_lengths[list(ranks.values())] = list(map(len, ranks))
-        self.b_lengths = np.array(list(map(len, self.b_bytes)))
-        self.names = list(map(str, range(max(len(self.a_lengths), len(self.b_lengths)))))
+        names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        self.b_lengths = np.array([1 if self.b.is_byte(k) else len(name.replace("\u2581", " ").encode()) for k, name in enumerate(names)])
+        # Each id as text, before another one of its group and at the end of its side: first A's, then B's.
+        self.written = np.array([f"{k}{mark}" for size, end in ((len(self.a_lengths), "|"), (len(self.b_lengths), ";")) for k in range(size) for mark in (",", end)], object)
 
-    def _block(self, text: str) -> tuple[int, int, list[str], list[int]] | None:
+    def _block(self, text: str) -> tuple[int, int, str, np.ndarray] | None:
         """Numbers of tokens, groups and linked pairs of a stretch that starts with a space; None if B changes its bytes."""
-        a, b = self.a.encode_ordinary(text), self.b.encode(text[1:])
-        if b"".join([self.b_bytes[k] for k in b]) != text.encode():
+        a, b = self.a.encode_to_numpy(text, disallowed_special=()).astype(np.int64), np.array(self.b.encode(text[1:]))
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        if a_ends[-1] != b_ends[-1]:  # B reads U+2581, which has three bytes, as a space
             return None
-        cuts = common_ends(np.cumsum(self.a_lengths[a]).tolist(), np.cumsum(self.b_lengths[b]).tolist())
-        a_names, b_names = [self.names[k] for k in a], [self.names[k] for k in b]
-        groups, pairs, i, j = [], [], 0, 0
-        for to_i, to_j in cuts:
-            left = a_names[i] if to_i == i + 1 else ",".join(a_names[i:to_i])
-            right = b_names[j] if to_j == j + 1 else ",".join(b_names[j:to_j])
-            groups.append(f"{left}|{right}")
-            pairs.append(a[to_i - 1] << 32 | b[to_j - 1])
-            i, j = to_i, to_j
-        return len(a), len(b), groups, pairs
-
-    def align(self, text: str | None) -> tuple[int, int, str, list[int]]:
+        i, j = common_ends(a_ends.tolist(), b_ends.tolist())
+        a_written, b_written = 2 * a, 2 * (b + len(self.a_lengths))
+        a_written[i - 1] += 1
+        b_written[j - 1] += 1
+        # A group's A tokens come after the B tokens of earlier groups, its B tokens after all A tokens up to its own.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(np.append(0, j[:-1]), np.diff(i, prepend=0))] = a_written
+        order[np.arange(len(b)) + np.repeat(i, np.diff(j, prepend=0))] = b_written
+        return len(a), len(b), "".join(self.written[order].tolist()), a[i - 1] << 32 | b[j - 1]
+
+    def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
         """Numbers of tokens, groups as text, and linked pairs of a space and the whole text."""
         text, start, blocks = f" {text}" if text else "", 0, []
         while start < len(text):
@@ -78,10 +77,10 @@ class TokenAligner:
             end = cut.start() if cut else len(text)
             blocks.append(self._block(text[start:end]))
             start = end
-        if not blocks or None in blocks:
-            return 0, 0, "", []
+        if not blocks or any(block is None for block in blocks):
+            return 0, 0, "", np.empty(0, np.int64)
         a, b, groups, pairs = zip(*blocks)
-        return sum(a), sum(b), ";".join(chain.from_iterable(groups)), list(chain.from_iterable(pairs))
+        return sum(a), sum(b), "".join(groups)[:-1], np.concatenate(pairs)
 
 
 @functools.cache
@@ -114,9 +113,8 @@ def align_tokens(docs: DataFrame, ranks_path: str, pieces_path: str, id_col: str
             for start in range(0, len(batch), 100):
                 part = batch.slice(start, 100)
                 a, b, groups, pairs = zip(*map(aligner.align, part.column(1).to_pylist()))
-                flat = np.fromiter(chain.from_iterable(pairs), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(groups, pa.string()), _lists(list(map(len, pairs)), flat)],
+                    [part.column(0), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(groups, pa.string()), _lists(list(map(len, pairs)), np.concatenate(pairs))],
                     ["doc_id", "n_a", "n_b", "groups", "pairs"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
