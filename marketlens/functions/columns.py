@@ -164,12 +164,13 @@ def t_test_p_value(r, n) -> Column:
 
 
 def significance_stars(p) -> Column:
+    """Stars for p below 0.001, 0.01 and 0.05, else empty text, also where p is null."""
     p = col_(p)
     return (
         F.when(p < 0.001, "***")
         .when(p < 0.01, "**")
         .when(p < 0.05, "*")
-        .when(p.isNotNull(), "")
+        .otherwise("")
     )
 
 

@@ -68,8 +68,8 @@ def scan_event_pages(pages: DataFrame, start_date="2018-01-01", end_date="2025-0
     return raw.filter(d.between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date")))
 
 
-def normalize_events(raw: DataFrame) -> DataFrame:
-    """Typed, cleaned event records; rows without an id or a valid date are dropped."""
+def loadable_events(raw: DataFrame) -> DataFrame:
+    """Typed event records as the event table takes them: those with an id and a valid date."""
     typed = raw.select(
         "pull_id", "page", "position",
         "event_id_cnty",
@@ -79,8 +79,35 @@ def normalize_events(raw: DataFrame) -> DataFrame:
         parse_number("longitude").alias("longitude"),
         fatalities_count("fatalities").alias("fatalities"),
     )
-    return typed.filter(
-        F.col("event_id_cnty").isNotNull() & (F.col("event_id_cnty") != "") & F.col("event_date").isNotNull())
+    return typed.filter(F.col("event_id_cnty").isNotNull() & F.col("event_date").isNotNull())
+
+
+def normalize_events(raw: DataFrame) -> DataFrame:
+    """Typed, cleaned event records; rows with a null or empty id or without a valid date are dropped."""
+    return loadable_events(raw).filter(F.col("event_id_cnty") != "")
+
+
+def audit_pulls(pages: DataFrame) -> DataFrame:
+    """One row per pull: its status, counts, dates and error, as if pulls were loaded in order.
+
+    A pull with a failed page loads nothing and has the error of its first such
+    page. Inserted are the events that no earlier loaded pull brought, errors
+    the records that the event table doesn't take.
+    """
+    failed = ~F.col("success")
+    pulls = pages.groupBy("pull_id").agg(
+        F.bool_or(failed).alias("failed"), F.min_by("error", F.when(failed, F.struct("page", "page_id"))).alias("error_message"))
+    raw = flatten_pages(loadable_pages(pages))
+    fetched = raw.groupBy("pull_id").agg(F.count("*").alias("fetched"))
+    loaded = loadable_events(raw)
+    dates = loaded.groupBy("pull_id").agg(F.count("*").alias("loaded"), F.min("event_date").alias("start"), F.max("event_date").alias("end"))
+    new = loaded.groupBy("event_id_cnty").agg(F.min("pull_id").alias("pull_id")).groupBy("pull_id").agg(F.count("*").alias("inserted"))
+    rows = pulls.join(fetched, "pull_id", "left").join(dates, "pull_id", "left").join(new, "pull_id", "left").fillna(0, ["fetched", "loaded", "inserted"])
+    return rows.select(
+        F.lit("event").alias("feed"), "pull_id", F.when(F.col("failed"), "failed").otherwise("success").alias("status"),
+        F.col("fetched").alias("records_fetched"), F.col("inserted").alias("records_inserted"), (F.col("loaded") - F.col("inserted")).alias("records_updated"),
+        (F.col("fetched") - F.col("loaded")).alias("errors"), F.col("start").alias("date_range_start"), F.col("end").alias("date_range_end"),
+        F.when(F.col("failed"), F.col("error_message")).alias("error_message"))
 
 
 def merge_events(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
@@ -105,7 +132,7 @@ def merge_events(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
 
 def load_events(pages: DataFrame) -> DataFrame:
     """The event table after loading every loadable pull at once."""
-    return merge_events(None, normalize_events(flatten_pages(loadable_pages(pages))))
+    return merge_events(None, loadable_events(flatten_pages(loadable_pages(pages))))
 
 
 def classify_events(events: DataFrame) -> DataFrame:
@@ -202,14 +229,12 @@ def market_features(pairs: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> D
     ).select("market_id", "period_date", F.lit(float(radius_km)).alias("radius_km"), *MEASURES)
 
 
-def features_rebuild(events: DataFrame, markets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    """National and market rollups stacked, tagged by ``scope``."""
-    nat = national_features(events).select(
-        F.lit("national").alias("scope"), F.lit(None).cast("long").alias("market_id"), "period_date",
-        F.lit(None).cast("double").alias("radius_km"), *MEASURES)
-    mkt = market_features(events_near_markets(events, markets, radius_km), radius_km).select(
-        F.lit("market").alias("scope"), "market_id", "period_date", "radius_km", *MEASURES)
-    return nat.unionByName(mkt)
+def country_features(pairs: DataFrame, markets: DataFrame) -> DataFrame:
+    """Monthly counts per country over the events near its markets, each event once however many markets are near."""
+    countries = markets.select("market_id", "country_code")
+    near = pairs.join(countries, "market_id").dropDuplicates(["country_code", "event_id_cnty"])
+    return near.groupBy("country_code", month_end("event_date").alias("period_date")).agg(
+        *_measures(is_violent("event_type"), is_protest_or_blockade("event_type", "sub_event_type"), F.col("fatalities")))
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:

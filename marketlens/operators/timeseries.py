@@ -22,8 +22,8 @@ def _pct_change(cur, base) -> F.Column:
     return F.when(base.isNotNull() & (base != 0), (cur - base) / base * 100)
 
 
-def price_timeseries(panel: DataFrame) -> DataFrame:
-    """Per series (market, product, source, unit) by date then price type: lags, changes, 12-row mean."""
+def price_timeseries(panel: DataFrame, *more: str) -> DataFrame:
+    """Per series (market, product, source, unit) by date then price type: lags, changes, 12-row mean; ``more`` columns are kept."""
     w = Window.partitionBy(*PANEL_SERIES).orderBy("period_date", "price_type")
     frame = w.rowsBetween(-11, Window.currentRow)
     v = F.col("value")
@@ -32,7 +32,7 @@ def price_timeseries(panel: DataFrame) -> DataFrame:
         *PANEL_SERIES, "price_type", "period_date", "value",
         p1.alias("price_1m_ago"), p12.alias("price_1y_ago"),
         _pct_change(v, p1).alias("pct_change_1m"), _pct_change(v, p12).alias("pct_change_1y"),
-        F.avg(v).over(frame).alias("moving_avg_12m"),
+        F.avg(v).over(frame).alias("moving_avg_12m"), *more,
     )
 
 

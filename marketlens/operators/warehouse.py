@@ -19,7 +19,7 @@ incremental pull and a replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PRICE_KEY = ["market_id", "product", "product_source", "unit", "period_date", "price_type"]
@@ -62,13 +62,12 @@ def valid_rows(feed: DataFrame) -> DataFrame:
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
-    """Rows that cannot load, with the reason; an exact repeat of a row appears once.
+    """Rows that cannot load, with all their columns and the reason; an exact repeat of a row appears once.
 
-    Distinct rows that happen to share one arrival position are all kept, so
-    no rejected row is lost and the result never depends on row order.
+    Rows that differ in any column are all kept, also where they share an
+    arrival position or agree in what a report of them shows.
     """
-    rejected = with_rejection(feed).filter(F.col("reason").isNotNull())
-    return rejected.select("batch_id", "row_in_batch", "market_id", "product", "period_date", "reason").distinct()
+    return with_rejection(feed).filter(F.col("reason").isNotNull()).distinct()
 
 
 def staged_facts(feed: DataFrame) -> DataFrame:
@@ -129,6 +128,33 @@ def merge_facts(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
     )
 
 
+#: A change in any of these makes a new version of a price.
+VERSIONED_COLUMNS = ["value", "exchange_rate", "common_unit_price", "common_currency_price", "collection_status"]
+
+
+def price_versions(feed: DataFrame) -> DataFrame:
+    """Every version of each price, with the pulls between which it held.
+
+    A pull's last row of a key is the key's state in that pull; of rows sharing
+    that position the greatest counts, as in :func:`merge_facts`. A pull that
+    repeats the current state starts no version, and one that returns to an
+    earlier state does. ``until_batch`` is null for the current version.
+    """
+    measures = F.struct(*VERSIONED_COLUMNS)
+    states = valid_rows(feed).groupBy(*PRICE_KEY, "batch_id").agg(F.max_by(measures, F.struct("row_in_batch", measures)).alias("state"))
+    pulls = Window.partitionBy(*PRICE_KEY).orderBy("batch_id")
+    first = F.row_number().over(pulls) == 1
+    starts = states.select("*", (first | ~F.col("state").eqNullSafe(F.lag("state").over(pulls))).alias("starts")).where("starts")
+    return starts.select(
+        *PRICE_KEY, F.row_number().over(pulls).alias("version"), F.col("batch_id").alias("from_batch"),
+        F.lead("batch_id").over(pulls).alias("until_batch"), "state.*")
+
+
+def prices_as_of(versions: DataFrame, batch_id: int) -> DataFrame:
+    """The versions that held once pull ``batch_id`` was loaded, one per price known by then."""
+    return versions.where((F.col("from_batch") <= batch_id) & (F.col("until_batch").isNull() | (F.col("until_batch") > batch_id)))
+
+
 def price_panel(feed: DataFrame) -> DataFrame:
     """The loaded panel: all pulls of the feed merged in arrival order."""
     return merge_facts(None, staged_facts(feed))

@@ -51,7 +51,7 @@ def load_event_pages(spark: SparkSession, pages: DataFrame, markets: DataFrame,
                      radius_km: float = E.DEFAULT_RADIUS_KM) -> dict:
     """Upsert every loadable pull into the event table at ``root`` and rebuild the rollups."""
     failed = report_failed_pulls(pages)
-    staged = E.normalize_events(E.flatten_pages(E.loadable_pages(pages)))
+    staged = E.loadable_events(E.flatten_pages(E.loadable_pages(pages)))
     ev_dir = store.table_dir(root, "events")
     stored = store.latest_snapshot(spark, ev_dir)
     before = store.count_of(stored) if stored is not None else 0
@@ -92,7 +92,7 @@ def incremental_event_sync(spark: SparkSession, pages: DataFrame, markets: DataF
         latest = stored.select(F.max("event_date")).first()[0] if stored is not None else None
         lo = start_d if latest is None else latest - timedelta(days=lookback_days)
         pull = pages.filter(F.col("pull_id") == pull_id)
-        staged = E.normalize_events(E.flatten_pages(pull)).filter(F.col("event_date") >= F.lit(lo))
+        staged = E.loadable_events(E.flatten_pages(pull)).filter(F.col("event_date") >= F.lit(lo))
         events = store.write_snapshot(E.merge_events(stored, staged), ev_dir)
         out = rebuild_features(spark, events, markets, root, radius_km)
         exports = f"{root}/exports/pull-{pull_id:05d}-{uuid.uuid4().hex[:8]}"
@@ -181,6 +181,17 @@ def conflict_price_panel(spark, data_dir, radius_km: float = E.DEFAULT_RADIUS_KM
         *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in E.MEASURES])
 
 
+def country_price_conflict_panel(spark, data_dir, radius_km: float = E.DEFAULT_RADIUS_KM):
+    """Per country, product and month: the mean USD price beside the events near the country's markets (0 when none)."""
+    markets = tables.market_catalog(spark, data_dir)
+    prices = PriceWarehouse.from_dir(spark, data_dir).panel.filter(is_finite("common_currency_price"))
+    means = prices.join(markets.select("market_id", "country_code"), "market_id").groupBy("country_code", "product", "period_date").agg(
+        F.avg("common_currency_price").alias("mean_price_usd"), F.count_distinct("market_id").alias("num_markets"))
+    conflict = E.country_features(E.events_near_markets(loaded_events(spark, data_dir), markets, radius_km), markets)
+    return means.join(conflict, ["country_code", "period_date"], "left").select(
+        "country_code", "product", "period_date", "mean_price_usd", "num_markets", *[F.coalesce(m, F.lit(0)).alias(m) for m in E.MEASURES])
+
+
 # ---------------------------------------------------------------- exports
 
 NATIONAL_CSV_SCHEMA = T.StructType([

@@ -151,6 +151,14 @@ def dim_sources(spark, data_dir):
 
 # ---------------------------------------------------------------- full load
 
+def dimension_snapshots(spark: SparkSession, feed: DataFrame, root: str) -> dict[str, DataFrame]:
+    """By folder, each dimension as it is once ``feed`` is loaded: the stored rows and those with new keys."""
+    dimensions = {"markets": (W.dim_markets(feed), ["market_id"]), "products": (W.dim_products(feed), ["name", "product_source"]),
+                  "units": (W.dim_units(feed), ["name"]), "data_sources": (W.dim_sources(feed), ["org_id"])}
+    return {store.table_dir(root, name): W.merge_dimension(store.read_table(spark, root, name), seen, key)
+            for name, (seen, key) in dimensions.items()}
+
+
 def load_price_feed(spark: SparkSession, feed: DataFrame, root: str) -> dict[str, DataFrame]:
     """Load every pull of ``feed`` into the warehouse at ``root``.
 
@@ -159,21 +167,16 @@ def load_price_feed(spark: SparkSession, feed: DataFrame, root: str) -> dict[str
     warehouse holds already is kept and merged, so pulls can be loaded together,
     one by one or again with the same result.
     """
-    wh = PriceWarehouse(feed)
     stored = store.read_table(spark, root, "price_observations")
     rejected = store.latest_snapshot(spark, store.table_dir(root, "quarantine"))
     writes = {
-        "price_observations": W.merge_facts(stored, W.staged_facts(feed)),
-        "quarantine": W.quarantine(feed) if rejected is None else rejected.unionByName(W.quarantine(feed)).distinct(),
+        store.table_dir(root, "price_observations"): W.merge_facts(stored, W.staged_facts(feed)),
+        store.table_dir(root, "quarantine"): W.quarantine(feed) if rejected is None else rejected.unionByName(W.quarantine(feed)).distinct(),
+        **dimension_snapshots(spark, feed, root),
     }
-    dimensions = {"markets": (wh.markets, ["market_id"]), "products": (wh.products, ["name", "product_source"]),
-                  "units": (wh.units, ["name"]), "data_sources": (wh.sources, ["org_id"])}
-    for name, (seen, key) in dimensions.items():
-        writes[name] = W.merge_dimension(store.read_table(spark, root, name), seen, key)
     # The six tables are independent, so their jobs are submitted together:
     # the small dimension jobs run beside the large merge instead of after it.
-    written = store.write_snapshots({store.table_dir(root, name): df for name, df in writes.items()})
-    out = {name: written[store.table_dir(root, name)] for name in writes}
+    out = {path.rpartition("/")[2]: df for path, df in store.write_snapshots(writes).items()}
     log = W.import_log(feed, out["price_observations"], stored).withColumn(
         "error_message", F.lit(None).cast("string"))
     log = log.select(*[f.name for f in store.WAREHOUSE_SCHEMAS["import_log"].fields])
@@ -191,7 +194,15 @@ def price_feed_load(spark, data_dir):
 def reject_invalid_rows(spark, data_dir):
     root = new_work_dir(spark, "price-quarantine")
     q = W.quarantine(tables.price_feed(spark, data_dir))
-    return store.overwrite_table(q, store.table_dir(root, "quarantine"))
+    stored = store.overwrite_table(q, store.table_dir(root, "quarantine"))
+    return stored.select("batch_id", "row_in_batch", "market_id", "product", "period_date", "reason")
+
+
+def price_revision_history(spark, data_dir):
+    """Every version of each survey price as later pulls revised it."""
+    versions = W.price_versions(tables.price_feed(spark, data_dir))
+    return versions.select("market_id", "product", "product_source", "unit", "period_date", "price_type", "version", "from_batch",
+                           "until_batch", *W.VERSIONED_COLUMNS)
 
 
 def import_log(spark, data_dir):
@@ -595,9 +606,9 @@ SELECT market_id, fnid, name, admin_1, admin_2, latitude, longitude FROM market_
 
 # Rejected rows once per arrival position; exact repeats collapse.
 REJECT_INVALID_ROWS_SQL = """
-SELECT DISTINCT batch_id, row_in_batch, market_id, product, period_date,
+SELECT batch_id, row_in_batch, market_id, product, period_date,
        CASE WHEN product_source IS NULL THEN 'null_product_source' ELSE 'null_price_type' END AS reason
-FROM price_feed WHERE product_source IS NULL OR price_type IS NULL
+FROM (SELECT DISTINCT * FROM price_feed) WHERE product_source IS NULL OR price_type IS NULL
 """
 
 CATALOG_LISTING_SQL = """
