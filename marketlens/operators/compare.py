@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import inclusive_months, is_finite, month_start, pearson_r
+from marketlens.functions.columns import haversine_km, inclusive_months, is_finite, month_start, pearson_r
 
 MIN_PAIR_ROWS = 12
 MIN_RETURN_PAIRS = 12
@@ -197,3 +197,23 @@ def release_lag(panel: DataFrame, feed: DataFrame, release_table: DataFrame, rel
         F.datediff(as_of_d, "release_date").cast("int").alias("days_since_release"),
     )
     return survey.unionByName(modelled)
+
+
+def market_crosswalk(table: DataFrame, catalog: DataFrame, market_map: DataFrame, radius_km: float = 25.0) -> DataFrame:
+    """Each modelled market beside every catalog market whose name is the same but for letter case, hyphens and white space.
+
+    ``near`` says whether the two lie within ``radius_km`` of each other, by any
+    of the modelled market's positions; it is null if a side has none. A market
+    without candidates has one row.
+    """
+    plain = lambda name: F.regexp_replace(F.lower(name), r"[-\p{IsWhite_Space}]", "")
+    modelled = table.select("iso3", "mkt_name").distinct()
+    places = table.select("iso3", "mkt_name", "lat", "lon").filter("lat is not null and lon is not null").distinct()
+    known = catalog.select("market_id", F.col("name").alias("survey_market"), "country_code", "latitude", "longitude", plain("name").alias("plain"))
+    candidates = modelled.withColumn("plain", plain("mkt_name")).join(known, "plain", "left").drop("plain")
+    near = F.max(haversine_km("lat", "lon", "latitude", "longitude") <= radius_km)
+    found = candidates.join(places, ["iso3", "mkt_name"], "left").groupBy(
+        "iso3", "mkt_name", "market_id", "survey_market", "country_code").agg(near.alias("near"))
+    mapped = market_map.select(F.col("modelled_market").alias("mkt_name"), "survey_market", F.lit(True).alias("in_map")).distinct()
+    return found.join(mapped, ["mkt_name", "survey_market"], "left").select(
+        "iso3", "mkt_name", "market_id", "survey_market", "country_code", "near", F.coalesce("in_map", F.lit(False)).alias("in_map"))

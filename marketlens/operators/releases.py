@@ -7,10 +7,10 @@ replaces every attribute and restamps the row, and keys a release omits stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import parse_iso_date, parse_number
+from marketlens.functions.columns import is_finite, parse_iso_date, parse_number
 from marketlens.sources.tables import RELEASE_COMMODITIES
 
 RELEASE_KEY = ["iso3", "mkt_name", "cm_name", "price_date"]
@@ -124,3 +124,24 @@ def release_stats(table: DataFrame, log: DataFrame) -> DataFrame:
         F.count_distinct("cm_name").alias("commodities"),
     ).select("total_rows", "date_min", "date_max", "markets", "commodities",
              log.select(F.max("release_date")).scalar().alias("last_release"))
+
+
+def release_revisions(conformed: DataFrame) -> DataFrame:
+    """How far each release revises the one before, by commodity and age of the month in months.
+
+    Only keys that both releases hold are compared. A key that a release
+    repeats counts with its greatest price. Prices of 0 have no relative
+    change and are left out of its mean.
+    """
+    prices = conformed.filter(is_finite("price")).groupBy("release_date", *RELEASE_KEY).agg(F.max("price").alias("price"))
+    # One row per release, of which there are a few a year.
+    releases = conformed.filter(is_finite("price")).select("release_date").distinct().select(
+        "release_date", F.lag("release_date").over(Window.orderBy("release_date")).alias("previous_release"))
+    versions = Window.partitionBy(*RELEASE_KEY).orderBy("release_date")
+    old = F.lag(F.struct("release_date", "price")).over(versions)
+    pairs = prices.withColumn("old", old).join(F.broadcast(releases), "release_date").filter(F.col("old.release_date") == F.col("previous_release"))
+    before, now = F.col("old.price"), F.col("price")
+    age = 12 * (F.year("release_date") - F.year("price_date")) + F.month("release_date") - F.month("price_date")
+    return pairs.groupBy("release_date", "cm_name", age.alias("age_months")).agg(
+        F.first("previous_release").alias("previous_release"), F.count("*").alias("compared"), F.count_if(now != before).alias("revised"),
+        F.avg(F.when(before != 0, F.abs(now - before) / F.abs(before) * 100)).alias("mean_abs_pct"))

@@ -169,6 +169,15 @@ def pivot_correlations(spark, data_dir, measure: str = "r_levels"):
     return C.pivot_correlations(Comparison(spark, data_dir).agreement(), measure)
 
 
+def release_revisions(spark, data_dir):
+    return R.release_revisions(R.conform_release(R.melt_release(tables.release_rows(spark, data_dir))))
+
+
+def market_crosswalk_build(spark, data_dir):
+    """Candidates for extending the crosswalk of modelled and surveyed markets."""
+    return C.market_crosswalk(release_table(spark, data_dir), tables.market_catalog(spark, data_dir), tables.market_map(spark, data_dir))
+
+
 def release_lag(spark, data_dir, as_of="2025-07-31"):
     c = Comparison(spark, data_dir)
     return C.release_lag(c.wh.panel, c.wh.feed, c.releases, c.release_log, as_of)

@@ -7,11 +7,20 @@ with ``partitionBy``, one folder per value, in parallel.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+TEXT_AS_STORED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd",
+                  "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def csv_writer(df: DataFrame, date_format: str = "yyyy-MM-dd"):
     """A headed CSV writer that keeps text exactly as stored.
 
@@ -19,9 +28,7 @@ def csv_writer(df: DataFrame, date_format: str = "yyyy-MM-dd"):
     which would turn a product named with a trailing space into another
     product; both trims are switched off.
     """
-    return (df.write.mode("errorifexists").option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("dateFormat", date_format).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    return df.write.mode("errorifexists").option("header", True).options(**{**TEXT_AS_STORED, "dateFormat": date_format})
 
 
 def write_single_csv(df: DataFrame, path: str, order: list, date_format: str = "yyyy-MM-dd") -> str:
@@ -56,3 +63,46 @@ def write_partitioned_csv(df: DataFrame, path: str, split_col: str | None) -> st
         w = w.partitionBy(split_col)
     w.csv(path)
     return path
+
+
+def write_named_csv(rows: DataFrame, folder: str, path_col: str = "path") -> DataFrame:
+    """Write each value of ``path_col`` as one headed CSV file of that name below ``folder``.
+
+    Returns ``path`` and the file's number of ``rows``, and does the writing
+    when it is computed. A task writes its files one after the other, line by
+    line, so memory doesn't follow their size. A file gets its name once it is
+    whole, so a repeated task does no harm.
+    """
+    columns = [name for name in rows.columns if name != path_col]
+    header = ",".join(columns)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+        path, out, part, count = None, None, "", 0
+
+        def finish() -> pa.RecordBatch:
+            out.close()
+            name = f"{base}/{path}"
+            if store.get_file_info(name).type == fs.FileType.NotFound:
+                store.move(part, name)
+            else:  # an earlier attempt of this task wrote the same file
+                store.delete_file(part)
+            return pa.RecordBatch.from_pydict({"path": [path], "rows": [count]})
+
+        for batch in batches:
+            for name, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if name != path:
+                    if out is not None:
+                        yield finish()
+                    path, count = name, 0
+                    part = f"{base}/{name}.{uuid.uuid4().hex}.part"
+                    store.create_dir(part.rpartition("/")[0], recursive=True)
+                    out = store.open_output_stream(part)
+                    out.write(f"{header}\n".encode())
+                out.write(f"{line}\n".encode())
+                count += 1
+        if out is not None:
+            yield finish()
+
+    lines = rows.select(F.col(path_col).alias("path"), F.to_csv(F.struct(*columns), TEXT_AS_STORED).alias("line"))
+    return lines.repartition("path").sortWithinPartitions("path").mapInArrow(write, "path string, rows long")
