@@ -43,11 +43,6 @@ def is_finite(c) -> Column:
     return F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))
 
 
-def nan_to_null(c) -> Column:
-    c = col_(c)
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
 def finite_or_null(c) -> Column:
     c = col_(c)
     return F.when(is_finite(c), c)

@@ -211,7 +211,8 @@ def market_crosswalk(table: DataFrame, catalog: DataFrame, market_map: DataFrame
     places = table.select("iso3", "mkt_name", "lat", "lon").filter("lat is not null and lon is not null").distinct()
     known = catalog.select("market_id", F.col("name").alias("survey_market"), "country_code", "latitude", "longitude", plain("name").alias("plain"))
     candidates = modelled.withColumn("plain", plain("mkt_name")).join(known, "plain", "left").drop("plain")
-    near = F.max(haversine_km("lat", "lon", "latitude", "longitude") <= radius_km)
+    placed = F.col("lat").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    near = F.max(F.when(placed, haversine_km("lat", "lon", "latitude", "longitude") <= radius_km))
     found = candidates.join(places, ["iso3", "mkt_name"], "left").groupBy(
         "iso3", "mkt_name", "market_id", "survey_market", "country_code").agg(near.alias("near"))
     mapped = market_map.select(F.col("modelled_market").alias("mkt_name"), "survey_market", F.lit(True).alias("in_map")).distinct()

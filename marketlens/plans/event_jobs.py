@@ -276,47 +276,12 @@ events AS (
 
 LOADED_EVENTS_SQL = "WITH " + LOADED_EVENTS_CTES
 
-# Distance of each located event to each located market, the radius join stated as a cross join.
-EVENT_DISTANCE_CTE = """
-, distances AS (
-    SELECT m.market_id, e.*,
-           6371 * 2 * asin(sqrt(least(
-               pow(sin(radians(e.latitude - m.latitude) / 2), 2)
-               + cos(radians(m.latitude)) * cos(radians(e.latitude))
-                 * pow(sin(radians(e.longitude - m.longitude) / 2), 2), 1))) AS distance_km
-    FROM events e CROSS JOIN market_catalog m
-    WHERE e.latitude IS NOT NULL AND e.longitude IS NOT NULL AND m.latitude IS NOT NULL
-      AND m.longitude IS NOT NULL
-)
-"""
-
-EVENTS_NEAR_MARKETS_SQL = LOADED_EVENTS_SQL + EVENT_DISTANCE_CTE + """
-SELECT market_id, event_id_cnty, event_date, distance_km FROM distances WHERE distance_km <= 25.0
-"""
-
 NORMALIZE_EVENTS_SQL = """
 WITH raw AS (SELECT pull_id, page, generate_subscripts(data, 1) AS position, unnest(data) AS e FROM event_pages)
 SELECT * FROM (SELECT """ + TYPED_EVENT_COLUMNS + """ FROM raw)
 WHERE event_id_cnty IS NOT NULL AND event_id_cnty <> '' AND event_date IS NOT NULL
 """
 
-CONFLICT_PRICE_PANEL_SQL = price_jobs.PRICE_PANEL_SQL + ", " + LOADED_EVENTS_CTES + EVENT_DISTANCE_CTE + """
-, rollup AS (
-    SELECT market_id, last_day(event_date) AS period_date,
-           count(*) FILTER (WHERE violent) AS violent_events, sum(fatalities) AS fatalities,
-           count(*) FILTER (WHERE protest_blockade) AS protest_blockade, count(*) AS event_total
-    FROM distances WHERE distance_km <= 25.0 GROUP BY 1, 2
-)
-SELECT p.market_id, p.product, p.product_source, p.unit, p.price_type, p.period_date,
-       p.common_unit_price, p.common_currency_price,
-       CAST(COALESCE(r.violent_events, 0) AS BIGINT) AS violent_events,
-       CAST(COALESCE(r.fatalities, 0) AS BIGINT) AS fatalities,
-       CAST(COALESCE(r.protest_blockade, 0) AS BIGINT) AS protest_blockade,
-       CAST(COALESCE(r.event_total, 0) AS BIGINT) AS event_total
-FROM panel p LEFT JOIN rollup r ON p.market_id = r.market_id AND p.period_date = r.period_date
-WHERE isfinite(p.common_unit_price)
-"""
-
 NATIONAL_EVENT_FEATURES_SQL = LOADED_EVENTS_SQL + """
 SELECT last_day(event_date) AS period_date, CAST(count(*) FILTER (WHERE violent) AS BIGINT) AS violent_events,
        CAST(sum(fatalities) AS BIGINT) AS fatalities,
@@ -325,25 +290,6 @@ SELECT last_day(event_date) AS period_date, CAST(count(*) FILTER (WHERE violent)
 FROM events GROUP BY 1
 """
 
-MARKET_EVENT_FEATURES_SQL = LOADED_EVENTS_SQL + """
-, pairs AS (
-    SELECT m.market_id, e.*
-    FROM events e CROSS JOIN market_catalog m
-    WHERE e.latitude IS NOT NULL AND e.longitude IS NOT NULL AND m.latitude IS NOT NULL
-      AND m.longitude IS NOT NULL
-      AND 6371 * 2 * asin(sqrt(least(
-            pow(sin(radians(e.latitude - m.latitude) / 2), 2)
-            + cos(radians(m.latitude)) * cos(radians(e.latitude))
-              * pow(sin(radians(e.longitude - m.longitude) / 2), 2), 1))) <= 25.0
-)
-SELECT market_id, last_day(event_date) AS period_date, 25.0::DOUBLE AS radius_km,
-       CAST(count(*) FILTER (WHERE violent) AS BIGINT) AS violent_events,
-       CAST(sum(fatalities) AS BIGINT) AS fatalities,
-       CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT) AS protest_blockade,
-       CAST(count(*) AS BIGINT) AS event_total
-FROM pairs GROUP BY 1, 2
-"""
-
 CLASSIFY_EVENTS_SQL = LOADED_EVENTS_SQL + """
 SELECT event_id_cnty, event_date, violent, protest_blockade FROM events
 """
@@ -361,14 +307,6 @@ SELECT event_id_cnty, event_date, event_type, sub_event_type, admin1, admin2, la
 FROM events
 """
 
-EVENT_STATS_SQL = LOADED_EVENTS_SQL + EVENT_DISTANCE_CTE + """
-SELECT count(*) AS total_events, min(event_date) AS date_min, max(event_date) AS date_max,
-       (SELECT count(DISTINCT last_day(event_date)) FROM events) AS national_rows,
-       (SELECT count(*) FROM (SELECT DISTINCT market_id, last_day(event_date) FROM distances
-                              WHERE distance_km <= 25.0)) AS market_rows
-FROM events
-"""
-
 SCAN_EVENT_PAGES_SQL = """
 WITH failed AS (SELECT DISTINCT pull_id FROM event_pages WHERE NOT success),
 raw AS (
@@ -382,20 +320,6 @@ WHERE regexp_full_match(e.event_date, '\\d{4}-\\d{2}-\\d{2}')
   AND CAST(try_strptime(e.event_date, '%Y-%m-%d') AS DATE) BETWEEN DATE '2018-01-01' AND DATE '2025-06-30'
 """
 
-EVENT_FEATURES_REBUILD_SQL = LOADED_EVENTS_SQL + EVENT_DISTANCE_CTE + """
-SELECT 'national' AS scope, NULL::BIGINT AS market_id, last_day(event_date) AS period_date,
-       NULL::DOUBLE AS radius_km,
-       CAST(count(*) FILTER (WHERE violent) AS BIGINT) AS violent_events, CAST(sum(fatalities) AS BIGINT) AS fatalities,
-       CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT) AS protest_blockade,
-       CAST(count(*) AS BIGINT) AS event_total
-FROM events GROUP BY last_day(event_date)
-UNION ALL
-SELECT 'market', market_id, last_day(event_date), 25.0::DOUBLE,
-       CAST(count(*) FILTER (WHERE violent) AS BIGINT), CAST(sum(fatalities) AS BIGINT),
-       CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT), CAST(count(*) AS BIGINT)
-FROM distances WHERE distance_km <= 25.0 GROUP BY market_id, last_day(event_date)
-"""
-
 # The exported files read back: rank is the line order of the sorted file.
 EXPORT_NATIONAL_SQL = LOADED_EVENTS_SQL + """
 , national AS (
@@ -407,18 +331,3 @@ EXPORT_NATIONAL_SQL = LOADED_EVENTS_SQL + """
 )
 SELECT CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS rank, * FROM national
 """
-
-EXPORT_BY_MARKET_SQL = LOADED_EVENTS_SQL + EVENT_DISTANCE_CTE + """
-, by_market AS (
-    SELECT market_id, last_day(event_date) AS month, 25.0::DOUBLE AS radius_km,
-           CAST(count(*) FILTER (WHERE violent) AS BIGINT) AS violent_events,
-           CAST(sum(fatalities) AS BIGINT) AS fatalities,
-           CAST(count(*) FILTER (WHERE protest_blockade) AS BIGINT) AS protest_blockade,
-           CAST(count(*) AS BIGINT) AS event_total
-    FROM distances WHERE distance_km <= 25.0 GROUP BY 1, 2
-)
-SELECT CAST(row_number() OVER (ORDER BY c.name, b.month, b.market_id) AS INTEGER) AS rank,
-       c.name AS market_name, c.admin_1, b.month, b.radius_km, b.violent_events, b.fatalities,
-       b.protest_blockade, b.event_total
-FROM by_market b JOIN market_catalog c ON b.market_id = c.market_id
-"""

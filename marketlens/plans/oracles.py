@@ -57,12 +57,10 @@ def oracle_queries() -> dict[str, str]:
         "market_average_series": series_jobs.MARKET_AVERAGE_SERIES_SQL,
         "dedupe_series": series_jobs.DEDUPE_SERIES_SQL,
         "release_stats": compare_jobs.RELEASE_STATS_SQL,
-        "event_stats": event_jobs.EVENT_STATS_SQL,
         "scan_price_feed": price_jobs.SCAN_PRICE_FEED_SQL,
         "convert_units": price_jobs.CONVERT_UNITS_SQL,
         "recent_imports": price_jobs.RECENT_IMPORTS_SQL,
         "scan_event_pages": event_jobs.SCAN_EVENT_PAGES_SQL,
-        "event_features_rebuild": event_jobs.EVENT_FEATURES_REBUILD_SQL,
         "release_log": compare_jobs.RELEASE_LOG_SQL,
         "agreement_headline": compare_jobs.AGREEMENT_HEADLINE_SQL,
         "align_series": series_jobs.ALIGN_SERIES_SQL,
@@ -76,16 +74,12 @@ def oracle_queries() -> dict[str, str]:
         "shift_series": series_jobs.SHIFT_SERIES_SQL,
         "rescale_overlay": series_jobs.RESCALE_OVERLAY_SQL,
         "export_national": event_jobs.EXPORT_NATIONAL_SQL,
-        "export_by_market": event_jobs.EXPORT_BY_MARKET_SQL,
         "export_price_extract": source_jobs.EXPORT_PRICE_EXTRACT_SQL,
         "export_result_csv": source_jobs.EXPORT_RESULT_CSV_SQL,
         "scan_producer_feed": series_jobs.SCAN_PRODUCER_FEED_SQL,
         "forecast_calendar": forecast_jobs.FORECAST_CALENDAR_SQL,
         "national_event_features": event_jobs.NATIONAL_EVENT_FEATURES_SQL,
-        "market_event_features": event_jobs.MARKET_EVENT_FEATURES_SQL,
         "classify_events": event_jobs.CLASSIFY_EVENTS_SQL,
         "event_type_counts": event_jobs.EVENT_TYPE_COUNTS_SQL,
-        "events_near_markets": event_jobs.EVENTS_NEAR_MARKETS_SQL,
         "normalize_events": event_jobs.NORMALIZE_EVENTS_SQL,
-        "conflict_price_panel": event_jobs.CONFLICT_PRICE_PANEL_SQL,
     }

@@ -15,7 +15,7 @@ MARKET_MONTHS_SQL = """
 WITH surveyed AS (
     SELECT market_id, period_date, count(*) AS observations, avg(common_currency_price) AS mean_price_usd
     FROM price_observations
-    WHERE period_date >= :since AND NOT isnan(common_currency_price)
+    WHERE period_date >= :since AND common_currency_price IS NOT NULL AND NOT isnan(common_currency_price)
     GROUP BY market_id, period_date
 ), modelled AS (
     SELECT lower(mkt_name) AS name, last_day(price_date) AS period_date, count(*) AS modelled_prices

@@ -213,10 +213,6 @@ def as_date(v) -> date | None:
     return datetime.strptime(str(v), "%Y-%m-%d").date()
 
 
-def literal_df(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 

@@ -104,5 +104,5 @@ def write_named_csv(rows: DataFrame, folder: str, path_col: str = "path") -> Dat
         if out is not None:
             yield finish()
 
-    lines = rows.select(F.col(path_col).alias("path"), F.to_csv(F.struct(*columns), TEXT_AS_STORED).alias("line"))
+    lines = rows.select(F.col(path_col).alias("path"), F.to_csv(F.struct(*columns), {**TEXT_AS_STORED, "escape": '"'}).alias("line"))
     return lines.repartition("path").sortWithinPartitions("path").mapInArrow(write, "path string, rows long")

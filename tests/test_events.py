@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import calendar
+import math
+from collections import defaultdict
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import haversine_km
 from marketlens.operators import events as E
+from marketlens.plans import event_jobs, price_jobs
 from marketlens.sources.tables import EVENT_PAGES_SCHEMA, MARKET_CATALOG_SCHEMA
 
 
@@ -98,3 +102,88 @@ def test_national_features_count_events_without_coordinates(spark):
     events = _events(spark, [(None, None), (18.5, -72.3)])
     row = E.national_features(events).first()
     assert (row["event_total"], row["violent_events"], row["fatalities"]) == (2, 2, 2)
+
+
+VIOLENT = {"Battles", "Explosions/Remote violence", "Violence against civilians"}
+
+
+def _month_end(day):
+    return date(day.year, day.month, calendar.monthrange(day.year, day.month)[1])
+
+
+def _kilometres(a, b):
+    """Great-circle distance of two (latitude, longitude) from the angle between their vectors."""
+    (x, u), (y, v) = (tuple(map(math.radians, place)) for place in (a, b))
+    one, two = ((math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)) for lat, lon in ((x, u), (y, v)))
+    return 6371 * 2 * math.asin(min(1.0, math.dist(one, two) / 2))
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def exposure(spark, data_root, request):
+    """The folder, its events, markets and every pair of them within 25 km."""
+    path = f"{data_root}/{request.param}"
+    events = [(event, (event.latitude, event.longitude)) for event in event_jobs.loaded_events(spark, path).collect()]
+    markets = [(row, (row.latitude, row.longitude)) for row in spark.read.parquet(f"{path}/market_catalog.parquet").collect()]
+    pairs = [(market, event, _kilometres(here, there)) for market, here in markets for event, there in events if None not in here + there]
+    return path, [event for event, _ in events], [market for market, _ in markets], [pair for pair in pairs if pair[2] <= 25.0]
+
+
+def _counts(rows):
+    """Violent events, deaths, protests or blockades, and all events, by the first two fields."""
+    out = defaultdict(lambda: [0, 0, 0, 0])
+    for key, event in rows:
+        kind, sub = (event.event_type or "").strip(), (event.sub_event_type or "").lower()
+        counts = out[key, _month_end(event.event_date)]
+        for k, add in enumerate((kind in VIOLENT, event.fatalities, kind in ("Protests", "Riots") or "blockade" in sub or "roadblock" in sub, 1)):
+            counts[k] += int(add)
+    return {key: tuple(counts) for key, counts in out.items()}
+
+
+def test_exposure_jobs_equal_brute_force(spark, exposure):
+    path, events, markets, pairs = exposure
+    found = {(row.market_id, row.event_id_cnty): (row.event_date, row.distance_km) for row in event_jobs.events_near_markets(spark, path).collect()}
+    assert found == {(market.market_id, event.event_id_cnty): (event.event_date, pytest.approx(km, abs=1e-6)) for market, event, km in pairs}
+    by_market, national = _counts((market.market_id, event) for market, event, _ in pairs), _counts((None, event) for event in events)
+    measures = lambda row: tuple(row[name] for name in E.MEASURES)
+    assert {(row.market_id, row.period_date): measures(row) for row in event_jobs.market_event_features(spark, path).collect()} == by_market
+    rebuilt = event_jobs.event_features_rebuild(spark, path).collect()
+    assert {(row.market_id, row.period_date): measures(row) for row in rebuilt} == {**by_market, **national}
+    assert {(row.scope, row.market_id is None, row.radius_km) for row in rebuilt} == {("national", True, None), ("market", False, 25.0)}
+    stats = event_jobs.event_stats(spark, path).first()
+    days = [event.event_date for event in events]
+    assert tuple(stats) == (len(events), min(days), max(days), len(national), len(by_market))
+
+    catalog = {market.market_id: market for market in markets}
+    lines = sorted((catalog[market].name, month, market, catalog[market].admin_1, counts) for (market, month), counts in by_market.items())
+    exported = sorted(event_jobs.export_by_market(spark, path).collect(), key=lambda row: row["rank"])
+    assert [(row["rank"], row.market_name, row.admin_1, row.month, measures(row)) for row in exported] == [
+        (k, name, admin, month, counts) for k, (name, month, _, admin, counts) in enumerate(lines, 1)]
+
+    prices = [row for row in price_jobs.price_feed_load(spark, path).collect() if row.common_unit_price is not None and math.isfinite(row.common_unit_price)]
+    panel = event_jobs.conflict_price_panel(spark, path).collect()
+    key = lambda row: (row.market_id, row.product, row.product_source, row.unit, row.price_type, row.period_date, row.common_unit_price)
+    assert {key(row): measures(row) for row in panel} == {key(row): by_market.get((row.market_id, row.period_date), (0, 0, 0, 0)) for row in prices}
+    assert len(panel) == len(prices)
+
+
+def test_countries_count_each_event_once(spark, exposure):
+    path, _, markets, pairs = exposure
+    countries = {market.market_id: market.country_code for market in markets}
+    near = {(market.country_code, event.event_id_cnty): event for market, event, _ in pairs}
+    conflict = _counts((country, event) for (country, _), event in near.items())
+    prices = defaultdict(list)
+    for row in price_jobs.price_feed_load(spark, path).collect():
+        if row.market_id in countries and row.common_currency_price is not None and math.isfinite(row.common_currency_price):
+            prices[countries[row.market_id], row.product, row.period_date].append(row)
+    found = event_jobs.country_price_conflict_panel(spark, path).collect()
+    assert {tuple(row)[:3]: tuple(row)[3:] for row in found} == {
+        key: (pytest.approx(sum(row.common_currency_price for row in rows) / len(rows)), len({row.market_id for row in rows}),
+              *conflict.get((key[0], key[2]), (0, 0, 0, 0))) for key, rows in prices.items()}
+    assert len(near) < len(pairs) or len(countries) == len(set(countries.values()))
+
+
+def test_an_event_near_a_border_counts_for_both_countries(spark):
+    rows = [(1, "F1", "A", "A", None, "XA", 10.0, 20.0), (2, "F2", "B", "A", None, "XA", 10.05, 20.0), (3, "F3", "C", "A", None, "XB", 10.1, 20.0)]
+    markets, events = spark.createDataFrame(rows, MARKET_CATALOG_SCHEMA), _events(spark, [(10.05, 20.0), (9.8, 20.0), (None, None)])
+    found = {row.country_code: row.event_total for row in E.country_features(E.events_near_markets(events, markets), markets).collect()}
+    assert found == {"XA": 2, "XB": 1}
