@@ -262,7 +262,7 @@ ranked AS (
         ORDER BY pull_id DESC, page DESC, position DESC, event_date DESC NULLS LAST, event_type DESC NULLS LAST,
                  sub_event_type DESC NULLS LAST, admin1 DESC NULLS LAST, admin2 DESC NULLS LAST,
                  latitude DESC NULLS LAST, longitude DESC NULLS LAST, fatalities DESC NULLS LAST) AS rn
-    FROM typed WHERE event_id_cnty IS NOT NULL AND event_id_cnty <> '' AND event_date IS NOT NULL
+    FROM typed WHERE event_id_cnty IS NOT NULL AND event_date IS NOT NULL
 ),
 events AS (
     SELECT *,

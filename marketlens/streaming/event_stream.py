@@ -44,7 +44,7 @@ def merge_micro_batch(pages: DataFrame, epoch: int, root: str, markets: DataFram
     spark = pages.sparkSession
     staged_dir = _epoch_dir(root, "staged", epoch)
     failed_dir = _epoch_dir(root, "failed", epoch)
-    _write_once(E.normalize_events(E.flatten_pages(pages)), staged_dir)
+    _write_once(E.loadable_events(E.flatten_pages(pages)), staged_dir)
     _write_once(E.failed_pulls(pages).select("pull_id", "error"), failed_dir)
 
     events_dir = f"{root}/events"
