@@ -159,7 +159,8 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
         F.first("parity").alias("parity")), f"{work}/points")
     placed = points.select("node", "n", F.posexplode("regions").alias("at", "region"))
     shared = placed.groupBy("region").agg(F.count("*").alias("texts"), F.min(F.struct("at", "node", "n")).alias("pivot")).where("texts > 1")
-    regions = cut_lineage(placed.join(shared.select("region", "pivot"), "region"), f"{work}/regions")
+    # Both sides grow with the corpus, so neither is sent to every task, also where a small corpus would allow it.
+    regions = cut_lineage(placed.join(shared.select("region", "pivot").hint("merge"), "region"), f"{work}/regions")
 
     first = regions.select(F.struct("node", "n", "at").alias("x"), F.struct("pivot.*").alias("y"))
     pairs = first.where((F.col("x.node") != F.col("y.node")) & _near(percent, "x", "y")).select(
