@@ -9,8 +9,9 @@ enough only within distance ``(1 - s) / (1 + s) * (n + m)`` of each other.
    ones for as long as the shingles passed over leave room for a partner there
    (the triangle inequality's window). Two similar texts meet in a region.
 2. Within a region the text nearest to the pivot becomes the next pivot. The
-   others are compared with it alone; those that link are one component and
-   need no comparison with each other, however many near copies there are.
+   others are compared with it alone, first by small projections; those that
+   link are one component and need no comparison with each other, however many
+   near copies there are.
 3. Regions that still hold several components are joined again, between
    components only, inside the windows of both their region distances and
    their distances in a small projection, which never exceed the true ones.
@@ -103,6 +104,12 @@ def _near(percent: int, a: str, b: str) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((at + to) * (100 + percent) <= (100 - percent) * (n + m))
 
 
+def _apart(percent: int, x: Column, y: Column) -> Column:
+    """Projections that leave two points room to be similar: they are never further apart than the points."""
+    apart = sum((F.bit_count(x["parity"][k].bitwiseXOR(y["parity"][k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    return apart * (100 + percent) <= (100 - percent) * (x["n"] + y["n"])
+
+
 def _linked(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets are similar enough.
 
@@ -164,6 +171,10 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     first = regions.select(F.struct("node", "n", "at").alias("x"), F.struct("pivot.*").alias("y"))
     pairs = first.where((F.col("x.node") != F.col("y.node")) & _near(percent, "x", "y")).select(
         F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    # Most texts that share a rare shingle share little else; their small projections tell before whole sets are read.
+    for name in ("a", "b"):
+        pairs = pairs.join(points.select(F.col("node").alias(name), F.struct("n", "parity").alias(f"point_{name}")), name)
+    pairs = pairs.where(_apart(percent, F.col("point_a"), F.col("point_b"))).select("a", "b")
     links = cut_lineage(_linked(texts, cut_lineage(pairs, f"{work}/pivot-pairs"), words, percent), f"{work}/pivot-links")
     found = connected_components(links)
 
@@ -171,10 +182,10 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
         "region", "node", "n", "at", F.coalesce("component_id", "node").alias("component"))
     mixed = labelled.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("region")
     open_rows = cut_lineage(labelled.join(mixed, "region").join(points.select("node", "parity"), "node"), f"{work}/open")
-    apart = sum((F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    x, y = (F.struct(f"{side}.n", f"{side}.parity") for side in "xy")
     pairs = open_rows.alias("x").join(open_rows.alias("y"), (
         (F.col("x.region") == F.col("y.region")) & (F.col("x.node") > F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-        & _near(percent, "x", "y") & (apart * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
+        & _near(percent, "x", "y") & _apart(percent, x, y)
     )).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = _linked(texts, cut_lineage(pairs, f"{work}/window-pairs"), words, percent)
     found = connected_components(links.unionAll(more))
