@@ -159,11 +159,14 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     work = new_work_dir(spark, "ngram-join")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = cut_lineage(_signatures(texts, words, percent), f"{work}/signatures")
-    members = signed.select("doc_id", "n", "key")
+    members = cut_lineage(signed.select("doc_id", "n", "key"), f"{work}/members")
     # Equal sets are one point, named by its smallest id.
     points = cut_lineage(signed.where("n > 0 and doc_id is not null").groupBy("key").agg(
         F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("regions").alias("regions"),
         F.first("parity").alias("parity")), f"{work}/points")
+    # This call wrote the signatures, and nothing reads them any more.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{work}/signatures")
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
     placed = points.select("node", "n", F.posexplode("regions").alias("at", "region"))
     shared = placed.groupBy("region").agg(F.count("*").alias("texts"), F.min(F.struct("at", "node", "n")).alias("pivot")).where("texts > 1")
     regions = cut_lineage(placed.join(shared.select("region", "pivot"), "region"), f"{work}/regions")
