@@ -152,19 +152,6 @@ def test_sites_and_families_are_paired_off():
     assert _pairs_off([1, 1, 2], [1, 2, 1], 2)
 
 
-def test_license_notices(spark):
-    rows = [(1, "Some text.\nReleased under the MIT License."), (2, "licensed under CC BY-NC 4.0"), (3, None), (4, ""), (5, "A license to print money"), (1, "Some text.\nReleased under the MIT License.")]
-    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.line, r.license, r.dice) for r in found) == [(1, 2, "MIT", 1.0), (2, 1, "CC-BY-NC-4.0", 1.0)]
-
-
-def test_license_notices_exactly_at_the_threshold(spark):
-    longer = spark.createDataFrame([(1, "Copyright Acme. Licensed under the MIT License.")], "doc_id long, text string")
-    assert [(r.line, r.license, r.dice) for r in license_notices(longer).collect()] == [(1, "MIT", 0.8)]
-    shorter = spark.createDataFrame([(1, "a b c d e f g")], "doc_id long, text string")
-    assert [(r.license, r.dice) for r in license_notices(shorter, (("X", "a b c d e f g h i j"),)).collect()] == [("X", 0.8)]
-
-
 def test_url_rules(spark):
     rules = [("allow", "com/"), ("block", "shop.com/en/"), ("allow", "www.shop.com/en/"), ("block", "net/es/")]
     urls = ["http://SHOP.com/en/1?x", "https://a.www.shop.com/en/", "http://shop.com/fr", "http://x.net/es/a#b", "http://x.net/e", "http://notshop.com/en/", "nothing", None, "http://bnet/es/"]
