@@ -2,10 +2,11 @@
 
 Markup decides where it can: what stands in an article is kept whole, also when
 other pages repeat it, and what is marked as navigation, notice, advert or the
-like is dropped. Text that markup leaves open is judged by its host's suffix
-array. The words outside articles form one stream per page; all suffixes of the
-host's streams are sorted by their first words, and neighbours from different
-pages that agree for long enough are boilerplate. Only unique runs are kept.
+like is dropped. Text that markup leaves open is judged by repetition within its
+host. The words outside articles form one stream per page, and every stretch of
+a few words that pages with different main texts share is a repeated run. A
+block is boilerplate when such runs cover all of it; all other blocks stay
+whole, whatever phrases they have in common with other pages.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from marketlens.llm.url_filter import split_url
 from marketlens.session import cut_lineage, new_work_dir
 
-#: Words that suffixes must share to count as repeated.
+#: Words in a row that pages must share for a repeated run.
 RUN = 6
 ARTICLE, OPEN, FURNITURE = 0, 1, 2
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
@@ -29,11 +30,20 @@ _RAW = frozenset("script style noscript template textarea title svg iframe".spli
 _SIDE = frozenset("head nav footer aside form menu dialog button select".split())
 _MARKED = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies footer menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe""".split())
+#: Words that add nothing to a marked class name, as in "site-footer" or "nav-bar".
+_PLAIN = frozenset("area bar block bottom box container global inner item items left links list main outer page primary right row section site slot top unit wrap wrapper".split())
 _BLOCKS = frozenset("""address article aside blockquote body dd details div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr
     li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+def _marked(attributes: str) -> bool:
+    """Whether a class, id or role names something beside the main text. Each name counts as a whole: "ad-free" is no advert."""
+    names = [name for value in _NAMES.findall(attributes) for name in value.strip("\"'").lower().split()]
+    parts = [{w for w in re.split(r"[-_]+", name) if w} - _PLAIN for name in names]
+    return any(x and x <= _MARKED for x in parts)
+
+
 def page_blocks(page: str | None) -> list[tuple[str, int]]:
     """The page's text blocks in order, each with the part of the page it stands in."""
     page = page or ""
@@ -71,8 +81,8 @@ def page_blocks(page: str | None) -> list[tuple[str, int]]:
         if main:
             article, side = max(0, article + (-1 if ends else 1)), ""
         elif not ends and name not in _VOID:
-            marks = {w for x in _NAMES.findall(match[3] or match[6] or "") for w in re.split(r"[^a-z]+", x.lower())} if "=" in (match[3] or match[6] or "") else set()
-            if name in _SIDE or name == "header" and not article or marks & _MARKED and name not in ("html", "body"):
+            attributes = match[3] or match[6] or ""
+            if name in _SIDE or name == "header" and not article or "=" in attributes and name not in ("html", "body") and _marked(attributes):
                 close()
                 side, depth = name, 1
     text.append(html.unescape(page[at:]))
@@ -89,18 +99,34 @@ def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "undecided": [any(p == OPEN for _, p in x) for x in blocks]})
 
 
-def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The first words of every suffix of the text outside a page's articles."""
+def _beside(texts: list[str], parts: list[int]) -> list[tuple[str | None, str | None]]:
+    """For every block, the two longest others of the page's text; none if the block itself is the longest.
+
+    They tell what the block stands beside: an edited copy of an article mostly
+    has at least one of them unchanged.
+    """
+    order = sorted((k for k, part in enumerate(parts) if part != FURNITURE), key=lambda k: -len(texts[k]))[:3]
+    found = []
+    for k, text in enumerate(texts):
+        others = [texts[i] for i in order if i != k][:2]
+        found.append((others[0], others[-1]) if others and len(others[0]) > len(text) else (None, None))
+    return found
+
+
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every stretch of ``RUN`` words outside a page's articles, with its place and what its first block stands beside."""
     for batch in batches:
         rows = []
-        for page, host, texts, parts, undecided in batch.itertuples(index=False):
-            words = [w for text, part in zip(texts, parts) if part != ARTICLE for w in text.split()]
-            rows += [(host, " ".join(words[k : k + RUN]), page, k, undecided) for k in range(len(words) - RUN + 1)]
-        yield pd.DataFrame(rows, columns=["host", "suffix", "page_id", "place", "undecided"])
+        for row, host, texts, parts, undecided in batch.itertuples(index=False):
+            blocks = [(text.split(), beside) for text, part, beside in zip(texts, parts, _beside(texts, parts)) if part != ARTICLE]
+            words = [w for own, _ in blocks for w in own]
+            beside = [x for own, x in blocks for _ in own]
+            rows += [(host, " ".join(words[k : k + RUN]), *beside[k], row, k, undecided) for k in range(len(words) - RUN + 1)]
+        yield pd.DataFrame(rows, columns=["host", "run", "first", "second", "row", "place", "undecided"])
 
 
 def _unique(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pages with their undecided blocks cut down to the words that no repeated suffix covers."""
+    """Pages without the undecided blocks that repeated runs cover."""
     for batch in batches:
         out = []
         for texts, parts, places in zip(batch["texts"], batch["parts"], batch["places"]):
@@ -110,10 +136,10 @@ def _unique(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if part == ARTICLE:
                     kept.append(text)
                     continue
-                words = text.split()
-                if part == OPEN and (left := [w for k, w in enumerate(words, at) if k not in covered]):
-                    kept.append(" ".join(left))
-                at += len(words)
+                end = at + len(text.split())
+                if part == OPEN and not all(k in covered for k in range(at, end)):
+                    kept.append(text)
+                at = end
             out.append("\n\n".join(kept))
         yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": out})
 
@@ -123,20 +149,23 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Blocks are joined in page order by an empty line; white space within a
     block is one space, and character references are decoded. Null, empty and
-    textless pages have an empty text. Pages without a host share one. Rows that repeat a page id are
-    kept, and count as one page where repetition is judged.
+    textless pages have an empty text. Pages without a host share one. Rows that
+    repeat a page id are kept, each with its own text.
     """
     work = new_work_dir(pages.sparkSession, "main-text")
     source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"))
-    parsed = cut_lineage(source.mapInPandas(_parsed, "page_id long, url string, host string, texts array<string>, parts array<int>, undecided boolean"), f"{work}/blocks")
-    suffixes = parsed.select("page_id", "host", "texts", "parts", "undecided").mapInPandas(
-        _suffixes, "host string, suffix string, page_id long, place int, undecided boolean").select(
-        F.xxhash64("host", "suffix").alias("suffix"), "page_id", "place", "undecided")
-    repeated = suffixes.groupBy("suffix").agg(F.min("page_id").alias("low"), F.max("page_id").alias("high"), F.max("undecided").alias("undecided")).where(
-        "undecided and low < high").select("suffix")
-    covered = suffixes.where("undecided").join(repeated, "suffix").groupBy("page_id").agg(F.collect_set("place").alias("places"))
-    columns = ["page_id", "url", "texts", "parts"]
+    parsed = source.mapInPandas(_parsed, "page_id long, url string, host string, texts array<string>, parts array<int>, undecided boolean")
+    parsed = cut_lineage(parsed.withColumn("row", F.monotonically_increasing_id()), f"{work}/blocks")
+    # Only hosts that have undecided text need their runs.
+    hosts = parsed.where("undecided").select("host").distinct()
+    runs = parsed.join(hosts, "host", "left_semi").select("row", "host", "texts", "parts", "undecided").mapInPandas(
+        _runs, "host string, run string, first string, second string, row long, place int, undecided boolean").select(
+        F.xxhash64("host", "run").alias("run"), *(F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) for c in ("first", "second")), "row", "place", "undecided")
+    # Pages with copies of one article stand mostly beside the same texts, even where some copies are edited.
+    pages_with, differing = F.count("first"), F.least(F.approx_count_distinct("first"), F.approx_count_distinct("second"))
+    repeated = runs.groupBy("run").agg(pages_with.alias("pages"), differing.alias("differing")).where("differing > 1 and 2 * differing > pages").select("run")
+    covered = runs.where("undecided").join(repeated, "run").groupBy("row").agg(F.collect_set("place").alias("places"))
     plain = parsed.where("not undecided").select("page_id", "url", F.array_join(F.transform(
         F.filter(F.arrays_zip("texts", "parts"), lambda x: x["parts"] == ARTICLE), lambda x: x["texts"]), "\n\n").alias("text"))
-    judged = parsed.where("undecided").select(*columns).join(covered, "page_id", "left").mapInPandas(_unique, "page_id long, url string, text string")
+    judged = parsed.where("undecided").select("row", "page_id", "url", "texts", "parts").join(covered, "row", "left").mapInPandas(_unique, "page_id long, url string, text string")
     return plain.unionByName(judged).withColumn("n_chars", F.length("text").cast("long"))

@@ -81,13 +81,22 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
+def _pairs_of(wording: str) -> tuple[int, list[str]]:
+    """A template's number of words, and its distinct word pairs."""
+    words = re.findall(r"[^\W_]+", wording.lower())
+    return len(words), list(dict.fromkeys(" ".join(x) for x in zip(words, words[1:])))
+
+
+def _list(pairs: list[str]) -> Column:
+    return F.split(F.lit("|".join(pairs)), "\\|")
+
+
 def _template(license: str, wording: str, threshold: float) -> Column:
-    """The template's number of words, its distinct word pairs, and how many of them any likeness shares at least."""
-    words = [w for w in re.split(r"[\W_]+", wording.lower()) if w]
-    pairs = list(dict.fromkeys(" ".join(x) for x in zip(words, words[1:])))
+    """The template with the least number of its pairs that any like stretch has."""
+    words, pairs = _pairs_of(wording)
     # Shared pairs are at most all of the stretch's own. A little less than the exact bound, which rounding could raise.
     least = max(1, math.ceil(threshold / (2 - threshold) * len(pairs) - 1e-9))
-    return F.struct(F.lit(license).alias("license"), F.lit(len(words)).alias("words"), F.split(F.lit("|".join(pairs)), "\\|").alias("pairs"), F.lit(least).alias("least"))
+    return F.struct(F.lit(license).alias("license"), F.lit(words).alias("words"), _list(pairs).alias("pairs"), F.lit(least).alias("least"))
 
 
 def _alike(pairs: Column, template: Column, threshold: float) -> Column:
@@ -124,18 +133,20 @@ def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
     of equal ones the most similar, then the first. Texts that are null, empty or
     without notices give no rows. Repeated rows of ``docs`` give theirs each.
     """
-    known = F.array(*(_template(*t, threshold) for t in templates if len(re.findall(r"[^\W_]+", t[1])) > 1))
-    every = F.array_distinct(F.flatten(F.transform(known, lambda t: t["pairs"])))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), _words(F.col(text_col).cast("string")).alias("words"))
-    rows = rows.where(F.size("words") > 1).withColumn("pairs", F.zip_with(
-        F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat_ws(" ", a, b)))
-    rows = rows.withColumn("shared", F.array_intersect("pairs", every))
+    templates = [t for t in templates if _pairs_of(t[1])[1]]
+    known = F.array(*(_template(*t, threshold) for t in templates))
+    every = _list(list(dict.fromkeys(p for _, wording in templates for p in _pairs_of(wording)[1])))
+    count = F.greatest(F.size("words") - 1, F.lit(0))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(_words(F.col(text_col).cast("string")), F.array().cast("array<string>")).alias("words"))
+    rows = rows.select("*", F.zip_with(F.slice("words", 1, count), F.slice("words", 2, count), lambda a, b: F.concat_ws(" ", a, b)).alias("pairs"))
+    # The row number stands beside the costly columns: filters can't move below it and compute those again.
+    rows = rows.select("*", F.array_intersect("pairs", every).alias("shared"), F.monotonically_increasing_id().alias("row"))
     rows = rows.withColumn("near", F.filter(known, lambda t: (F.size("shared") >= t["least"]) & (F.size(F.array_intersect("shared", t["pairs"])) >= t["least"])))
     found = F.flatten(F.transform("near", lambda t: _alike(F.col("pairs"), t, threshold)))
     found = F.transform(found, lambda x: x.withField("notice", F.array_join(F.slice("words", x["start"] + 1, x["end"] - x["start"]), " ")))
     found = rows.where(F.size("near") > 0).select("row", "doc_id", F.explode(found).alias("x")).select("row", "doc_id", "x.*")
     # Whatever reaches into a stretch begins within the longest template's length of it.
-    longest = max((len(re.findall(r"[^\W_]+", wording)) for _, wording in templates), default=0)
+    longest = max(_pairs_of(wording)[0] for _, wording in templates)
     rank = F.struct(F.col("shared"), F.col("dice"), (-F.col("start")).alias("early"), F.col("license"), F.col("end"))
     around = Window.partitionBy("row").orderBy("start").rangeBetween(-longest, longest)
     found = found.withColumn("rank", rank).withColumn("others", F.collect_set("rank").over(around))

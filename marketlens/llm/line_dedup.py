@@ -91,7 +91,9 @@ def _without(text: pd.Series, lines: pd.Series) -> pd.Series:
             keep = np.ones(len(data), bool)
             for a, b in zip(starts[np.isin(hashes, drop)].tolist(), ends[np.isin(hashes, drop)].tolist()):
                 keep[a : b + 1] = False  # with its line feed
-            out.iloc[k] = data[keep].tobytes().decode().rstrip("\n")
+            left = data[keep].tobytes().decode()
+            # A last line without a line feed of its own takes the one before it along.
+            out.iloc[k] = left[:-1] if left.endswith("\n") and not keep[-1] and not body.endswith("\n") else left
     return out
 
 
@@ -177,6 +179,6 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, id_col: str = "doc
     lines = cut_lineage(_lines(docs.select(F.col(id_col).cast("string"), F.col(site_col).cast("string"), F.col(text_col).cast("string"))), f"{work}/lines")
     shared = cut_lineage(boilerplate_lines(lines, min_sites), f"{work}/boilerplate")
     # Whether a line is boilerplate doesn't depend on the document, so rows that share an id can share the list.
-    drops = lines.join(shared, "line").groupBy("doc").agg(F.collect_set("line").alias("__drop"))
-    joined = docs.join(drops, F.col(id_col).cast("string").eqNullSafe(F.col("doc")), "left")
+    drops = lines.join(shared, "line").groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("line").alias("__drop"))
+    joined = docs.join(drops, F.col(id_col).cast("string").eqNullSafe(F.col("__doc")), "left")
     return joined.select(*(_without(F.col(text_col), F.col("__drop")).alias(c) if c == text_col else docs[c] for c in docs.columns))

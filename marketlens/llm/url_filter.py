@@ -110,8 +110,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str
     ``rules`` are (verdict, host and path), such as ``("block", "example.com/en/")``.
     A rule fits its host and all subdomains where the URL's path starts with
     the rule's. URLs without a fitting rule, null ones included, have a null
-    rule and the verdict ``default``.
+    rule and the verdict ``default``. A rule may be repeated, but one that is both
+    allowed and blocked is an error.
     """
+    rules = list(dict.fromkeys(rules))
+    if contradictory := sorted({rule for verdict, rule in rules if verdict == "allow"} & {rule for verdict, rule in rules if verdict == "block"}):
+        raise ValueError(f"rules both allowed and blocked: {', '.join(contradictory)}")
     spark = pages.sparkSession
     lengths = sorted({len(rule) - len(rule.partition("/")[0]) for _, rule in rules})
     names = {verdict: [rule for v, rule in rules if v == verdict] for verdict in ("allow", "block")}

@@ -27,17 +27,18 @@ WARC, INDEX = "archive/data.warc.gz", "indexes/index.jsonl.gz"
 _DATE = "2000-01-01T00:00:00Z"
 #: Compressed record bytes that one reading task takes at a time.
 READ_BYTES = 8 << 20
+_PARTS = 32
 
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """A response, or a revisit with the HTTP headers alone where the payload is another record's."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {_DATE}",
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {_DATE}",
              f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", f"Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url:
         lines.append("WARC-Target-URI: " + "".join(url.split()))
@@ -90,13 +91,18 @@ def write_packages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, id
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with
     the smallest id is the response and the others revisit it. Null HTML is an
-    empty payload. Page ids are taken to be unique.
+    empty payload. Every row gives one record, whether its id is repeated or
+    null; a record without an id is never one that others revisit.
     """
     source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
-    keys = source.select("page_id", F.unhex(F.sha1(F.encode("html", "UTF-8"))).alias("digest"), F.octet_length("html").alias("size")).where(F.col("size") >= min_revisit_bytes)
-    first = keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("pages")).where("pages > 1").select("digest", "first")
-    revisits = keys.join(first, "digest").where("page_id <> first").select("page_id", "first")
-    rows = source.join(revisits, "page_id", "left").select("page_id", "url", "html", "first")
+    source = source.withColumn("digest", F.unhex(F.sha1(F.encode("html", "UTF-8")))).withColumn("size", F.octet_length("html"))
+    first = source.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    # Copies of one payload may be a large part of all pages, so they are joined in several parts.
+    first = first.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    source = source.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(_PARTS)).cast("int"))
+    # Rows that repeat the response's id are responses as well: a record can't revisit itself.
+    refers_to = F.when((F.col("size") >= min_revisit_bytes) & ~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
+    rows = source.join(first, ["digest", "part"], "left").select("page_id", "url", "html", refers_to.alias("first"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = None
@@ -148,7 +154,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     digest, kind = warc["warc-payload-digest"].removeprefix("sha1:"), warc["warc-type"]
                     if kind == "response" and payload_digest(payload) != digest:
                         raise ValueError(f"damaged record {warc['warc-record-id']} in {address}")
-                    number = [int(x[len("<urn:page:") : -1]) if x else None for x in (warc["warc-record-id"], warc.get("warc-refers-to"))]
+                    number = [int(x[len("<urn:page:") : -1]) if x and x != "<urn:page:>" else None for x in (warc["warc-record-id"], warc.get("warc-refers-to"))]
                     rows.append({"page_id": number[0], "payload_bytes": int(http["content-length"]), "payload_digest": digest, "record_type": kind, "refers_to": number[1]})
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]))
 

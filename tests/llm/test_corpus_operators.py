@@ -145,6 +145,15 @@ def test_long_shared_lines_go_from_unrelated_texts_and_copies_keep_theirs(spark)
     assert [r.doc_id for r in found.collect() if r.text != r.expected] == []
 
 
+def test_only_shared_lines_go(spark):
+    # Made-up texts; the table has columns with the names of the operator's own.
+    own = "word{0}a word{0}b word{0}c word{0}d word{0}e word{0}f"
+    forms = [("{s}\n\n{o}\n\n", "\n{o}\n\n"), ("{o}\n\n{s}", "{o}\n"), ("{o}\n{s}\n", "{o}\n"), ("\n{o}\n{s}\n\n\n", "\n{o}\n\n\n")]
+    rows = [(k, *(form.format(s="Shared line here", o=own.format(k)) for form in forms[k % 4]), f"site{k}", k) for k in range(20)]
+    found = without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, expected string, source string, doc long"))
+    assert [(r.text, r.doc) for r in found.orderBy("doc_id").collect()] == [(r[2], r[4]) for r in rows]
+
+
 def test_sites_and_families_are_paired_off():
     # One family on ten sites and nine others on one of them are two unrelated texts of different sites, not ten.
     assert not _pairs_off([*range(10), *[0] * 9], [*[1] * 10, *range(2, 11)], 3)
@@ -160,19 +169,47 @@ def test_url_rules(spark):
     assert (found[0].host, found[0].path, found[7].host) == ("shop.com", "/en/1", "")
 
 
+def test_contradictory_url_rules_are_refused(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/x")], "page_id long, url string")
+    with pytest.raises(ValueError, match="a.com/"):
+        judge_urls(pages, [("allow", "a.com/"), ("block", "a.com/")])
+    assert judge_urls(pages, [("block", "a.com/"), ("block", "a.com/")]).first().verdict == "block"
+
+
 def test_main_text(spark):
     notice = "<div>please mind that this site keeps some records of yours</div>"
+    own = ["only here stands the long report of a river that rose in one night", "and there stands another long report on the price of bread in town"]
     pages = [
         (1, "http://a.com/1", "<nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<br>three<aside>see also</aside><p>four</article><div class='comments'>me too</div><footer>(c)</footer>"),
-        (2, "http://a.com/2", f"<body>{notice}<p>only here</p><script>x='<p>'</script>"),
-        (3, "http://a.com/3", f"<body>{notice}<p>and there</p><form>name</form>"),
+        (2, "http://a.com/2", f"<body>{notice}<p>{own[0]}</p><script>x='<p>'</script>"),
+        (3, "http://a.com/3", f"<body>{notice}<p>{own[1]}</p><form>name</form>"),
         (4, "http://b.com/", notice), (5, None, None), (6, "http://a.com/6", "<p"),
     ]
     found = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
-    assert [r.text for r in found] == ["A & B\n\none two three\n\nfour", "only here", "and there", "please mind that this site keeps some records of yours", "", ""]
+    assert [r.text for r in found] == ["A & B\n\none two three\n\nfour", *own, "please mind that this site keeps some records of yours", "", ""]
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_pages_without_article_markup_keep_their_text(spark):
+    pick = random.Random(5)
+    line = lambda n: " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+    # Made-up pages: a notice on all of them, a phrase that articles share, and an article on several pages, once with an edited paragraph.
+    notice, phrase, rows = line(9), line(8), []
+    for k in range(20):
+        rows.append([f"{line(20)} {phrase} {line(12)}", line(15), line(25)])
+    copied = [line(n) for n in (30, 24, 12, 18)]
+    rows += [copied, copied, [line(31), *copied[1:]], [*copied[:3], line(17)], [line(4)]]
+    page = lambda blocks: "<body>" + "".join(f"<p>{x}</p>" for x in [blocks[0], notice, *blocks[1:]])
+    found = main_text(spark.createDataFrame([(k // 2, "http://a.com/", page(x)) for k, x in enumerate(rows)], "page_id long, url string, html string"))
+    expected = ["\n\n".join(x) for x in rows]
+    assert sorted(r.text for r in found.collect()) == sorted(expected)
+
+
+def test_class_names_count_as_a_whole(spark):
+    page = "<article><div class='no-comments'>a</div><p class='ad-free'>b</p><p class='lead navy'>c</p><div class='site-footer'>d</div><div id=cookie_banner>e</div><div class='x ad'>f</div></article>"
+    assert main_text(spark.createDataFrame([(1, None, page)], "page_id long, url string, html string")).first().text == "a\n\nb\n\nc"
+
+
 def test_archives_give_back_every_page(spark, scratch):
     pages = [(k, f"http://a.com/{k}", None if k == 3 else "é" * (k % 4)) for k in range(1, 12)]
     packages = write_packages(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), scratch)
@@ -190,6 +227,14 @@ def test_archives_give_back_every_page(spark, scratch):
             assert package.testzip() is None and set(package.namelist()) == set(stored_members(r.package, r.bytes))
 
 
+def test_archives_with_null_and_repeated_ids(spark, scratch):
+    pages = [(2, "x"), (2, "x"), (1, "x"), (None, "x"), (2, "y"), (None, "z"), (None, "z"), (3, "y")]
+    packages = write_packages(spark.createDataFrame([(k, None, html) for k, html in pages], "page_id long, url string, html string"), scratch)
+    found = [(r.page_id, r.record_type, r.refers_to) for r in read_packages(packages).collect()]
+    expected = [(2, "revisit", 1)] * 2 + [(1, "response", None), (None, "revisit", 1), (2, "response", None), (None, "response", None), (None, "response", None), (3, "revisit", 2)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def test_empty_tables(spark, docs, scratch):
     none, path = docs.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
