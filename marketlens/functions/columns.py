@@ -50,12 +50,12 @@ def finite_or_null(c) -> Column:
 
 def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     """Great-circle distance on a 6371 km sphere; the inner value is capped at 1
-    so rounding never pushes ``asin`` outside its domain."""
+    so rounding never pushes ``asin`` outside its domain. Null if a coordinate is."""
     p1, p2 = F.radians(col_(lat1)), F.radians(col_(lat2))
     dlat = p2 - p1
     dlon = F.radians(col_(lon2)) - F.radians(col_(lon1))
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(EARTH_RADIUS_KM) * 2 * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    return F.lit(EARTH_RADIUS_KM) * 2 * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))
 
 
 def month_end(c) -> Column:

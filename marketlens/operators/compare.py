@@ -48,10 +48,10 @@ def _log_positive(c):
     return F.when(F.col(c) > 0, F.log(F.col(c)))
 
 
-def source_agreement(pairs: DataFrame) -> DataFrame:
-    """Per (modelled market, commodity): counts, means, ratio, level r and log-return r."""
+def source_agreement(pairs: DataFrame, *more: str) -> DataFrame:
+    """Per (modelled market, commodity) and columns in ``more``: counts, means, ratio, level r and log-return r."""
     complete = pairs.filter(is_finite("survey_price") & is_finite("modelled_price"))
-    g = ["modelled_market", "cm_name"]
+    g = ["modelled_market", "cm_name", *more]
     # Month then price type; the prices break remaining ties (a market matched
     # by two modelled rows in one month), so returns never depend on row order.
     w = Window.partitionBy(*g).orderBy("month", "price_type", "survey_price", "modelled_price")
@@ -79,6 +79,47 @@ def source_agreement(pairs: DataFrame) -> DataFrame:
     )
 
 
+def commodity_candidates(native: DataFrame, modelled: DataFrame, market_map: DataFrame, commodity_map: DataFrame) -> DataFrame:
+    """Every modelled commodity beside every survey product, source and unit that it can be compared with.
+
+    Both meet in the months of a mapped market; a candidate counts from one
+    market with enough common months. Per candidate: the number of such markets,
+    medians of their agreement, and whether the crosswalk has the entry.
+    """
+    item = ["product", "product_source", "unit"]
+    survey = native.filter(is_finite("price_local")).join(market_map, "survey_market").select(
+        "modelled_market", month_start("period_date").alias("month"), *item, "price_type", F.col("price_local").alias("survey_price"))
+    model = modelled.filter(is_finite("price")).select(
+        "modelled_market", month_start("price_date").alias("month"), "cm_name", F.col("price").alias("modelled_price"))
+    agreement = source_agreement(survey.join(model, ["modelled_market", "month"]), *item)
+    medians = {"n_months": "median_n_months", "ratio_modelled_over_survey": "median_ratio", "r_levels": "median_r_levels", "r_logreturns": "median_r_returns"}
+    found = agreement.groupBy("cm_name", *item).agg(
+        F.count(F.lit(1)).alias("n_markets"), *(F.median(c).cast("double").alias(name) for c, name in medians.items()))
+    known = commodity_map.select("cm_name", *item, F.lit(True).alias("in_map")).distinct()
+    return found.join(known, ["cm_name", *item], "left").withColumn("in_map", F.coalesce("in_map", F.lit(False)))
+
+
+def backfilled_prices(native: DataFrame, modelled: DataFrame, market_map: DataFrame, commodity_map: DataFrame) -> DataFrame:
+    """A monthly price for every month that a mapped market and commodity spans, and where it comes from.
+
+    A month's survey price is the mean over all price types. Where there is
+    none, the modelled price is brought to the survey's level by the ratio of
+    both sources' means; without a ratio the month is missing.
+    """
+    key = ["modelled_market", "cm_name"]
+    spans = series_coverage(observed_months(native, modelled, market_map, commodity_map))
+    months = spans.select(*key, "survey_market", F.explode(F.expr("sequence(span_start, span_end, interval 1 month)")).alias("month"))
+    survey = _mapped_survey(native.filter(is_finite("price_local")), market_map, commodity_map).groupBy(
+        *key, month_start("period_date").alias("month")).agg(F.avg("price_local").alias("survey_price"))
+    model = modelled.filter(is_finite("price")).groupBy(*key, month_start("price_date").alias("month")).agg(F.avg("price").alias("modelled_price"))
+    ratios = source_agreement(source_pairs(native, modelled, market_map, commodity_map)).select(*key, F.col("ratio_modelled_over_survey").alias("ratio"))
+    usable = F.col("modelled_price").isNotNull() & (F.col("ratio") != 0)
+    return months.join(survey, [*key, "month"], "left").join(model, [*key, "month"], "left").join(ratios, key, "left").select(
+        "modelled_market", "survey_market", "cm_name", "month", "survey_price", "modelled_price", "ratio",
+        F.coalesce("survey_price", F.when(usable, F.try_divide("modelled_price", "ratio"))).alias("price"),
+        F.when(F.col("survey_price").isNotNull(), "survey").when(usable, "modelled").otherwise("missing").alias("origin"))
+
+
 def agreement_headline(agreement: DataFrame) -> DataFrame:
     """Per commodity: pairs, exact medians across markets, and the mean ratio."""
     h = agreement.groupBy("cm_name").agg(

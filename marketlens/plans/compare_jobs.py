@@ -169,6 +169,17 @@ def pivot_correlations(spark, data_dir, measure: str = "r_levels"):
     return C.pivot_correlations(Comparison(spark, data_dir).agreement(), measure)
 
 
+def commodity_crosswalk_build(spark, data_dir):
+    c = Comparison(spark, data_dir)
+    return C.commodity_candidates(c.native, c.modelled, c.market_map, c.commodity_map).select(
+        "cm_name", "product", "product_source", "unit", "n_markets", "median_n_months", "median_ratio", "median_r_levels", "median_r_returns", "in_map")
+
+
+def backfilled_price_panel(spark, data_dir):
+    c = Comparison(spark, data_dir)
+    return C.backfilled_prices(c.native, c.modelled, c.market_map, c.commodity_map)
+
+
 def release_revisions(spark, data_dir):
     return R.release_revisions(R.conform_release(R.melt_release(tables.release_rows(spark, data_dir))))
 
