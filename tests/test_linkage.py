@@ -46,7 +46,7 @@ def test_market_integration(spark):
     rows, prices = [], defaultdict(dict)
     for market in range(1, 9):
         for product in ("rice", "Rice"):
-            for m in range(20):
+            for m in range(40):
                 day = date(2020 + m // 12, m % 12 + 1, 28)
                 price = 5.0 if market == 4 else pick.choice([*[pick.uniform(1, 9)] * 12, 0.0, -1.0, math.nan, math.inf, None])
                 rows.append((market, product, "Local", "kg", "Retail", day, price))
