@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,33 +13,78 @@ from marketlens.operators.events import MEASURES
 SERIES = ["product", "product_source", "unit", "price_type"]
 #: Dates that two markets share, differences between them, and values of a series, from which a result counts.
 MIN_VALUES = 12
+#: About how many markets of a country make a group; the prices of one series in two groups are in memory together.
+MARKETS_AT_ONCE = 250
+PAIR_SCHEMA = ("product string, product_source string, unit string, price_type string, country_code string, "
+               "market_a long, market_b long, n_months long, price_ratio double, r_levels double, r_returns double")
 
 
 def _positive(panel: DataFrame) -> DataFrame:
     return panel.filter(is_finite("common_unit_price") & (F.col("common_unit_price") > 0))
 
 
+def _pearson(x: np.ndarray, y: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Pearson r of every stretch of ``x`` and ``y``; NaN where one side has no variance."""
+    total = lambda v: np.add.reduceat(v, starts)
+
+    def centred(v: np.ndarray) -> np.ndarray:
+        v = v - np.repeat(v[starts], counts)  # equal values become exactly 0
+        return v - np.repeat(total(v) / counts, counts)
+
+    x, y = centred(x), centred(y)
+    scale = np.sqrt(total(x * x)) * np.sqrt(total(y * y))
+    return np.divide(total(x * y), scale, out=np.full(len(starts), np.nan), where=scale > 0)
+
+
+def _compare_markets(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """Compare the markets of one series, within a group or between two groups: each with all later ones at once."""
+    *names, low, high = key
+    markets, row = np.unique(rows["market_id"].to_numpy(), return_inverse=True)
+    dates, column = np.unique(rows["period_date"].to_numpy(), return_inverse=True)
+    prices, group = np.full((len(markets), len(dates)), np.nan), np.empty(len(markets), int)
+    prices[row, column], group[row] = rows["price"].to_numpy(), rows["group"].to_numpy()
+    known, found = ~np.isnan(prices), []
+    for a in range(len(markets) - 1):
+        counts = (known[a + 1:] & known[a]).sum(axis=1)
+        others = a + 1 + np.flatnonzero((counts >= MIN_VALUES) & ((group[a + 1:] != group[a]) | (low == high)))
+        if not len(others):
+            continue
+        b, date = np.nonzero(known[others] & known[a])  # shared dates in order, market after market
+        x, y, counts = prices[a, date], prices[others[b], date], counts[others - a - 1]
+        starts = np.cumsum(counts) - counts
+        returns = (np.delete(np.diff(np.log(v)), starts[1:] - 1) for v in (x, y))
+        found.append((np.full(len(others), markets[a]), markets[others], counts, np.add.reduceat(y, starts) / np.add.reduceat(x, starts), _pearson(x, y, starts, counts),
+                      np.where(counts > MIN_VALUES, _pearson(*returns, starts - np.arange(len(starts)), counts - 1), np.nan)))
+    columns = [np.concatenate(c) for c in zip(*found)] or [np.empty(0)] * 6
+    kinds = [pa.int64()] * 3 + [pa.float64()] * 3
+    return pa.table([*(pa.repeat(name, len(columns[0])) for name in names), *(pa.array(c, kind, from_pandas=True) for c, kind in zip(columns, kinds))],
+                    [*SERIES, "country_code", "market_a", "market_b", "n_months", "price_ratio", "r_levels", "r_returns"])
+
+
 def market_integration(panel: DataFrame, markets: DataFrame) -> DataFrame:
     """Per price series and pair of markets in one country: correlations, price ratio and distance.
 
-    ``markets`` gives the countries and coordinates; markets that it doesn't
-    list take no part. Only dates that both markets have count, and at least 12
-    of them; returns are differences between one shared date and the next.
+    ``panel`` has one price per market, series and date. ``markets`` gives the
+    countries and coordinates; markets that it doesn't list take no part. Only
+    dates that both markets have count, and at least 12 of them; returns are
+    differences between one shared date and the next.
+
+    What is shuffled are prices, not pairs of prices: a task gets a series'
+    markets of one country and compares them there. Countries with many markets
+    are split into groups, and every two groups are compared by themselves.
     """
     places = markets.select("market_id", "country_code", "latitude", "longitude").dropDuplicates(["market_id"])
-    prices = _positive(panel).join(places, "market_id").select("market_id", *SERIES, "country_code", "period_date", F.col("common_unit_price").alias("price"))
-    one = prices.withColumnsRenamed({"market_id": "market_a", "price": "price_a"})
-    two = prices.withColumnsRenamed({"market_id": "market_b", "price": "price_b"})
-    key = [*SERIES, "market_a", "market_b"]
-    order = Window.partitionBy(*key).orderBy("period_date")
-    shared = one.join(two, [*SERIES, "country_code", "period_date"]).filter("market_a < market_b").select(
-        *key, "country_code", "price_a", "price_b", *((F.log(f"price_{m}") - F.lag(F.log(f"price_{m}")).over(order)).alias(f"return_{m}") for m in "ab"))
-    found = shared.groupBy(*key, "country_code").agg(
-        F.count(F.lit(1)).alias("n_months"), (F.avg("price_b") / F.avg("price_a")).alias("price_ratio"), pearson_r("price_a", "price_b").alias("r_levels"),
-        F.when(F.count("return_a") >= MIN_VALUES, pearson_r("return_a", "return_b")).alias("r_returns")).filter(F.col("n_months") >= MIN_VALUES)
+    groups = places.groupBy("country_code").agg(F.ceil(F.count(F.lit(1)) / MARKETS_AT_ONCE).alias("groups"))
+    grouped = places.join(groups, "country_code").withColumn("group", F.pmod(F.xxhash64("market_id"), "groups"))
+    met = grouped.select("market_id", "country_code", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("other"))
+    prices = _positive(panel).dropna(subset=[*SERIES, "period_date"]).join(met, "market_id").select(
+        *SERIES, "country_code", F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"),
+        "group", "market_id", "period_date", F.col("common_unit_price").alias("price"))
+    found = prices.groupBy(*SERIES, "country_code", "low", "high").applyInArrow(_compare_markets, PAIR_SCHEMA)
     for m in "ab":
         found = found.join(places.select(F.col("market_id").alias(f"market_{m}"), F.col("latitude").alias(f"lat_{m}"), F.col("longitude").alias(f"lon_{m}")), f"market_{m}")
-    return found.select(*key, "country_code", "n_months", "price_ratio", "r_levels", "r_returns", haversine_km("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_km"))
+    return found.select(*SERIES, "market_a", "market_b", "country_code", "n_months", "price_ratio", "r_levels", "r_returns",
+                        haversine_km("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_km"))
 
 
 def _deseasonalized(values: DataFrame, series: list[str], columns: list[str]) -> DataFrame:

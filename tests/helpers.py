@@ -60,3 +60,19 @@ def rows_match(got, expected, rel: float = 1e-9) -> bool:
     a, b = sorted(got, key=_sort_key), sorted(expected, key=_sort_key)
     return len(a) == len(b) and all(
         len(x) == len(y) and all(_same(u, v, rel) for u, v in zip(x, y)) for x, y in zip(a, b))
+
+
+def stages(spark) -> dict:
+    """What Spark has measured of each stage so far, by stage and attempt."""
+    jvm = spark.sparkContext._jvm
+    found = spark.sparkContext._jsc.sc().statusStore().stageList(
+        None, False, False, spark.sparkContext._gateway.new_array(jvm.double, 0), jvm.java.util.ArrayList())
+    return {(x.stageId(), x.attemptId()): x for x in (found.apply(k) for k in range(found.size()))}
+
+
+def shuffled_rows(spark, run) -> int:
+    """How many rows ``run`` writes to shuffles."""
+    before = stages(spark)
+    run()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return sum(x.shuffleWriteRecords() for key, x in stages(spark).items() if key not in before)

@@ -16,6 +16,8 @@ from marketlens.operators import compare, linkage
 from marketlens.plans import compare_jobs, event_jobs, price_jobs
 from marketlens.sources import tables
 
+import helpers
+
 close = lambda x: x if x is None else pytest.approx(x, rel=1e-6, abs=1e-7)
 folders = pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 
@@ -67,6 +69,27 @@ def test_market_integration(spark):
     assert len(found) == len(expected) > 10
 
 
+def made_up_prices(spark, markets, months):
+    pick = random.Random(5)
+    rows = [(k, "rice", "Local", "kg", "Retail", date(2020 + m // 12, m % 12 + 1, 28), pick.uniform(1, 9)) for k in range(markets) for m in range(months)]
+    panel = spark.createDataFrame(rows, "market_id long, product string, product_source string, unit string, price_type string, period_date date, common_unit_price double")
+    return panel, spark.createDataFrame([(k, "XA", 10.0, 20.0 + k) for k in range(markets)], "market_id long, country_code string, latitude double, longitude double")
+
+
+def test_market_integration_shuffles_prices_not_pairs(spark):
+    panel, markets = made_up_prices(spark, 40, 14)
+    found = []
+    shuffled = helpers.shuffled_rows(spark, lambda: found.extend(linkage.market_integration(panel, markets).collect()))
+    assert len(found) == 40 * 39 / 2 and 0 < shuffled < 3 * 40 * 14
+
+
+def test_market_integration_is_the_same_in_groups(spark, monkeypatch):
+    panel, markets = made_up_prices(spark, 9, 20)
+    whole = linkage.market_integration(panel, markets).collect()
+    monkeypatch.setattr(linkage, "MARKETS_AT_ONCE", 2)
+    assert helpers.rows_match(linkage.market_integration(panel, markets).collect(), whole) and len(whole) == 36
+
+
 def without_season(values):
     if len(values) < 12:
         return {}
