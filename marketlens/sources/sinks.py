@@ -7,7 +7,7 @@ with ``partitionBy``, one folder per value, in parallel.
 
 from __future__ import annotations
 
-import uuid
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -65,44 +65,70 @@ def write_partitioned_csv(df: DataFrame, path: str, split_col: str | None) -> st
     return path
 
 
-def write_named_csv(rows: DataFrame, folder: str, path_col: str = "path") -> DataFrame:
-    """Write each value of ``path_col`` as one headed CSV file of that name below ``folder``.
+def write_named_csv(rows: DataFrame, folder: str, files_col: str = "files") -> DataFrame:
+    """Write each row to every CSV file that its ``files_col`` names, below ``folder``, each file with a header.
+
+    ``files_col`` is an array of structs of a ``path`` and the number of
+    ``parts`` in which tasks write that file, so that a large file is not the
+    work of one task. Every part has its place in the file, known from the sizes
+    of all parts. Stores that can't write within a file, unlike local and
+    mounted folders, get each file from one task.
 
     Returns ``path`` and the file's number of ``rows``, and does the writing
-    when it is computed. A task writes its files one after the other, line by
-    line, so memory doesn't follow their size. A file gets its name once it is
-    whole, so a repeated task does no harm.
+    when it is computed. Lines are written one by one, so memory doesn't follow
+    a file's size. Parts are sorted, so a repeated task writes the same bytes, and
+    a file gets its name once it is whole.
     """
-    columns = [name for name in rows.columns if name != path_col]
-    header = ",".join(columns)
+    columns = [name for name in rows.columns if name != files_col]
+    header = f"{','.join(columns)}\n".encode()
+    uri = folder if "://" in folder else f"file://{folder}"
+    in_place = uri.startswith("file://")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
-        path, out, part, count = None, None, "", 0
+        store, base = fs.FileSystem.from_uri(uri)
+        part, out, count = None, None, 0
 
         def finish() -> pa.RecordBatch:
             out.close()
-            name = f"{base}/{path}"
-            if store.get_file_info(name).type == fs.FileType.NotFound:
-                store.move(part, name)
-            else:  # an earlier attempt of this task wrote the same file
-                store.delete_file(part)
-            return pa.RecordBatch.from_pydict({"path": [path], "rows": [count]})
+            return pa.RecordBatch.from_pydict({"path": [part[0]], "rows": [count]})
 
         for batch in batches:
-            for name, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if name != path:
+            for *place, line in zip(*(column.to_pylist() for column in batch.columns)):
+                if place != part:
                     if out is not None:
                         yield finish()
-                    path, count = name, 0
-                    part = f"{base}/{name}.{uuid.uuid4().hex}.part"
-                    store.create_dir(part.rpartition("/")[0], recursive=True)
-                    out = store.open_output_stream(part)
-                    out.write(f"{header}\n".encode())
+                    part, count = place, 0
+                    name, start = f"{base}/{place[0]}", place[1]
+                    if store.get_file_info(name).type == fs.FileType.NotFound:  # else this is repeated after the file was named
+                        name += ".part"
+                    store.create_dir(name.rpartition("/")[0], recursive=True)
+                    if in_place:
+                        out = os.fdopen(os.open(name, os.O_CREAT | os.O_WRONLY, 0o666), "wb", 1 << 20)
+                        out.seek(start)
+                    else:
+                        out = store.open_output_stream(name)
+                    if start == 0:
+                        out.write(header)
                 out.write(f"{line}\n".encode())
                 count += 1
         if out is not None:
             yield finish()
 
-    lines = rows.select(F.col(path_col).alias("path"), F.to_csv(F.struct(*columns), {**TEXT_AS_STORED, "escape": '"'}).alias("line"))
-    return lines.repartition("path").sortWithinPartitions("path").mapInArrow(write, "path string, rows long")
+    def name_whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                name = f"{base}/{path}"
+                if store.get_file_info(name).type == fs.FileType.NotFound:  # else an earlier attempt of this task has named it
+                    store.move(f"{name}.part", name)
+            yield batch
+
+    text = F.to_csv(F.struct(*columns), {**TEXT_AS_STORED, "escape": '"'})
+    lines = rows.select(text.alias("line"), files_col).select("line", F.inline(files_col)).select(
+        "path", "line", F.pmod(F.xxhash64("line"), F.col("parts") if in_place else F.lit(1)).alias("part"))
+    before = F.sum("size").over(Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = lines.groupBy("path", "part").agg(F.sum(F.octet_length("line") + 1).alias("size")).select(
+        "path", "part", F.coalesce(before + len(header), F.lit(0)).alias("start"))
+    placed = lines.join(F.broadcast(starts), ["path", "part"]).select("path", "start", "line")
+    written = placed.repartition("path", "start").sortWithinPartitions("path", "start", "line").mapInArrow(write, "path string, rows long")
+    return written.groupBy("path").agg(F.sum("rows").alias("rows")).mapInArrow(name_whole_files, "path string, rows long")

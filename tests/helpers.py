@@ -76,3 +76,15 @@ def shuffled_rows(spark, run) -> int:
     run()
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     return sum(x.shuffleWriteRecords() for key, x in stages(spark).items() if key not in before)
+
+
+def most_rows_in_a_task(spark, run) -> int:
+    """The most rows that one task of ``run`` reads from shuffles."""
+    before = stages(spark)
+    run()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage, attempt in stages(spark).keys() - before.keys():
+        tasks = store.taskList(stage, attempt, 10_000)
+        most = max([most, *(tasks.apply(k).taskMetrics().get().shuffleReadMetrics().recordsRead() for k in range(tasks.size()) if tasks.apply(k).taskMetrics().isDefined())])
+    return most
