commodity_crosswalk_build: price and release merges shuffle each value once

Symptom: merging the pulls of the price feed shuffles more than the feed holds; it is half of what this query shuffles.
Evidence: max_by kept each row's values twice, as the result and as the tie-break: 168 of 342 MB for 1.6 million feed rows.
Fix: take the greatest struct itself, which holds the values, and read them from it. The order and the ties are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 774 -> 841 s, shuffle 3.47 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3106 -> 2730 s, shuffle 23.35 -> 15.41 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 5.73 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 856 -> 730 s, shuffle 3.48 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -99,9 +99,8 @@ def merge_releases(stored: DataFrame | None, conformed: DataFrame) -> DataFrame:
     staged = conformed.select(*RELEASE_KEY, *cols, F.lit(1).alias("_src"))
     if stored is not None:
         staged = stored.select(*RELEASE_KEY, *cols, F.lit(0).alias("_src")).unionByName(staged)
-    attrs = F.struct(*[F.col(c) for c in cols])
-    order = F.struct(F.col("release_date"), F.col("_src"), attrs)
-    merged = staged.groupBy(*RELEASE_KEY).agg(F.max_by(attrs, order).alias("a"))
+    latest = F.struct(F.col("release_date").alias("release"), "_src", F.struct(*cols).alias("attrs"))
+    merged = staged.groupBy(*RELEASE_KEY).agg(F.max(latest)["attrs"].alias("a"))
     return merged.select(*RELEASE_KEY, *[F.col("a")[c].alias(c) for c in cols])
 
 

@@ -107,17 +107,14 @@ def merge_facts(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
             F.col("first_batch"),
         )
         incoming = old.unionByName(incoming)
-    kept = F.struct(*[F.col(c) for c in KEPT_COLUMNS], F.col("first_batch"))
-    revised = F.struct(*[F.col(c) for c in REVISED_COLUMNS], F.col("_ord"))
     # Earliest arrival for kept columns, latest for revised ones. Rows sharing
     # one arrival position resolve to the greatest value tuple (a null never
-    # beats a value), so the result never depends on row order.
-    earliest = F.struct(F.lit(0) - F.col("_first")["b"], F.lit(0) - F.col("_first")["r"], kept)
-    latest = F.struct(F.col("_ord"), F.struct(*[F.col(c) for c in REVISED_COLUMNS]))
-    merged = incoming.groupBy(*PRICE_KEY).agg(
-        F.max_by(kept, earliest).alias("_k"),
-        F.max_by(revised, latest).alias("_r"),
-    )
+    # beats a value), so the result never depends on row order. The greatest
+    # struct holds the values itself: each is shuffled once.
+    earliest = F.struct(
+        (F.lit(0) - F.col("_first")["b"]).alias("b"), (F.lit(0) - F.col("_first")["r"]).alias("r"), *KEPT_COLUMNS, "first_batch")
+    latest = F.struct("_ord", *REVISED_COLUMNS)
+    merged = incoming.groupBy(*PRICE_KEY).agg(F.max(earliest).alias("_k"), F.max(latest).alias("_r"))
     return merged.select(
         *PRICE_KEY,
         *[F.col("_k")[c].alias(c) for c in KEPT_COLUMNS],

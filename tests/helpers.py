@@ -78,6 +78,14 @@ def shuffled_rows(spark, run) -> int:
     return sum(x.shuffleWriteRecords() for key, x in stages(spark).items() if key not in before)
 
 
+def shuffled_bytes(spark, run) -> int:
+    """How many bytes ``run`` writes to shuffles."""
+    before = stages(spark)
+    run()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return sum(x.shuffleWriteBytes() for key, x in stages(spark).items() if key not in before)
+
+
 def most_rows_in_a_task(spark, run) -> int:
     """The most rows that one task of ``run`` reads from shuffles."""
     before = stages(spark)
