commodity_crosswalk_build: shuffle survey prices, not their pairs with every commodity

Symptom: half of what the query shuffles are survey prices repeated for each modelled commodity: 2.95 million rows made of 373,000.
Evidence: the join with the modelled prices came before the shuffle by series: 151 MB in that one shuffle.
Fix: a market's modelled prices of a month are joined as one list, rows are dealt out by market and survey series, and only then repeated for each commodity. The number of partitions is that of all shuffles, so no task gets more rows than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 774 -> 841 s, shuffle 3.47 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3106 -> 2730 s, shuffle 23.35 -> 15.41 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 5.73 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 856 -> 730 s, shuffle 3.48 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -89,9 +89,13 @@ def commodity_candidates(native: DataFrame, modelled: DataFrame, market_map: Dat
     item = ["product", "product_source", "unit"]
     survey = native.filter(is_finite("price_local")).join(market_map, "survey_market").select(
         "modelled_market", month_start("period_date").alias("month"), *item, "price_type", F.col("price_local").alias("survey_price"))
-    model = modelled.filter(is_finite("price")).select(
-        "modelled_market", month_start("price_date").alias("month"), "cm_name", F.col("price").alias("modelled_price"))
-    agreement = source_agreement(survey.join(model, ["modelled_market", "month"]), *item)
+    model = modelled.filter(is_finite("price")).groupBy("modelled_market", month_start("price_date").alias("month")).agg(
+        F.collect_list(F.struct("cm_name", F.col("price").alias("modelled_price"))).alias("modelled"))
+    # Survey series are dealt out before each price is repeated for every commodity. The number is
+    # given, as Spark would otherwise choose fewer partitions by the size before the repeats.
+    parts = int(native.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    months = survey.join(model, ["modelled_market", "month"]).repartition(parts, "modelled_market", *item)
+    agreement = source_agreement(months.select("modelled_market", "month", *item, "price_type", "survey_price", F.inline("modelled")), *item)
     medians = {"n_months": "median_n_months", "ratio_modelled_over_survey": "median_ratio", "r_levels": "median_r_levels", "r_logreturns": "median_r_returns"}
     found = agreement.groupBy("cm_name", *item).agg(
         F.count(F.lit(1)).alias("n_markets"), *(F.median(c).cast("double").alias(name) for c, name in medians.items()))

@@ -156,6 +156,23 @@ def test_commodity_candidates_equal_the_agreement_of_each_entry(spark, data_root
         assert found[key] == (len(rows), *(middle([r[c] for r in rows]) for c in columns), key in mapped)
 
 
+def test_commodity_candidates_shuffle_survey_prices_once(spark):
+    # Made-up prices of one market: two series, one of them without a product name, beside ten commodities, of which one has two prices a month.
+    days = [date(2020 + m // 12, m % 12 + 1, 28) for m in range(20)]
+    native = spark.createDataFrame(
+        [("M", product, "Local", "kg", "Retail", day, 1.0 + k) for product in ("rice", None) for k, day in enumerate(days)],
+        "survey_market string, product string, product_source string, unit string, price_type string, period_date date, price_local double")
+    modelled = spark.createDataFrame(
+        [("M", f"c{c}", day, 2.0 + k) for c in [*range(10), 0] for k, day in enumerate(days)], "modelled_market string, cm_name string, price_date date, price double")
+    market_map = spark.createDataFrame([("M", "M")], "modelled_market string, survey_market string")
+    commodity_map = spark.createDataFrame([("c1", "rice", "Local", "kg")], "cm_name string, product string, product_source string, unit string")
+    found = []
+    shuffled = helpers.shuffled_rows(spark, lambda: found.extend(compare.commodity_candidates(native, modelled, market_map, commodity_map).collect()))
+    assert {(r.cm_name, r["product"]): (r.n_markets, r.median_n_months, r.in_map) for r in found} == {
+        (f"c{c}", product): (1, 20.0 if c else 40.0, (c, product) == (1, "rice")) for c in range(10) for product in ("rice", None)}
+    assert len(found) == 20 and 0 < shuffled < 2 * 10 * 20
+
+
 def test_linkage_of_empty_tables(spark):
     panel = spark.createDataFrame([], "market_id long, product string, product_source string, unit string, price_type string, period_date date, common_unit_price double")
     markets = spark.createDataFrame([(1, "XA", 1.0, 1.0)], "market_id long, country_code string, latitude double, longitude double")
