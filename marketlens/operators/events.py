conflict_price_lags: load the event feed without shuffling its pages

Symptom: the query shuffles 123 MB for about 400,000 event records, and merges them twice.
Evidence: all pages were shuffled to leave out those of failed pulls, and Spark could then plan that join differently in each of the two places that read events, so that the second could not reuse the first's shuffle. The merge by event id also held each record twice.
Fix: broadcast the ids of failed pulls, one number for each failed fetch, and take the greatest struct itself in the merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 781 -> 752 s, shuffle 2.45 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5221 -> 3913 s, shuffle 28.09 -> 11.33 GB, spill 4.36 -> 0.00 GB, read 4.57 -> 4.57 GB, longest task 284 -> 68 s, peak JVM execution memory of a task 2115 -> 570 MB; with hot keys, at 1 GB of input CPU 766 -> 699 s, shuffle 2.46 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -48,8 +48,12 @@ def failed_pulls(pages: DataFrame) -> DataFrame:
 
 
 def loadable_pages(pages: DataFrame) -> DataFrame:
-    """Pages of pulls in which every page succeeded."""
-    return pages.join(failed_pulls(pages).select("pull_id"), "pull_id", "left_anti")
+    """Pages of pulls in which every page succeeded.
+
+    What is broadcast is one number for each failed pull, however many events
+    the pages hold; otherwise all pages would be shuffled to find them.
+    """
+    return pages.join(F.broadcast(failed_pulls(pages).select("pull_id")), "pull_id", "left_anti")
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -123,8 +127,7 @@ def merge_events(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
     if stored is not None:
         rows = stored.select("event_id_cnty", attrs.alias("a"), order.alias("o")).unionByName(rows)
     # Rows sharing one arrival position resolve to the greatest attributes.
-    merged = rows.groupBy("event_id_cnty").agg(
-        F.max_by(F.struct("a", "o"), F.struct("o", "a")).alias("w"))
+    merged = rows.groupBy("event_id_cnty").agg(F.max(F.struct("o", "a")).alias("w"))
     return merged.select(
         "event_id_cnty", *[F.col("w")["a"][c].alias(c) for c in EVENT_COLUMNS[1:]],
         *[F.col("w")["o"][c].alias(c) for c in ("pull_id", "page", "position")])

@@ -15,6 +15,8 @@ from marketlens.operators import events as E
 from marketlens.plans import event_jobs, price_jobs
 from marketlens.sources.tables import EVENT_PAGES_SCHEMA, MARKET_CATALOG_SCHEMA
 
+import helpers
+
 
 def _markets(spark, rows):
     full = [(i, f"F{i}", f"M{i}", "A", None, "XA", lat, lon) for i, lat, lon in rows]
@@ -187,3 +189,13 @@ def test_an_event_near_a_border_counts_for_both_countries(spark):
     markets, events = spark.createDataFrame(rows, MARKET_CATALOG_SCHEMA), _events(spark, [(10.05, 20.0), (9.8, 20.0), (None, None)])
     found = {row.country_code: row.event_total for row in E.country_features(E.events_near_markets(events, markets), markets).collect()}
     assert found == {"XA": 2, "XB": 1}
+
+
+def test_pages_are_not_shuffled_to_find_failed_pulls(spark):
+    # Made-up pages: pull 2 has a failed page, and one page has no pull.
+    pages = [(k, k % 4 or None, k, k != 6, "timeout" if k == 6 else None, datetime(2024, 6, 1), [(f"E{k}", "2024-05-01", *[None] * 7)]) for k in range(1, 61)]
+    pages = spark.createDataFrame(pages, EVENT_PAGES_SCHEMA)
+    found = []
+    shuffled = helpers.shuffled_rows(spark, lambda: found.extend(E.loadable_pages(pages).collect()))
+    assert sorted(r.page_id for r in found) == [k for k in range(1, 61) if k % 4 != 2]
+    assert shuffled < 10
