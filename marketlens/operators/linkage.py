conflict_price_lags: repeat conflict for each lag instead of price returns

Symptom: price returns are shuffled three times after the feed's merge, the last time ten times over, once for each lag.
Evidence: 700,000 returns became 7 million shuffled rows (95 MB), beside 7,560 rows of monthly conflict; grouping prices by month and comparing months shuffled them by two different keys (61 MB).
Fix: repeat the conflict rows for the lags, of which a market has one a month however many price series it has. The last price of a month and the change since the month before are found in the same order of a series, with one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 781 -> 752 s, shuffle 2.45 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5221 -> 3913 s, shuffle 28.09 -> 11.33 GB, spill 4.36 -> 0.00 GB, read 4.57 -> 4.57 GB, longest task 284 -> 68 s, peak JVM execution memory of a task 2115 -> 570 MB; with hot keys, at 1 GB of input CPU 766 -> 699 s, shuffle 2.46 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -101,8 +101,9 @@ def monthly_returns(panel: DataFrame) -> DataFrame:
     ``month`` counts months since year 0. Of several dates in a month the last counts.
     """
     series = ["market_id", *SERIES]
-    monthly = panel.groupBy(*series, month_index("period_date").alias("month")).agg(F.max_by("common_unit_price", "period_date").alias("common_unit_price"))
-    order = Window.partitionBy(*series).orderBy("month")
+    order = Window.partitionBy(*series).orderBy("period_date")  # the same for both steps, so prices are shuffled and sorted once
+    dated = panel.filter("period_date is not null").select(*series, "period_date", month_index("period_date").alias("month"), "common_unit_price")
+    monthly = dated.withColumn("next_month", F.lead("month").over(order)).filter("next_month is null or next_month > month")
     returns = _positive(monthly).select(*series, "month", F.when(
         F.col("month") - F.lag("month").over(order) == 1, F.log("common_unit_price") - F.lag(F.log("common_unit_price")).over(order)).alias("price_return"))
     return _deseasonalized(returns.filter("price_return is not null"), series, ["price_return"])
@@ -119,9 +120,14 @@ def monthly_conflict(events: DataFrame, features: DataFrame, markets: DataFrame)
 
 
 def conflict_price_lags(returns: DataFrame, conflict: DataFrame, lags: list[int] = SCAN_LAGS) -> DataFrame:
-    """Per product, conflict measure and lag, how price returns correlate with conflict ``lag`` months earlier, over all markets."""
-    shifted = returns.select("market_id", "product", "price_return", "month", F.explode(F.array(*map(F.lit, lags))).alias("lag"))
-    pairs = shifted.withColumn("month", F.col("month") - F.col("lag")).join(conflict, ["market_id", "month"])
+    """Per product, conflict measure and lag, how price returns correlate with conflict ``lag`` months earlier, over all markets.
+
+    Conflict is repeated for every lag, and not the returns: a market has one
+    row of conflict a month, but returns of each of its price series.
+    """
+    shifted = conflict.select("market_id", "month", *MEASURES, F.explode(F.array(*map(F.lit, lags))).alias("lag"))
+    pairs = returns.select("market_id", "product", "price_return", "month").join(
+        shifted.withColumn("month", F.col("month") + F.col("lag")), ["market_id", "month"])
     found = pairs.groupBy("product", "lag").agg(F.count(F.lit(1)).alias("n"), *(pearson_r(m, "price_return").alias(m) for m in MEASURES))
     rows = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("r")) for m in MEASURES)))
     return found.select("product", "lag", "n", rows.alias("x")).select("product", "x.measure", "lag", "n", F.when(F.col("n") > 3, F.col("x.r")).alias("r"))

@@ -173,6 +173,32 @@ def test_commodity_candidates_shuffle_survey_prices_once(spark):
     assert len(found) == 20 and 0 < shuffled < 2 * 10 * 20
 
 
+def test_monthly_returns_take_the_last_date_of_a_month(spark):
+    # Made-up prices: two dates in each month, a month that ends without a usable price, and a price without a date.
+    rows = [(1, None, "Local", "kg", "Retail", date(2020 + m // 12, m % 12 + 1, day), 2.0 ** (m * m % 7) if day == 28 else 100.0) for m in range(30) for day in (5, 28)]
+    rows = [(*r[:-1], math.nan) if r[5] == date(2021, 3, 28) else r for r in rows] + [(1, None, "Local", "kg", "Retail", None, 7.0)]
+    panel = spark.createDataFrame(rows, "market_id long, product string, product_source string, unit string, price_type string, period_date date, common_unit_price double")
+    logs = {month(r[5]): math.log(r[6]) for r in rows if r[5] and r[5].day == 28 and r[6] > 0}
+    expected = without_season({t: v - logs[t - 1] for t, v in logs.items() if t - 1 in logs})
+    assert {r.month: r.price_return for r in linkage.monthly_returns(panel).collect()} == {t: close(v) for t, v in expected.items()}
+    assert len(expected) == 27
+
+
+def test_conflict_price_lags_shuffle_each_price_once_more(spark):
+    # Made-up returns of thirty products in one market.
+    returns = spark.createDataFrame([(1, f"p{p}", m, float(m * p % 5)) for p in range(30) for m in range(40)], "market_id long, product string, month int, price_return double")
+    conflict = spark.createDataFrame([(1, m, *[float(m % 3)] * 4) for m in range(40)], "market_id long, month int, " + ", ".join(f"{m} double" for m in linkage.MEASURES))
+    found = []
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        shuffled = helpers.shuffled_rows(spark, lambda: found.extend(linkage.conflict_price_lags(returns, conflict).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {(r.measure, r.lag, r.n) for r in found} == {(m, lag, 40 - abs(lag)) for m in linkage.MEASURES for lag in linkage.SCAN_LAGS}
+    assert 30 * 40 < shuffled < 4 * 30 * 40
+
+
 def test_linkage_of_empty_tables(spark):
     panel = spark.createDataFrame([], "market_id long, product string, product_source string, unit string, price_type string, period_date date, common_unit_price double")
     markets = spark.createDataFrame([(1, "XA", 1.0, 1.0)], "market_id long, country_code string, latitude double, longitude double")
